@@ -180,3 +180,123 @@ def nightly_quality_audit(spark: SparkSession, base: str, as_of: dt.datetime = D
             future,
         ]
     )
+
+
+# ------------------------------------------------------------------- stock
+
+from kassa.operators import stock as stock_ops
+from kassa.sources.tables import read_feed
+
+
+def _stock_outcome(res, with_low_stock: bool = True) -> DataFrame:
+    cols = ["seq", "product_id", "error_code", "balance_after"]
+    return res.outcome.select(*(cols + (["is_low_stock"] if with_low_stock else [])))
+
+
+def record_stock_changes_batch(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    res = stock_ops.record_stock_changes(t.products, read_feed(spark, base, "stock_requests"), t.orders)
+    return _stock_outcome(res)
+
+
+def replenish_stock_batch(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    res = stock_ops.replenish_stock(t.products, read_feed(spark, base, "stock_requests"))
+    return _stock_outcome(res, with_low_stock=False)
+
+
+def adjust_stock_batch(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    res = stock_ops.adjust_stock(t.products, read_feed(spark, base, "stock_requests"))
+    return _stock_outcome(res, with_low_stock=False)
+
+
+def replenish_all_low_stock(
+    spark: SparkSession, base: str, note: str = "restock to buffer", as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    t, rules = _tables(spark, base)
+    outcome, _movements, _products = stock_ops.replenish_all(t.products, rules, note, as_of)
+    return outcome
+
+
+def load_opening_stock(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return stock_ops.load_opening_stock(t.products)
+
+
+def ledger_running_balance(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return stock_ops.ledger_running_balance(t.ledger)
+
+
+# ------------------------------------------------------------------ intake
+
+from kassa.functions.baskets import parse_order_items
+from kassa.operators import intake
+
+
+def parse_order_baskets(spark: SparkSession, base: str) -> DataFrame:
+    return parse_order_items(read_feed(spark, base, "order_requests"))
+
+
+def validate_order_requests(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    verdicts, _items = intake.validate_order_requests(read_feed(spark, base, "order_requests"), t.customers, t.products)
+    return verdicts
+
+
+def _valid_items(spark: SparkSession, base: str, t):
+    verdicts, items = intake.validate_order_requests(read_feed(spark, base, "order_requests"), t.customers, t.products)
+    return items.join(verdicts.filter(F.col("error_code").isNull()).select("seq"), "seq", "left_semi")
+
+
+def allocate_stock(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return intake.allocate_stock(_valid_items(spark, base, t), t.products).verdicts
+
+
+def place_orders(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF):
+    t, rules = _tables(spark, base)
+    return intake.place_orders(
+        read_feed(spark, base, "order_requests"), t.customers, t.products, t.orders, t.lines, t.ledger, rules, as_of
+    )
+
+
+def place_orders_batch(spark: SparkSession, base: str) -> DataFrame:
+    return place_orders(spark, base).outcome
+
+
+def assign_new_ids(spark: SparkSession, base: str) -> DataFrame:
+    return place_orders(spark, base).ids
+
+
+# --------------------------------------------------------------- lifecycle
+
+from kassa.operators import lifecycle
+
+
+def apply_status_changes_batch(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return lifecycle.apply_status_changes(t.orders, read_feed(spark, base, "status_changes")).outcome.select(
+        "seq", "order_id", "from_status", "to_status", "new_status", "error_code"
+    )
+
+
+def cancel_orders_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = load_tables(spark, base)
+    return lifecycle.cancel_orders(t.orders, t.lines, t.products, read_feed(spark, base, "cancel_requests"), as_of).outcome
+
+
+def return_order_lines_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = load_tables(spark, base)
+    return lifecycle.return_order_lines(t.orders, t.lines, t.products, read_feed(spark, base, "return_requests"), as_of).outcome
+
+
+def close_returned_orders(spark: SparkSession, base: str) -> DataFrame:
+    t = load_tables(spark, base)
+    return lifecycle.close_returned_orders(t.orders, t.lines)
+
+
+def apply_line_changes_batch(spark: SparkSession, base: str) -> DataFrame:
+    t, rules = _tables(spark, base)
+    return lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules).outcome
