@@ -300,3 +300,133 @@ def close_returned_orders(spark: SparkSession, base: str) -> DataFrame:
 def apply_line_changes_batch(spark: SparkSession, base: str) -> DataFrame:
     t, rules = _tables(spark, base)
     return lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules).outcome
+
+
+# ----------------------------------------------------------------- lookups
+
+from kassa.plans import lookups
+
+
+def find_orders_by_status(spark: SparkSession, base: str, status: str = "shipped") -> DataFrame:
+    return lookups.find_orders_by_status(read_export(spark, base, "shop_orders"), status)
+
+
+# The reseller account is the busiest customer: a useful default for the lookup.
+def customer_recent_orders(
+    spark: SparkSession, base: str, customer_id: int = 1, months: int = 3, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    return lookups.customer_recent_orders(read_export(spark, base, "shop_orders"), customer_id, months, as_of)
+
+
+def orders_in_date_range(
+    spark: SparkSession,
+    base: str,
+    start: dt.datetime = dt.datetime(2024, 12, 1),
+    end: dt.datetime = dt.datetime(2025, 1, 1),
+) -> DataFrame:
+    return lookups.orders_in_date_range(read_export(spark, base, "shop_orders"), start, end)
+
+
+def products_in_category(spark: SparkSession, base: str, category: str = "electronics") -> DataFrame:
+    t = load_tables(spark, base)
+    return lookups.products_in_category(t.products, category)
+
+
+def stock_history(
+    spark: SparkSession,
+    base: str,
+    product_ids=(1, 2, 3),
+    start: dt.datetime = dt.datetime(2024, 1, 1),
+    end: dt.datetime = dt.datetime(2024, 7, 1),
+) -> DataFrame:
+    t = load_tables(spark, base)
+    return lookups.stock_history(t.ledger, list(product_ids), start, end)
+
+
+# ------------------------------------------------------ sinks and summaries
+
+from kassa.operators import deletes
+from kassa.plans import catalog
+from kassa.session import scratch_path
+from kassa.sources import ledger_sink
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where a job writes its tables: ``spark.kassa.output.dir`` or a new folder
+    below the checkpoint folder."""
+    import uuid
+
+    configured = spark.conf.get("spark.kassa.output.dir", None)
+    base = configured if configured else scratch_path(spark, "kassa-output")
+    return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def append_ledger_batch(spark: SparkSession, base: str, batch_id: str = "stock-requests", sink: str | None = None) -> DataFrame:
+    """Post the accepted stock requests to the ledger sink as one replay-safe batch."""
+    t = load_tables(spark, base)
+    res = stock_ops.record_stock_changes(t.products, read_feed(spark, base, "stock_requests"), t.orders)
+    numbered = stock_ops.number_movements(res.movements, t.ledger, ["seq"])
+    path = sink or output_dir(spark, "ledger")
+    ledger_sink.seed_ledger(t.ledger, path)
+    ledger_sink.append_ledger(numbered, path, batch_id)
+    return ledger_sink.read_ledger(spark, path).select(
+        "log_id", "product_id", "order_id", "change_amount", "balance_after", "reason", "batch_id"
+    )
+
+
+def stockout_demand_report(spark: SparkSession, base: str) -> DataFrame:
+    t, rules = _tables(spark, base)
+    items = _valid_items(spark, base, t)
+    alloc = intake.allocate_stock(items, t.products)
+    return reports.stockout_demand(alloc.verdicts, items, t.products, rules)
+
+
+def request_rejection_summary(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t, rules = _tables(spark, base)
+    feed = lambda name: read_feed(spark, base, name)
+    outcomes = {
+        "order_requests": intake.place_orders(
+            feed("order_requests"), t.customers, t.products, t.orders, t.lines, t.ledger, rules, as_of
+        ).outcome,
+        "status_changes": lifecycle.apply_status_changes(t.orders, feed("status_changes")).outcome,
+        "stock_requests": stock_ops.record_stock_changes(t.products, feed("stock_requests"), t.orders).outcome,
+        "return_requests": lifecycle.return_order_lines(t.orders, t.lines, t.products, feed("return_requests"), as_of).outcome,
+        "cancel_requests": lifecycle.cancel_orders(t.orders, t.lines, t.products, feed("cancel_requests"), as_of).outcome,
+        "line_changes": lifecycle.apply_line_changes(t.orders, t.lines, feed("line_changes"), rules).tables["verdicts"],
+    }
+    return reports.rejection_summary(outcomes)
+
+
+def delete_rows_guarded(spark: SparkSession, base: str, table: str = "shop_customers", keys=None) -> DataFrame:
+    """By default: purge the inactive customers, refusing those who still have orders."""
+    t = load_tables(spark, base)
+    if keys is None:
+        keys = t.customers.filter(~F.col("is_active")).select("customer_id")
+    elif not isinstance(keys, DataFrame):
+        keys = spark.createDataFrame([(int(k),) for k in keys], "row_key bigint")
+    return deletes.delete_rows(t, table, keys).outcome
+
+
+def register_sql_catalog(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Register the catalogue, then answer a typical analyst question in SQL."""
+    t, rules = _tables(spark, base)
+    catalog.register_sql(spark, t, rules, as_of)
+    return spark.sql(
+        """
+        SELECT customer_tier,
+               count(*)                 AS customers,
+               sum(net_spend_in_window) AS net_spend,
+               max(get_rule('tier_gold_min'))   AS gold_min,
+               max(get_rule('tier_silver_min')) AS silver_min
+        FROM v_customer_tiers
+        GROUP BY customer_tier
+        """
+    )
+
+
+def order_subtotal_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Headers priced at export time against the lines after the day's direct line edits."""
+    t, rules = _tables(spark, base)
+    headers = pricing.price_orders(t.orders, t.lines, rules)
+    edited = lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules)
+    return reports.order_subtotal_reconciliation(headers, edited.tables["lines"])

@@ -356,3 +356,50 @@ def stock_as_of(products: DataFrame, ledger: DataFrame, moment: dt.datetime) ->
         F.coalesce("movements", F.lit(0)).cast("bigint").alias("movements"),
         "last_change_at",
     )
+
+
+def stockout_demand(verdicts: DataFrame, items: DataFrame, products: DataFrame, rules: RuleSet) -> DataFrame:
+    """Demand the stock could not serve, per product that blocked at least one request.
+
+    ``stock_left`` is the stock after all accepted requests; ``restock_by`` is
+    the replenishment plan value at that level (NULL above the reorder level).
+    """
+    blocked = (
+        verdicts.filter(~F.col("accepted") & F.col("short_product_id").isNotNull())
+        .groupBy(F.col("short_product_id").alias("product_id"))
+        .agg(F.count(F.lit(1)).alias("blocked_requests"), F.sum("asked").cast("bigint").alias("units_asked"))
+    )
+    taken = (
+        items.join(verdicts.filter("accepted").select("seq"), "seq", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("_taken"))
+    )
+    left = (F.col("stock_quantity") - F.coalesce(F.col("_taken"), F.lit(0))).cast("bigint")
+    return (
+        blocked.join(products.select("product_id", "stock_quantity", "reorder_level"), "product_id", "left")
+        .join(taken, "product_id", "left")
+        .withColumn("stock_left", left)
+        .select(
+            "product_id",
+            F.col("blocked_requests").cast("bigint"),
+            "units_asked",
+            "stock_left",
+            F.when(
+                F.col("stock_left") <= F.col("reorder_level"),
+                restock_amount(F.col("reorder_level"), F.col("stock_left"), rules),
+            ).alias("restock_by"),
+        )
+    )
+
+
+def rejection_summary(outcomes: dict[str, DataFrame]) -> DataFrame:
+    """Requests per feed and outcome (ACCEPTED or the error code) and their share of the feed."""
+    parts = None
+    for feed, df in outcomes.items():
+        part = df.select(F.lit(feed).alias("feed"), F.coalesce(F.col("error_code"), F.lit("ACCEPTED")).alias("outcome"))
+        parts = part if parts is None else parts.unionByName(part)
+    counts = parts.groupBy("feed", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+    totals = counts.groupBy("feed").agg(F.sum("requests").alias("_total"))
+    return counts.join(totals, "feed").select(
+        "feed", "outcome", F.col("requests").cast("bigint"), (F.col("requests") / F.col("_total")).cast("double").alias("share")
+    )
