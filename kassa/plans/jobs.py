@@ -430,3 +430,44 @@ def order_subtotal_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     headers = pricing.price_orders(t.orders, t.lines, rules)
     edited = lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules)
     return reports.order_subtotal_reconciliation(headers, edited.tables["lines"])
+
+
+# ---------------------------------------------------------------- streams
+
+from kassa.streaming import jobs as stream_jobs
+
+
+def stock_ledger_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    t = load_tables(spark, base)
+    paths = stream_jobs.run_stock_stream(spark, base, t, out_dir or output_dir(spark, "stock-stream"))
+    return spark.read.parquet(paths["verdicts"]).select(
+        "seq", "product_id", "verdict", "error_code", "balance_after", "is_low_stock"
+    )
+
+
+def low_stock_alerts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    t = load_tables(spark, base)
+    paths = stream_jobs.run_stock_stream(spark, base, t, out_dir or output_dir(spark, "stock-stream"))
+    return spark.read.parquet(paths["alerts"]).select(
+        "seq",
+        "product_id",
+        F.col("balance_after").alias("stock"),
+        "reorder_level",
+        F.when(F.col("balance_after") == 0, F.lit("OUT_OF_STOCK")).otherwise(F.lit("LOW")).alias("severity"),
+    )
+
+
+def order_status_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    t = load_tables(spark, base)
+    paths = stream_jobs.run_status_stream(spark, base, t.orders, out_dir or output_dir(spark, "status-stream"))
+    return spark.read.parquet(paths["verdicts"]).select("seq", "order_id", "verdict", "error_code", "new_status")
+
+
+def order_intake_stream(
+    spark: SparkSession, base: str, out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    t, rules = _tables(spark, base)
+    paths = stream_jobs.run_intake_stream(spark, base, t, rules, as_of, out_dir or output_dir(spark, "intake-stream"))
+    return spark.read.parquet(paths["outcome"]).select(
+        "seq", "error_code", "order_id", "line_count", "units", "total_amount"
+    )
