@@ -82,6 +82,9 @@ def fold_by_key(
                     warnings.simplefilter("ignore", FutureWarning)
                     yield pd.concat(outs, ignore_index=True)[columns]
 
+    from kassa.session import ship_package
+
+    ship_package(df.sparkSession)
     parts = df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
     return parts.sortWithinPartitions(key, *order).mapInPandas(run, schema)
 

@@ -471,3 +471,18 @@ def order_intake_stream(
     return spark.read.parquet(paths["outcome"]).select(
         "seq", "error_code", "order_id", "line_count", "units", "total_amount"
     )
+
+
+# ------------------------------------------------------------- daily run
+
+from kassa.plans import daily
+
+FEED_NAMES = ["order_requests", "status_changes", "stock_requests", "return_requests", "cancel_requests", "line_changes"]
+
+
+def daily_order_lifecycle(
+    spark: SparkSession, base: str, out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    t, rules = _tables(spark, base)
+    feeds = {name: read_feed(spark, base, name) for name in FEED_NAMES}
+    return daily.run_day(spark, t, feeds, rules, as_of, out_dir or output_dir(spark, "daily"))

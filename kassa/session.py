@@ -58,3 +58,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, name)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``kassa`` importable in Python workers (once per application).
+
+    Jobs with a Python step (ordered folds, stream state) run kassa code on
+    executors.  The package's source is zipped on the driver and added with
+    ``addPyFile``, which Spark distributes to every executor; a cluster that
+    already ships the package with ``--py-files`` is unaffected.
+    """
+    import zipfile
+
+    import kassa
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(kassa.__file__))
+    parent = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="kassa-pyfiles-"), "kassa.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
