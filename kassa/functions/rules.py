@@ -56,27 +56,35 @@ def normalised_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _check_unique_keys(norm: DataFrame) -> None:
-    dup = norm.groupBy("rule_key").count().filter("count > 1").limit(5).collect()
-    if dup:
-        raise RuleError("DUPLICATE_RULE", ", ".join(r["rule_key"] for r in dup))
+def _fetch(rules: DataFrame, wanted: list[str]) -> list:
+    """The rows of the requested keys, in one small job (bounded by the key list)."""
+    return normalised_rules(rules).filter(F.col("rule_key").isin(wanted)).select("rule_key", "rule_value").collect()
+
+
+def _checked(rows: list, wanted: list[str]) -> dict:
+    values: dict = {}
+    doubled = []
+    for r in rows:
+        if r["rule_key"] in values:
+            doubled.append(r["rule_key"])
+        values[r["rule_key"]] = r["rule_value"]
+    if doubled:
+        raise RuleError("DUPLICATE_RULE", ", ".join(sorted(set(doubled))))
+    missing = [k for k in wanted if k not in values]
+    if missing:
+        raise RuleError("UNKNOWN_RULE", ", ".join(missing))
+    return values
 
 
 def resolve_rules(rules: DataFrame, keys: tuple[str, ...] | list[str] = SHOP_RULE_KEYS) -> DataFrame:
     """One row per requested key with its value; fails on a missing or doubled key.
 
-    The check runs eagerly (the table holds a few dozen rows at most), so a
-    job never starts with a NULL threshold.
+    The check runs eagerly on the requested keys only (a few dozen rows at
+    most), so a job never starts with a NULL threshold.
     """
     wanted = [k.strip().lower() for k in keys]
-    norm = normalised_rules(rules)
-    _check_unique_keys(norm)
-    picked = norm.filter(F.col("rule_key").isin(wanted)).select("rule_key", "rule_value")
-    found = {r["rule_key"] for r in picked.select("rule_key").collect()}
-    missing = [k for k in wanted if k not in found]
-    if missing:
-        raise RuleError("UNKNOWN_RULE", ", ".join(missing))
-    return picked
+    _checked(_fetch(rules, wanted), wanted)
+    return normalised_rules(rules).filter(F.col("rule_key").isin(wanted)).select("rule_key", "rule_value")
 
 
 @dataclass(frozen=True)
@@ -109,8 +117,9 @@ class RuleSet:
 
 
 def load_ruleset(rules: DataFrame, keys: tuple[str, ...] | list[str] = SHOP_RULE_KEYS) -> RuleSet:
-    rows = resolve_rules(rules, keys).collect()
-    return RuleSet({r["rule_key"]: r["rule_value"] for r in rows})
+    """Resolve the keys into exact decimals with a single small Spark job."""
+    wanted = [k.strip().lower() for k in keys]
+    return RuleSet(_checked(_fetch(rules, wanted), wanted))
 
 
 def months_before(moment: dt.datetime, months: int) -> dt.datetime:

@@ -167,3 +167,22 @@ def test_line_changes_fold(spark):
     assert heads[2].order_discount_rate == shop.D("0.0000")
     assert heads[6].order_discount_rate == shop.D("0.1000") and heads[6].line_count == 1
     assert heads[6].subtotal_amount == shop.D("91.00") and heads[6].total_amount == shop.D("81.90")
+
+
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_allocation_rounds_and_serial_pass_agree(spark, limit):
+    rnd = random.Random(21)
+    stock = {pid: rnd.randint(0, 12) for pid in range(1, 6)}
+    reqs = {}
+    for seq in rnd.sample(range(1, 10000), 120):
+        reqs[seq] = {rnd.choice([1, 1, 2, 3, 4, 5]): rnd.randint(1, 4) for _ in range(rnd.randint(1, 3))}
+    items = spark.createDataFrame(
+        [(s, p, q) for s, it in reqs.items() for p, q in it.items()], "seq bigint, product_id bigint, quantity bigint"
+    )
+    t = shop.tables(spark, [], [shop.product(p, "1.00", s, 0) for p, s in stock.items()], [], [])
+    alloc = intake.allocate_stock(items, t.products, residue_limit=limit)
+    got = {
+        r.seq: (r.accepted, None if r.short_product_id is None else (r.short_product_id, r.asked, r.available))
+        for r in alloc.verdicts.collect()
+    }
+    assert got == serial_allocation(stock, reqs)
