@@ -13,18 +13,18 @@ batches, and the running state is carried from batch to batch, so no key is
 ever collected into one in-memory group: a busy key costs time on one task,
 never memory.  Spark's sort spills to disk when a partition is large.
 
-A kernel implements ``run(segment, state) -> (output, state)`` where
-``segment`` is a pandas DataFrame holding consecutive rows of one key and
-``state`` is ``None`` at the start of a key.
+Each Arrow batch is turned into plain column lists once; a kernel then runs
+over an index range ``[start, end)`` of one key and appends its output to
+shared column lists, so the per-key cost is a few Python operations, not a
+pandas frame per key.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import Protocol
 
-import warnings
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,19 +34,19 @@ INT32_MAX = 2**31 - 1
 
 
 class Kernel(Protocol):
-    def run(self, seg: pd.DataFrame, state: object) -> tuple[pd.DataFrame, object]: ...
+    outputs: tuple[str, ...]
+
+    def run(self, cols: dict[str, list], start: int, end: int, state: object, out: dict[str, list]) -> object: ...
 
 
-def _segments(keys: np.ndarray) -> list[tuple[int, int]]:
-    n = len(keys)
-    if n == 0:
-        return []
-    change = np.ones(n, dtype=bool)
-    if n > 1:
-        change[1:] = keys[1:] != keys[:-1]
-    starts = np.flatnonzero(change)
-    ends = np.append(starts[1:], n)
-    return list(zip(starts.tolist(), ends.tolist()))
+def _values(series: pd.Series) -> list:
+    """Column values as Python objects with None for nulls (NaN included)."""
+    values = series.tolist()
+    if series.dtype.kind == "f":
+        return [None if (v is None or math.isnan(v)) else int(v) if float(v).is_integer() else v for v in values]
+    if series.dtype.kind in "iub":
+        return values
+    return [None if (v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v))) else v for v in values]
 
 
 def fold_by_key(
@@ -58,6 +58,8 @@ def fold_by_key(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Run ``kernel`` over each key's rows in ``order``; keys must be non-null."""
+    from kassa.session import ship_package
+
     columns = schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,75 +69,98 @@ def fold_by_key(
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key].to_numpy()
-            outs = []
-            for s, e in _segments(keys):
+            cols = {c: _values(pdf[c]) for c in pdf.columns}
+            keys = cols[key]
+            out: dict[str, list] = {c: [] for c in columns}
+            n = len(keys)
+            s = 0
+            while s < n:
                 k = keys[s]
+                e = s + 1
+                while e < n and keys[e] == k:
+                    e += 1
                 if not (started and s == 0 and k == current):
                     state = None
-                out, state = kernel.run(pdf.iloc[s:e].reset_index(drop=True), state)
-                if len(out):
-                    outs.append(out)
+                state = kernel.run(cols, s, e, state, out)
                 current, started = k, True
-            if outs:
-                with warnings.catch_warnings():
-                    warnings.simplefilter("ignore", FutureWarning)
-                    yield pd.concat(outs, ignore_index=True)[columns]
-
-    from kassa.session import ship_package
+                s = e
+            if out[columns[0]]:
+                yield pd.DataFrame(out, columns=columns)
 
     ship_package(df.sparkSession)
     parts = df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
     return parts.sortWithinPartitions(key, *order).mapInPandas(run, schema)
 
 
-def _objects(seg: pd.DataFrame, col: str) -> list:
-    return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in seg[col].tolist()]
-
-
-def _ints(seg: pd.DataFrame, col: str) -> list:
-    return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else int(v) for v in seg[col].tolist()]
-
-
 class StockKernel:
     """Signed stock changes against a running balance that may not go below zero.
 
     Input columns: ``start_balance`` (the key's opening balance, on every
     row), ``change_amount``, ``pre_error`` (a failure decided before the
     balance is looked at) and ``post_error`` (one decided after it).  A row
-    with no error is accepted and moves the balance.  Long runs without a
-    refusal are settled with one cumulative sum.
+    with no error is accepted and moves the balance.  Long runs of one key
+    are settled a chunk at a time with a cumulative sum, falling back to
+    row-by-row only at a refusal.
     """
 
-    chunk = 4096
+    long_run = 2048
 
     def __init__(self, passthrough: tuple[str, ...] = ()):
         self.passthrough = passthrough
+        self.outputs = ("seq", "accepted", "error_code", "balance_after", *passthrough)
+
+    def run(self, cols, start, end, state, out):
+        bal = cols["start_balance"][start] if state is None else state
+        if end - start >= self.long_run:
+            errs, oks, afters, bal = self._vectorised(cols, start, end, bal)
+        else:
+            errs, oks, afters = [], [], []
+            pre, post, chg = cols["pre_error"], cols["post_error"], cols["change_amount"]
+            for i in range(start, end):
+                if pre[i] is not None:
+                    errs.append(pre[i]), oks.append(False), afters.append(None)
+                    continue
+                nb = bal + chg[i]
+                if nb < 0:
+                    err = "NEGATIVE_STOCK"
+                elif nb > INT32_MAX:
+                    err = "BALANCE_OVERFLOW"
+                else:
+                    err = post[i]
+                if err is None:
+                    bal = nb
+                    errs.append(None), oks.append(True), afters.append(nb)
+                else:
+                    errs.append(err), oks.append(False), afters.append(None)
+        out["seq"].extend(cols["seq"][start:end])
+        out["accepted"].extend(oks)
+        out["error_code"].extend(errs)
+        out["balance_after"].extend(afters)
+        for c in self.passthrough:
+            out[c].extend(cols[c][start:end])
+        return bal
 
-    def run(self, seg: pd.DataFrame, state):
-        n = len(seg)
-        bal = int(seg["start_balance"].iloc[0]) if state is None else state
-        pre = _objects(seg, "pre_error")
-        post = _objects(seg, "post_error")
-        chg = np.nan_to_num(seg["change_amount"].to_numpy(dtype="float64"), nan=0.0).astype(np.int64)
+    def _vectorised(self, cols, start, end, bal):
+        pre = cols["pre_error"][start:end]
+        post = cols["post_error"][start:end]
+        chg = np.array([0 if v is None else v for v in cols["change_amount"][start:end]], dtype=np.int64)
         no_pre = np.array([p is None for p in pre], dtype=bool)
         movable = no_pre & np.array([p is None for p in post], dtype=bool)
+        n = end - start
         err: list = [None] * n
         after = np.zeros(n, dtype=np.int64)
         ok = np.zeros(n, dtype=bool)
         i = 0
         while i < n:
-            j = min(n, i + self.chunk)
+            j = min(n, i + 4096)
             eff = np.where(movable[i:j], chg[i:j], 0)
             prefix = bal + np.cumsum(eff)
             before = prefix - eff
             tried = no_pre[i:j]
             bad = tried & ((before + chg[i:j] < 0) | (before + chg[i:j] > INT32_MAX))
             stop = int(np.argmax(bad)) if bad.any() else j - i
-            # rows i .. i+stop-1 settle without a refusal on stock
             if stop:
-                m = movable[i:i + stop]
-                ok[i:i + stop] = m
+                ok[i:i + stop] = movable[i:i + stop]
                 after[i:i + stop] = prefix[:stop]
                 for r in range(i, i + stop):
                     if not movable[r]:
@@ -147,18 +172,8 @@ class StockKernel:
                 i = r + 1
             else:
                 i = j
-        out = pd.DataFrame(
-            {
-                "seq": seg["seq"].to_numpy(),
-                "accepted": ok,
-                "error_code": err,
-                "balance_after": pd.array(np.where(ok, after, 0), dtype="Int64"),
-            }
-        )
-        out.loc[~ok, "balance_after"] = pd.NA
-        for c in self.passthrough:
-            out[c] = seg[c].to_numpy()
-        return out, bal
+        afters = [int(a) if k else None for a, k in zip(after.tolist(), ok.tolist())]
+        return err, ok.tolist(), afters, bal
 
 
 class StatusKernel:
@@ -167,75 +182,71 @@ class StatusKernel:
     Input columns: ``start_status`` and ``to_status`` (both normalised).
     """
 
+    outputs = ("seq", "from_status", "new_status", "error_code")
+
     def __init__(self, moves: dict[str, tuple[str, ...]]):
         self.moves = moves
 
-    def run(self, seg: pd.DataFrame, state):
-        cur = _objects(seg, "start_status")[0] if state is None else state
-        frm, new, err = [], [], []
-        for to in _objects(seg, "to_status"):
-            frm.append(cur)
+    def run(self, cols, start, end, state, out):
+        cur = cols["start_status"][start] if state is None else state
+        to_col = cols["to_status"]
+        for i in range(start, end):
+            to = to_col[i]
+            out["from_status"].append(cur)
             if to is not None and (to == cur or to in self.moves.get(cur, ())):
                 cur = to
-                err.append(None)
+                out["error_code"].append(None)
             else:
-                err.append("ILLEGAL_TRANSITION")
-            new.append(cur)
-        out = pd.DataFrame(
-            {"seq": seg["seq"].to_numpy(), "from_status": frm, "new_status": new, "error_code": err}
-        )
-        return out, cur
+                out["error_code"].append("ILLEGAL_TRANSITION")
+            out["new_status"].append(cur)
+        out["seq"].extend(cols["seq"][start:end])
+        return cur
 
 
 class CancelKernel:
     """Cancellation of an order: allowed from pending or shipped, once."""
 
+    outputs = ("seq", "error_code")
     cancellable = ("pending", "shipped")
 
-    def run(self, seg: pd.DataFrame, state):
-        cur = _objects(seg, "start_status")[0] if state is None else state
-        err = []
-        for _ in range(len(seg)):
+    def run(self, cols, start, end, state, out):
+        cur = cols["start_status"][start] if state is None else state
+        for _ in range(start, end):
             if cur in self.cancellable:
-                err.append(None)
+                out["error_code"].append(None)
                 cur = "cancelled"
             else:
-                err.append("NOT_CANCELLABLE")
-        return pd.DataFrame({"seq": seg["seq"].to_numpy(), "error_code": err}), cur
+                out["error_code"].append("NOT_CANCELLABLE")
+        out["seq"].extend(cols["seq"][start:end])
+        return cur
 
 
 class ReturnKernel:
     """Returns against the lines of one order.
 
-    The segment holds the order's lines first (``kind`` 0: line id, quantity,
-    returned so far, order status, order date), then its return requests
-    (``kind`` 1) in ``seq`` order.  A return is checked against the status
-    and the outstanding units left by earlier requests; once no line has
-    units outstanding the order becomes ``returned``.
+    The key's rows hold the order's lines first (``kind`` 0: line id,
+    quantity, returned so far, order status, order date), then its return
+    requests (``kind`` 1) in ``seq`` order.  A return is checked against the
+    status and the outstanding units left by earlier requests; once no line
+    has units outstanding the order becomes ``returned``.
     """
 
-    def run(self, seg: pd.DataFrame, state):
+    outputs = ("seq", "error_code", "return_date", "returned_total", "order_closed")
+
+    def run(self, cols, start, end, state, out):
         if state is None:
             state = {"status": None, "lines": {}, "order_date": None}
-        kinds = seg["kind"].to_numpy()
-        ids = _ints(seg, "order_detail_id")
-        qty = _ints(seg, "quantity")
-        ret = _ints(seg, "returned_quantity")
-        status = _objects(seg, "status")
-        odate = _objects(seg, "order_date")
-        rdate = _objects(seg, "req_date")
-        pre = _objects(seg, "pre_error")
-        seqs = _ints(seg, "seq")
         lines = state["lines"]
-        rows = []
-        for i in range(len(seg)):
-            if kinds[i] == 0:
+        kind, ids, qty, ret = cols["kind"], cols["order_detail_id"], cols["quantity"], cols["returned_quantity"]
+        for i in range(start, end):
+            if kind[i] == 0:
                 lines[ids[i]] = [qty[i], ret[i] or 0]
-                state["status"] = status[i]
-                state["order_date"] = odate[i]
+                state["status"] = cols["status"][i]
+                state["order_date"] = cols["order_date"][i]
                 continue
             line = lines.get(ids[i])
-            code = pre[i]
+            code = cols["pre_error"][i]
+            rdate = cols["req_date"][i]
             if code is None:
                 if line is None:
                     code = "UNKNOWN_LINE"
@@ -243,18 +254,23 @@ class ReturnKernel:
                     code = "NOT_DELIVERED"
                 elif qty[i] > (line[0] or 0) - line[1]:
                     code = "EXCEEDS_OUTSTANDING"
-                elif state["order_date"] is not None and rdate[i] < state["order_date"]:
+                elif state["order_date"] is not None and rdate < state["order_date"]:
                     code = "RETURN_BEFORE_ORDER"
+            out["seq"].append(cols["seq"][i])
+            out["error_code"].append(code)
             if code is not None:
-                rows.append((seqs[i], code, None, None, False))
+                out["return_date"].append(None)
+                out["returned_total"].append(None)
+                out["order_closed"].append(False)
                 continue
             line[1] += qty[i]
             closed = all(v[1] >= (v[0] or 0) for v in lines.values())
             if closed:
                 state["status"] = "returned"
-            rows.append((seqs[i], None, rdate[i], line[1], closed))
-        out = pd.DataFrame(rows, columns=["seq", "error_code", "return_date", "returned_total", "order_closed"])
-        return out, state
+            out["return_date"].append(rdate)
+            out["returned_total"].append(line[1])
+            out["order_closed"].append(closed)
+        return state
 
 
 LINE_FIELDS = ["order_id", "product_id", "quantity", "unit_price", "line_rate", "returned_quantity", "return_date"]
@@ -263,30 +279,24 @@ LINE_FIELDS = ["order_id", "product_id", "quantity", "unit_price", "line_rate",
 class LineChangeKernel:
     """Inserts, updates and deletes of one order line, in ``seq`` order.
 
-    The segment holds the exported line first (``kind`` 0, if it exists) and
-    then its changes (``kind`` 1).  One output row per change: the verdict,
-    the orders it touched, and the line as it stands after the change
-    (``exists_after`` false once deleted).  An insert takes the given rate
-    unless it is NULL or 0, in which case ``band_rate`` applies; an update
-    keeps the line's current rate unless a non-zero rate is given.
+    The key's rows hold the exported line first (``kind`` 0, if it exists)
+    and then its changes (``kind`` 1).  One output row per change: the
+    verdict, the orders it touched, and the line as it stands after the
+    change (``exists_after`` false once deleted).  An insert takes the given
+    rate unless it is NULL or 0, in which case ``band_rate`` applies; an
+    update keeps the line's current rate unless a non-zero rate is given.
     """
 
-    def run(self, seg: pd.DataFrame, state):
-        kinds = seg["kind"].to_numpy()
-        ops = _objects(seg, "op")
-        seqs = _ints(seg, "seq")
-        vals = {f: _objects(seg, f) for f in LINE_FIELDS}
-        given_rate = _objects(seg, "given_rate")
-        band_rate = _objects(seg, "band_rate")
-        key = _ints(seg, "order_detail_id")[0]
+    outputs = ("seq", "order_detail_id", "error_code", "old_order_id", "new_order_id", "exists_after", *LINE_FIELDS)
+
+    def run(self, cols, start, end, state, out):
         line = state
-        rows = []
-        for i in range(len(seg)):
-            row = {f: vals[f][i] for f in LINE_FIELDS}
-            if kinds[i] == 0:
+        for i in range(start, end):
+            row = {f: cols[f][i] for f in LINE_FIELDS}
+            if cols["kind"][i] == 0:
                 line = row
                 continue
-            op = ops[i]
+            op = cols["op"][i]
             code = None
             old_order = line["order_id"] if line is not None else None
             new_order = None
@@ -296,29 +306,25 @@ class LineChangeKernel:
                 if line is not None:
                     code = "DUPLICATE_LINE"
                 else:
-                    rate = given_rate[i]
-                    row["line_rate"] = rate if (rate is not None and rate != 0) else band_rate[i]
+                    rate = cols["given_rate"][i]
+                    row["line_rate"] = rate if (rate is not None and rate != 0) else cols["band_rate"][i]
                     line = row
                     new_order = row["order_id"]
             elif line is None:
                 code = "UNKNOWN_LINE"
             elif op == "update":
-                rate = given_rate[i]
+                rate = cols["given_rate"][i]
                 row["line_rate"] = rate if (rate is not None and rate != 0) else line["line_rate"]
                 line = row
                 new_order = row["order_id"]
             else:
                 line = None
-            out = {
-                "seq": seqs[i],
-                "order_detail_id": key,
-                "error_code": code,
-                "old_order_id": old_order if (code is None and op != "insert") else None,
-                "new_order_id": new_order,
-                "exists_after": line is not None,
-            }
+            out["seq"].append(cols["seq"][i])
+            out["order_detail_id"].append(cols["order_detail_id"][i])
+            out["error_code"].append(code)
+            out["old_order_id"].append(old_order if (code is None and op != "insert") else None)
+            out["new_order_id"].append(new_order)
+            out["exists_after"].append(line is not None)
             for f in LINE_FIELDS:
-                out[f] = line[f] if line is not None else None
-            rows.append(out)
-        cols = ["seq", "order_detail_id", "error_code", "old_order_id", "new_order_id", "exists_after", *LINE_FIELDS]
-        return pd.DataFrame(rows, columns=cols), line
+                out[f].append(line[f] if line is not None else None)
+        return line

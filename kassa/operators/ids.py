@@ -21,6 +21,16 @@ def current_max(df: DataFrame, col: str) -> int:
     return int(value) if value is not None else 0
 
 
+def current_maxima(pairs: list[tuple[DataFrame, str]]) -> list[int]:
+    """Maxima of several columns in one job: one aggregated row per column, unioned."""
+    union = None
+    for i, (df, col) in enumerate(pairs):
+        one = df.agg(F.max(F.col(col).cast("bigint")).alias("m")).select(F.lit(i).alias("i"), "m")
+        union = one if union is None else union.unionByName(one)
+    found = {r["i"]: r["m"] for r in union.collect()}
+    return [int(found[i]) if found.get(i) is not None else 0 for i in range(len(pairs))]
+
+
 def dense_rank_ids(df: DataFrame, order: list[str], name: str, start: int = 0) -> DataFrame:
     """Add ``name`` = ``start`` + the 1-based position of each row in ``order``.
 

@@ -246,7 +246,12 @@ def validate_order_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _valid_items(spark: SparkSession, base: str, t):
-    verdicts, items = intake.validate_order_requests(read_feed(spark, base, "order_requests"), t.customers, t.products)
+    from kassa.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    requests = read_feed(spark, base, "order_requests")
+    items = parse_order_items(requests).checkpoint(eager=True)
+    verdicts, items = intake.validate_order_requests(requests, t.customers, t.products, items)
     return items.join(verdicts.filter(F.col("error_code").isNull()).select("seq"), "seq", "left_semi")
 
 
