@@ -372,7 +372,8 @@ def append_ledger_batch(spark: SparkSession, base: str, batch_id: str = "stock-r
     res = stock_ops.record_stock_changes(t.products, read_feed(spark, base, "stock_requests"), t.orders)
     numbered = stock_ops.number_movements(res.movements, t.ledger, ["seq"])
     path = sink or output_dir(spark, "ledger")
-    ledger_sink.seed_ledger(t.ledger, path)
+    # History is stored as it was written (one row per log id), never rewritten.
+    ledger_sink.seed_ledger(read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"]), path)
     ledger_sink.append_ledger(numbered, path, batch_id)
     return ledger_sink.read_ledger(spark, path).select(
         "log_id", "product_id", "order_id", "change_amount", "balance_after", "reason", "batch_id"
