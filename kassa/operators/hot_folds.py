@@ -1,0 +1,169 @@
+"""Stock folds for very busy products, split across many tasks.
+
+A product may hold a large share of all stock requests.  Its fold is
+sequential by definition (a refusal depends on every earlier verdict), but
+the work need not sit in one task:
+
+1. The busy products' requests are range-partitioned on
+   ``(product_id, seq)``, so each product spans many partitions, each holding
+   one contiguous ``seq`` range (a *segment*), sorted in parallel.
+2. Each segment is summarised in parallel: the net change if every movable
+   request is accepted (``total``), the smallest opening balance with which no
+   request of the segment is refused (``need``) and the largest rise
+   (``rise``, for the 32-bit limit).
+3. Walking a product's segments in order from its opening balance, a segment
+   whose start covers ``need`` ends at ``start + total`` without refusals, so
+   the exact start of every segment up to and including the first one that
+   does refuse is known at once.  All those segments are folded in parallel.
+   The end balance of the refusing segment gives the start of the next, and
+   the walk continues.  Passes repeat only as often as a product has
+   segments with refusals.
+
+The summaries and segment starts hold one row per segment of a busy
+product: at most (number of busy products) x (partitions) rows, a proven
+bound, so they travel through the driver and the task closures.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kassa.operators.folds import INT32_MAX, StockKernel, _values
+from kassa.session import checkpoint_dir, ship_package
+
+SUMMARY_SCHEMA = "pid int, product_id long, first_seq long, total long, need long, rise long"
+
+
+def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = {}
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        cols = {c: _values(pdf[c]) for c in ("pid", "product_id", "seq", "change_amount", "pre_error", "post_error")}
+        for i in range(len(pdf)):
+            key = (cols["pid"][i], cols["product_id"][i])
+            seg = rows.get(key)
+            if seg is None:
+                seg = rows[key] = [cols["seq"][i], 0, 0, 0]
+            chg = cols["change_amount"][i]
+            # Only requests that can move the balance decide where a segment ends.
+            if cols["pre_error"][i] is not None or cols["post_error"][i] is not None or chg is None:
+                continue
+            low = seg[1] + chg
+            if low < 0:
+                seg[2] = max(seg[2], -low)
+            seg[3] = max(seg[3], low)
+            seg[1] = low
+    if rows:
+        yield pd.DataFrame(
+            [(p, k, s[0], s[1], s[2], s[3]) for (p, k), s in rows.items()],
+            columns=["pid", "product_id", "first_seq", "total", "need", "rise"],
+        )
+
+
+def _fold_segments(starts: dict, schema: StructType, passthrough: tuple[str, ...]):
+    columns = schema.fieldNames()
+    kernel = StockKernel(passthrough=passthrough)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = None
+        current = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cols = {c: _values(pdf[c]) for c in pdf.columns}
+            out: dict[str, list] = {c: [] for c in columns}
+            n = len(pdf)
+            s = 0
+            while s < n:
+                key = (cols["pid"][s], cols["product_id"][s])
+                e = s + 1
+                while e < n and (cols["pid"][e], cols["product_id"][e]) == key:
+                    e += 1
+                if key in starts:
+                    if key != current:
+                        state = starts[key]
+                    state = kernel.run(cols, s, e, state, out)
+                    current = key
+                s = e
+            if out[columns[0]]:
+                yield pd.DataFrame(out, columns=columns)
+
+    return run
+
+
+def fold_busy_products(rows: DataFrame, schema: StructType, passthrough: tuple[str, ...], partitions: int) -> DataFrame:
+    """The stock fold of the busy products' rows, split across ``partitions`` tasks.
+
+    ``rows`` has the columns of the ordinary stock fold (``seq, product_id,
+    start_balance, change_amount, pre_error, post_error`` and the
+    passthrough columns).  Returns the same verdict rows as the ordinary fold.
+    """
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    ship_package(spark)
+    ranged = (
+        rows.repartitionByRange(partitions, "product_id", "seq")
+        .sortWithinPartitions("product_id", "seq")
+        .withColumn("pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    opening = {
+        r["product_id"]: int(r["start_balance"])
+        for r in ranged.groupBy("product_id").agg(F.first("start_balance").alias("start_balance")).collect()
+    }
+    segments: dict[int, list] = {}
+    for r in ranged.select("pid", "product_id", "seq", "change_amount", "pre_error", "post_error").mapInPandas(
+        _summarise, SUMMARY_SCHEMA
+    ).collect():
+        segments.setdefault(r["product_id"], []).append(
+            ((r["pid"], r["product_id"]), r["first_seq"], r["total"], r["need"], r["rise"])
+        )
+    for segs in segments.values():
+        segs.sort(key=lambda s: s[1])
+    frontier = {p: (0, opening[p]) for p in segments}
+    parts = []
+    while frontier:
+        starts: dict = {}
+        dirty: dict = {}
+        for p, (idx, bal) in frontier.items():
+            segs = segments[p]
+            while idx < len(segs):
+                key, _first, total, need, rise = segs[idx]
+                starts[key] = bal
+                if bal >= need and bal + rise <= INT32_MAX:
+                    bal += total
+                    idx += 1
+                    continue
+                dirty[p] = (idx, key)
+                break
+        folded = ranged.mapInPandas(_fold_segments(starts, schema, passthrough), schema).checkpoint(eager=True)
+        parts.append(folded)
+        frontier = {}
+        if dirty:
+            ends = {}
+            for p, (idx, key) in dirty.items():
+                ends[p] = (idx, key)
+            # The end balance of each refusing segment: the balance after its last accepted row.
+            dirty_keys = [key for _idx, key in dirty.values()]
+            last = (
+                folded.filter(F.col("accepted"))
+                .join(ranged.select("seq", "pid").filter(F.col("pid").isin(sorted({k[0] for k in dirty_keys}))), "seq")
+                .groupBy("pid", "product_id")
+                .agg(F.max_by("balance_after", "seq").alias("end"))
+                .collect()
+            )
+            end_of = {(r["pid"], r["product_id"]): int(r["end"]) for r in last}
+            for p, (idx, key) in ends.items():
+                bal = end_of.get(key, starts[key])
+                if idx + 1 < len(segments[p]):
+                    frontier[p] = (idx + 1, bal)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -19,6 +19,11 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from kassa.functions.rules import RuleSet
 from kassa.functions.text import LEDGER_REASONS, norm_reason
 from kassa.operators.folds import INT32_MAX, StockKernel, fold_by_key
+
+# A product with more requests than this is folded across many tasks
+# (see kassa.operators.hot_folds); others run as one ordered fold each.
+BUSY_PRODUCT_ROWS = 1_000_000
+BUSY_PRODUCT_PARTITIONS = 64
 from kassa.operators.ids import dense_rank_ids
 from kassa.plans.reports import replenishment_plan
 
@@ -67,6 +72,8 @@ def apply_stock_changes(
     post_checks: list[tuple[str, Column]],
     reason: Column,
     order_id: Column,
+    busy_rows: int | None = None,
+    busy_partitions: int | None = None,
 ) -> StockResult:
     """Shared core of the stock jobs.
 
@@ -96,15 +103,10 @@ def apply_stock_changes(
         "product_id",
         "reorder_level",
     )
-    folded = fold_by_key(
-        req.filter(F.col("pre_error").isNull()).select(
-            "seq", "product_id", "reorder_level", "start_balance", "change_amount", "pre_error", "post_error"
-        ),
-        "product_id",
-        ["seq"],
-        StockKernel(passthrough=("product_id", "reorder_level")),
-        FOLD_SCHEMA,
+    todo = req.filter(F.col("pre_error").isNull()).select(
+        "seq", "product_id", "reorder_level", "start_balance", "change_amount", "pre_error", "post_error"
     )
+    folded = fold_stock(todo, busy_rows, busy_partitions)
     verdicts = early.unionByName(folded)
     outcome = verdicts.select(
         "seq",
@@ -131,6 +133,29 @@ def apply_stock_changes(
     return StockResult(outcome, movements, new_products, rejected)
 
 
+def fold_stock(todo: DataFrame, busy_rows: int | None = None, busy_partitions: int | None = None) -> DataFrame:
+    """Fold stock requests per product; products above ``busy_rows`` requests are split.
+
+    The busy products are found with one aggregation (map-side combined);
+    their number is at most total rows / ``busy_rows``, so the list is small.
+    """
+    from kassa.operators.hot_folds import fold_busy_products
+
+    busy_rows = BUSY_PRODUCT_ROWS if busy_rows is None else busy_rows
+    busy_partitions = busy_partitions or BUSY_PRODUCT_PARTITIONS
+    kernel = StockKernel(passthrough=("product_id", "reorder_level"))
+    busy = [
+        r["product_id"]
+        for r in todo.groupBy("product_id").count().filter(F.col("count") > busy_rows).select("product_id").collect()
+    ]
+    if not busy:
+        return fold_by_key(todo, "product_id", ["seq"], kernel, FOLD_SCHEMA)
+    is_busy = F.col("product_id").isin(busy)
+    regular = fold_by_key(todo.filter(~is_busy), "product_id", ["seq"], kernel, FOLD_SCHEMA)
+    split = fold_busy_products(todo.filter(is_busy), FOLD_SCHEMA, ("product_id", "reorder_level"), busy_partitions)
+    return regular.unionByName(split)
+
+
 def refresh_balances(products: DataFrame, movements: DataFrame) -> DataFrame:
     """Products with ``stock_quantity`` moved by the accepted movements and ``is_low_stock``.
 
@@ -149,7 +174,9 @@ def _note_too_long() -> Column:
     return F.char_length("note") > 255
 
 
-def record_stock_changes(products: DataFrame, requests: DataFrame, orders: DataFrame) -> StockResult:
+def record_stock_changes(
+    products: DataFrame, requests: DataFrame, orders: DataFrame, busy_rows: int | None = None, busy_partitions: int | None = None
+) -> StockResult:
     """Signed stock changes of any reason, refused when they would go below zero.
 
     First failure wins: ZERO_CHANGE, UNKNOWN_PRODUCT, NULL_CHANGE,
@@ -173,6 +200,8 @@ def record_stock_changes(products: DataFrame, requests: DataFrame, orders: DataF
         ],
         reason=reason,
         order_id=F.col("order_id"),
+        busy_rows=busy_rows,
+        busy_partitions=busy_partitions,
     )
 
 
