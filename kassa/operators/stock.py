@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -304,12 +304,14 @@ def ledger_running_balance(ledger: DataFrame) -> DataFrame:
     Posting order (``log_id``) decides, not ``changed_at``.  A product with no
     opening row starts from 0.
     """
-    w = Window.partitionBy("product_id").orderBy("log_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rebuilt = F.sum(F.col("change_amount").cast("bigint")).over(w)
-    return ledger.select(
+    from kassa.operators.running import running_sums
+
+    rows = ledger.select("log_id", "product_id", "change_amount", "balance_after")
+    rebuilt = running_sums(rows, "product_id", ["log_id"], {"rebuilt_balance": F.col("change_amount").cast("bigint")})
+    return rebuilt.select(
         "log_id",
         "product_id",
-        rebuilt.alias("rebuilt_balance"),
+        F.col("rebuilt_balance").cast("bigint").alias("rebuilt_balance"),
         F.col("balance_after").alias("stored_balance"),
     ).withColumn("matches", F.col("rebuilt_balance") == F.col("stored_balance"))
 
@@ -320,16 +322,18 @@ def post_movements(products: DataFrame, movements: DataFrame, order: list[str])
     Used for movements that can never be refused (cancellations, returns,
     placed orders whose stock was already allocated).
     """
-    w = Window.partitionBy("product_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from kassa.operators.running import running_sums
+
     start = products.select("product_id", F.col("stock_quantity").alias("_start"))
-    return (
-        movements.join(start, "product_id", "left")
-        .withColumn(
-            "balance_after",
-            (F.coalesce("_start", F.lit(0)) + F.sum(F.col("change_amount").cast("bigint")).over(w)).try_cast(IntegerType()),
-        )
-        .drop("_start")
+    summed = running_sums(
+        movements.join(start, "product_id", "left"),
+        "product_id",
+        order,
+        {"_moved": F.col("change_amount").cast("bigint")},
     )
+    return summed.withColumn(
+        "balance_after", (F.coalesce("_start", F.lit(0)) + F.col("_moved")).try_cast(IntegerType())
+    ).drop("_start", "_moved")
 
 
 def number_movements(movements: DataFrame, ledger: DataFrame, order: list[str]) -> DataFrame:

@@ -186,3 +186,23 @@ def test_allocation_rounds_and_serial_pass_agree(spark, limit):
         for r in alloc.verdicts.collect()
     }
     assert got == serial_allocation(stock, reqs)
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_running_sums_split_busy_keys(spark, inclusive):
+    from kassa.operators.running import running_sums
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice([1, 1, 1, 1, 2, 3]), seq, rnd.choice([None, rnd.randint(-9, 9)])) for seq in rnd.sample(range(10**6), 500)]
+    df = spark.createDataFrame(rows, "k bigint, seq bigint, v bigint")
+    got = {
+        (r.k, r.seq): r.total
+        for r in running_sums(df, "k", ["seq"], {"total": F.col("v")}, inclusive=inclusive, busy_rows=50, partitions=6).collect()
+    }
+    want = {}
+    acc: dict = {}
+    for k, seq, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        before = acc.get(k, 0)
+        acc[k] = before + (v or 0)
+        want[(k, seq)] = acc[k] if inclusive else before
+    assert got == want
