@@ -26,6 +26,7 @@ def running_sums(
     inclusive: bool = True,
     busy_rows: int | None = None,
     partitions: int | None = None,
+    busy: list | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``sums``: the running sum of that value per ``key``.
 
@@ -44,9 +45,8 @@ def running_sums(
             frame = frame.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
         return frame
 
-    busy = [
-        r[key] for r in df.groupBy(key).count().filter(F.col("count") > busy_rows).select(key).collect()
-    ]
+    if busy is None:
+        busy = busy_keys(df, key, busy_rows)
     if not busy:
         return plain(df)
     is_busy = F.col(key).isin(busy)
@@ -73,3 +73,9 @@ def running_sums(
         shifted = shifted.withColumn(name, F.col(name) + F.col(f"_o_{name}"))
     shifted = shifted.select(*df.columns, *sums.keys())
     return plain(df.filter(~is_busy)).unionByName(shifted)
+
+
+def busy_keys(df: DataFrame, key: str, busy_rows: int | None = None) -> list:
+    """Keys with more than ``busy_rows`` rows (at most rows / ``busy_rows`` of them)."""
+    busy_rows = BUSY_KEY_ROWS if busy_rows is None else busy_rows
+    return [r[key] for r in df.groupBy(key).count().filter(F.col("count") > busy_rows).select(key).collect()]

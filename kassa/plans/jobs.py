@@ -185,7 +185,7 @@ def nightly_quality_audit(spark: SparkSession, base: str, as_of: dt.datetime = D
 # ------------------------------------------------------------------- stock
 
 from kassa.operators import stock as stock_ops
-from kassa.sources.tables import read_feed
+from kassa.sources.tables import read_feed, spread
 
 
 def _stock_outcome(res, with_low_stock: bool = True) -> DataFrame:
@@ -236,12 +236,12 @@ from kassa.operators import intake
 
 
 def parse_order_baskets(spark: SparkSession, base: str) -> DataFrame:
-    return parse_order_items(read_feed(spark, base, "order_requests"))
+    return parse_order_items(spread(read_feed(spark, base, "order_requests")))
 
 
 def validate_order_requests(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
-    verdicts, _items = intake.validate_order_requests(read_feed(spark, base, "order_requests"), t.customers, t.products)
+    verdicts, _items = intake.validate_order_requests(spread(read_feed(spark, base, "order_requests")), t.customers, t.products)
     return verdicts
 
 
@@ -249,7 +249,7 @@ def _valid_items(spark: SparkSession, base: str, t):
     from kassa.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    requests = read_feed(spark, base, "order_requests")
+    requests = spread(read_feed(spark, base, "order_requests"))
     items = parse_order_items(requests).checkpoint(eager=True)
     verdicts, items = intake.validate_order_requests(requests, t.customers, t.products, items)
     return items.join(verdicts.filter(F.col("error_code").isNull()).select("seq"), "seq", "left_semi")

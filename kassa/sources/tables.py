@@ -136,3 +136,15 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwr
         df.write.mode(mode).parquet(path)
         paths[name] = path
     return paths
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a feed that arrives as fewer splits than the session's parallelism.
+
+    CPU-heavy steps (JSON parsing) then use every core.  A large feed already
+    arrives in many splits and is returned unchanged, without a shuffle.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
