@@ -157,3 +157,28 @@ ORDER_HISTORY_COLUMNS = [
 def import_order_history(orders: DataFrame, lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Priced order headers for the exported history (status already normalised)."""
     return price_orders(orders, lines, rules).select(*ORDER_HISTORY_COLUMNS)
+
+
+def history_postings(orders: DataFrame, lines: DataFrame, products: DataFrame, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
+    """Lines with their resolved rate, and one ORDER ledger row per line at the order time.
+
+    The balance before the history is the stored balance plus every unit the
+    history took out, so posting the whole history ends at the stored balance.
+    """
+    from kassa.operators.stock import post_movements
+
+    rated = lines.withColumn("discount_rate", line_rate(F.col("quantity"), F.col("discount_rate"), rules))
+    moves = rated.join(orders.select("order_id", "placed_at"), "order_id").select(
+        "order_detail_id",
+        "product_id",
+        "order_id",
+        (-F.col("quantity")).alias("change_amount"),
+        F.lit("ORDER").alias("reason"),
+        F.lit(None).cast("string").alias("note"),
+        F.col("placed_at").cast("timestamp").alias("changed_at"),
+    )
+    taken = moves.groupBy("product_id").agg(F.sum(-F.col("change_amount")).alias("_taken"))
+    opening = products.join(taken, "product_id", "left").select(
+        "product_id", (F.col("stock_quantity") + F.coalesce("_taken", F.lit(0))).alias("stock_quantity")
+    )
+    return rated, post_movements(opening, moves, ["changed_at", "order_id", "order_detail_id"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.rules import load_ruleset, resolve_rules, update_rules
 from kassa.operators import pricing, quality
-from kassa.plans import reports
+from kassa.plans import publish, reports
 from kassa.sources.tables import load_report, load_tables, normalise_codes, read_export
 
 # The moment the exports were taken: history runs to the end of 2024.
@@ -31,6 +31,16 @@ def _tables(spark: SparkSession, base: str, **kw):
 
 
 def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
+    if publish.output_root(spark):
+        t = load_tables(spark, base)
+        publish.publish(
+            spark,
+            "load_shop_tables",
+            {
+                "shop_customers": t.customers, "shop_products": t.products, "shop_orders": t.orders,
+                "order_lines": t.lines, "stock_ledger": t.ledger, "business_rules": t.rules,
+            },
+        )
     return load_report(spark, base)
 
 
@@ -39,8 +49,17 @@ def resolve_shop_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def import_order_history(spark: SparkSession, base: str) -> DataFrame:
+    """Priced headers; with an output folder also the rated lines and the ORDER ledger rows."""
     t, rules = _tables(spark, base)
-    return pricing.import_order_history(t.orders, t.lines, rules)
+    headers = pricing.import_order_history(t.orders, t.lines, rules)
+    if publish.output_root(spark):
+        lines, movements = pricing.history_postings(t.orders, t.lines, t.products, rules)
+        raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+        publish.publish(
+            spark, "import_order_history", {"orders": headers, "order_lines": lines}, movements, raw_ledger,
+            ["changed_at", "order_id", "order_detail_id"],
+        )
+    return headers
 
 
 def apply_bulk_discount(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +93,8 @@ def update_business_rules(
     spark: SparkSession, base: str, changes=None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     rules = read_export(spark, base, "business_rules")
-    new_rules, _rejected = update_rules(spark, rules, changes if changes is not None else DEFAULT_TIER_CHANGES, as_of)
+    new_rules, rejected = update_rules(spark, rules, changes if changes is not None else DEFAULT_TIER_CHANGES, as_of)
+    publish.publish(spark, "update_business_rules", {"business_rules": new_rules, "rejected": rejected})
     return new_rules
 
 
@@ -170,16 +190,18 @@ def nightly_quality_audit(spark: SparkSession, base: str, as_of: dt.datetime = D
         F.col("order_id").cast("string").alias("row_key"),
         F.lit("FUTURE_ORDER").alias("rule"),
     )
-    return quality.quality_summary(
-        [
-            check_customer_product_rows(spark, base),
-            check_order_rows(spark, base),
-            check_ledger_rows(spark, base),
-            check_unique(spark, base),
-            check_foreign_keys(spark, base),
-            future,
-        ]
-    )
+    checks = {
+        "check_customer_product_rows": check_customer_product_rows(spark, base),
+        "check_order_rows": check_order_rows(spark, base),
+        "check_ledger_rows": check_ledger_rows(spark, base),
+        "check_unique": check_unique(spark, base),
+        "check_foreign_keys": check_foreign_keys(spark, base),
+        "check_future_orders": future,
+    }
+    summary = quality.quality_summary(list(checks.values()))
+    if publish.output_root(spark):
+        publish.publish(spark, "nightly_quality_audit", {**checks, "summary": summary})
+    return summary
 
 
 # ------------------------------------------------------------------- stock
@@ -193,21 +215,30 @@ def _stock_outcome(res, with_low_stock: bool = True) -> DataFrame:
     return res.outcome.select(*(cols + (["is_low_stock"] if with_low_stock else [])))
 
 
+def _publish_stock(spark: SparkSession, base: str, job: str, t, res) -> None:
+    if publish.output_root(spark):
+        raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+        publish.publish(spark, job, {"products": res.products, "rejected": res.rejected}, res.movements, raw_ledger)
+
+
 def record_stock_changes_batch(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
     res = stock_ops.record_stock_changes(t.products, read_feed(spark, base, "stock_requests"), t.orders)
+    _publish_stock(spark, base, "record_stock_changes", t, res)
     return _stock_outcome(res)
 
 
 def replenish_stock_batch(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
     res = stock_ops.replenish_stock(t.products, read_feed(spark, base, "stock_requests"))
+    _publish_stock(spark, base, "replenish_stock", t, res)
     return _stock_outcome(res, with_low_stock=False)
 
 
 def adjust_stock_batch(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
     res = stock_ops.adjust_stock(t.products, read_feed(spark, base, "stock_requests"))
+    _publish_stock(spark, base, "adjust_stock", t, res)
     return _stock_outcome(res, with_low_stock=False)
 
 
@@ -215,13 +246,18 @@ def replenish_all_low_stock(
     spark: SparkSession, base: str, note: str = "restock to buffer", as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     t, rules = _tables(spark, base)
-    outcome, _movements, _products = stock_ops.replenish_all(t.products, rules, note, as_of)
+    outcome, movements, products = stock_ops.replenish_all(t.products, rules, note, as_of)
+    if publish.output_root(spark):
+        raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+        publish.publish(spark, "replenish_all", {"products": products, "outcome": outcome}, movements, raw_ledger, ["product_id"])
     return outcome
 
 
 def load_opening_stock(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
-    return stock_ops.load_opening_stock(t.products)
+    opening = stock_ops.load_opening_stock(t.products)
+    publish.publish(spark, "load_opening_stock", {"stock_ledger": opening})
+    return opening
 
 
 def ledger_running_balance(spark: SparkSession, base: str) -> DataFrame:
@@ -268,7 +304,19 @@ def place_orders(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS
 
 
 def place_orders_batch(spark: SparkSession, base: str) -> DataFrame:
-    return place_orders(spark, base).outcome
+    placed = place_orders(spark, base)
+    if publish.output_root(spark):
+        raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+        ledger_rows = placed.movements.drop("log_id")
+        publish.publish(
+            spark,
+            "place_orders",
+            {"orders": placed.orders, "order_lines": placed.lines, "products": placed.products, "rejected": placed.rejected},
+            ledger_rows,
+            raw_ledger,
+            ["seq", "product_id"],
+        )
+    return placed.outcome
 
 
 def assign_new_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -280,31 +328,55 @@ def assign_new_ids(spark: SparkSession, base: str) -> DataFrame:
 from kassa.operators import lifecycle
 
 
+def _publish_lifecycle(spark: SparkSession, base: str, job: str, res, order=None) -> None:
+    if not publish.output_root(spark):
+        return
+    tables = {k: v for k, v in res.tables.items() if k not in ("movements", "verdicts")}
+    tables["rejected"] = res.rejected
+    movements = res.tables.get("movements")
+    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"]) if movements is not None else None
+    cols = ["product_id", "order_id", "change_amount", "reason", "note", "changed_at", "seq"]
+    extra = ["order_detail_id"] if movements is not None and "order_detail_id" in movements.columns else []
+    moved = movements.select(*cols, *extra, "balance_after") if movements is not None else None
+    publish.publish(spark, job, tables, moved, raw_ledger, order or ["seq"])
+
+
 def apply_status_changes_batch(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
-    return lifecycle.apply_status_changes(t.orders, read_feed(spark, base, "status_changes")).outcome.select(
-        "seq", "order_id", "from_status", "to_status", "new_status", "error_code"
-    )
+    res = lifecycle.apply_status_changes(t.orders, read_feed(spark, base, "status_changes"))
+    _publish_lifecycle(spark, base, "apply_status_changes", res)
+    return res.outcome.select("seq", "order_id", "from_status", "to_status", "new_status", "error_code")
 
 
 def cancel_orders_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, base)
-    return lifecycle.cancel_orders(t.orders, t.lines, t.products, read_feed(spark, base, "cancel_requests"), as_of).outcome
+    res = lifecycle.cancel_orders(t.orders, t.lines, t.products, read_feed(spark, base, "cancel_requests"), as_of)
+    _publish_lifecycle(spark, base, "cancel_orders", res, ["seq", "order_detail_id"])
+    return res.outcome
 
 
 def return_order_lines_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, base)
-    return lifecycle.return_order_lines(t.orders, t.lines, t.products, read_feed(spark, base, "return_requests"), as_of).outcome
+    res = lifecycle.return_order_lines(t.orders, t.lines, t.products, read_feed(spark, base, "return_requests"), as_of)
+    _publish_lifecycle(spark, base, "return_order_lines", res)
+    return res.outcome
 
 
 def close_returned_orders(spark: SparkSession, base: str) -> DataFrame:
     t = load_tables(spark, base)
-    return lifecycle.close_returned_orders(t.orders, t.lines)
+    closed = lifecycle.close_returned_orders(t.orders, t.lines)
+    if publish.output_root(spark):
+        orders = t.orders.join(closed.select("order_id", F.col("new_status").alias("_new")), "order_id", "left")
+        orders = orders.withColumn("status", F.coalesce("_new", "status")).drop("_new")
+        publish.publish(spark, "close_returned_orders", {"orders": orders})
+    return closed
 
 
 def apply_line_changes_batch(spark: SparkSession, base: str) -> DataFrame:
     t, rules = _tables(spark, base)
-    return lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules).outcome
+    res = lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules)
+    _publish_lifecycle(spark, base, "apply_line_changes", res)
+    return res.outcome
 
 
 # ----------------------------------------------------------------- lookups
@@ -410,7 +482,9 @@ def delete_rows_guarded(spark: SparkSession, base: str, table: str = "shop_custo
         keys = t.customers.filter(~F.col("is_active")).select("customer_id")
     elif not isinstance(keys, DataFrame):
         keys = spark.createDataFrame([(int(k),) for k in keys], "row_key bigint")
-    return deletes.delete_rows(t, table, keys).outcome
+    result = deletes.delete_rows(t, table, keys)
+    publish.publish(spark, f"delete_rows_{table}", result.tables)
+    return result.outcome
 
 
 def register_sql_catalog(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
