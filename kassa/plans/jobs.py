@@ -139,7 +139,7 @@ DEFAULT_STOCK_MOMENT = dt.datetime(2024, 6, 30, 23, 59, 59)
 
 def stock_as_of(spark: SparkSession, base: str, moment: dt.datetime = DEFAULT_STOCK_MOMENT) -> DataFrame:
     t = load_tables(spark, base)
-    return reports.stock_as_of(t.products, t.ledger, moment)
+    return reports.stock_as_of(t.products, read_export(spark, base, "stock_ledger"), moment)
 
 
 # ----------------------------------------------------------------- quality
@@ -416,8 +416,7 @@ def stock_history(
     start: dt.datetime = dt.datetime(2024, 1, 1),
     end: dt.datetime = dt.datetime(2024, 7, 1),
 ) -> DataFrame:
-    t = load_tables(spark, base)
-    return lookups.stock_history(t.ledger, list(product_ids), start, end)
+    return lookups.stock_history(read_export(spark, base, "stock_ledger"), list(product_ids), start, end)
 
 
 # ------------------------------------------------------ sinks and summaries

@@ -54,8 +54,10 @@ def products_in_category(products: DataFrame, category: str) -> DataFrame:
 def stock_history(ledger: DataFrame, product_ids: list[int], start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Ledger rows of the chosen products with ``start <= changed_at < end``, by product then log id.
 
-    The product set is a literal ``IN`` list, pushed into the scan; an empty
-    set gives no rows.
+    ``ledger`` may hold rows delivered twice: copies are identical, so the
+    filter runs first (the product set and the time bounds are literals,
+    pushed into the scan) and only the few rows left are collapsed.  An
+    empty product set gives no rows.
     """
     if not product_ids:
         return ledger.limit(0).select(*LEDGER_COLUMNS)
@@ -66,6 +68,7 @@ def stock_history(ledger: DataFrame, product_ids: list[int], start: dt.datetime,
             & (F.col("changed_at") < F.lit(end).cast("timestamp"))
         )
         .select(*LEDGER_COLUMNS)
+        .dropDuplicates(["log_id"])
         .orderBy("product_id", "log_id")
     )
 

@@ -342,9 +342,15 @@ def stock_as_of(products: DataFrame, ledger: DataFrame, moment: dt.datetime) ->
     """Each catalogue product's stock at ``moment`` from the ledger, by ``changed_at``.
 
     Late-posted rows (higher ``log_id``, earlier ``changed_at``) count by
-    their own time.  The time bound is a literal, pushed into the scan.
+    their own time.  ``ledger`` may hold rows delivered twice: copies are
+    identical, so the time bound (a literal, pushed into the scan) is applied
+    before they are collapsed.
     """
-    upto = ledger.filter(F.col("changed_at") <= F.lit(moment).cast("timestamp"))
+    upto = (
+        ledger.filter(F.col("changed_at") <= F.lit(moment).cast("timestamp"))
+        .select("log_id", "product_id", "change_amount", "changed_at")
+        .dropDuplicates(["log_id"])
+    )
     sums = upto.groupBy("product_id").agg(
         F.sum("change_amount").alias("stock_at"),
         F.count(F.lit(1)).alias("movements"),
