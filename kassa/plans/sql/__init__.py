@@ -15,10 +15,14 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def reference_sql(name: str) -> str:
+    """The statement for ``name``; ``{sql:other}`` embeds another job's statement."""
+    import re
+
     with open(os.path.join(HERE, "shop_prelude.sql"), encoding="utf-8") as f:
         prelude = f.read().strip().rstrip(",")
     with open(os.path.join(HERE, f"{name}.sql"), encoding="utf-8") as f:
         body = f.read()
+    body = re.sub(r"\{sql:([a-z_]+)\}", lambda m: reference_sql(m.group(1)), body)
     return body.replace("{shop}", prelude)
 
 
