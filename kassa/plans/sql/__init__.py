@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the deterministic jobs return.
 
 Each ``<job>.sql`` file is one SELECT over the raw exports, registered as
 views under their table names.  ``{shop}`` in a file stands for the shared
@@ -14,7 +14,7 @@ import os
 HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The statement for ``name``; ``{sql:other}`` embeds another job's statement."""
     import re
 
@@ -22,7 +22,7 @@ def reference_sql(name: str) -> str:
         prelude = f.read().strip().rstrip(",")
     with open(os.path.join(HERE, f"{name}.sql"), encoding="utf-8") as f:
         body = f.read()
-    body = re.sub(r"\{sql:([a-z_]+)\}", lambda m: reference_sql(m.group(1)), body)
+    body = re.sub(r"\{sql:([a-z_]+)\}", lambda m: expected_sql(m.group(1)), body)
     return body.replace("{shop}", prelude)
 
 

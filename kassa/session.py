@@ -64,19 +64,19 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``kassa`` importable in Python workers (once per application).
+    """Make ``kassa`` importable in Python workers of a local session.
 
-    Jobs with a Python step (ordered folds, stream state) run kassa code on
-    executors.  The package's source is zipped on the driver and added with
-    ``addPyFile``, which Spark distributes to every executor; a cluster that
-    already ships the package with ``--py-files`` is unaffected.
+    Jobs with a Python step (ordered folds, stream state) run kassa code in
+    Python workers.  In local mode the package's source is zipped and added
+    with ``addPyFile``.  On a cluster the package is shipped the usual way
+    (``--py-files`` or an installed wheel), so nothing is done here.
     """
     import zipfile
 
     import kassa
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(kassa.__file__))
     parent = os.path.dirname(pkg_dir)

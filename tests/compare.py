@@ -1,4 +1,4 @@
-"""Row-set comparison of Spark results with DuckDB reference SQL."""
+"""Row-set comparison of Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -47,6 +47,6 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return (
-        f"spark {sum(a.values())} rows, reference {sum(b.values())} rows\n"
-        f"only in spark: {only_a}\nonly in reference: {only_b}"
+        f"spark {sum(a.values())} rows, expected {sum(b.values())} rows\n"
+        f"only in spark: {only_a}\nonly in expected: {only_b}"
     )
