@@ -106,3 +106,21 @@ def test_intake_stream_equals_batch(spark, sf0001, shop_tables):
     batch = intake.place_orders(read_feed(spark, sf0001, "order_requests"), t.customers, t.products, t.orders, t.lines, t.ledger, rules, as_of)
     want = {r.seq: (r.error_code, r.order_id, r.total_amount) for r in batch.outcome.collect()}
     assert streamed == want
+
+
+def test_alerts_follow_batch_verdicts(spark, sf0001, shop_tables):
+    out = fresh("alerts-stream-")
+    paths = sj.run_stock_stream(spark, sf0001, shop_tables, out)
+    alerts = {r.seq: (r.product_id, r.balance_after) for r in spark.read.parquet(paths["alerts"]).collect()}
+    batch = stock_ops.record_stock_changes(shop_tables.products, read_feed(spark, sf0001, "stock_requests"), shop_tables.orders)
+    level = {r.product_id: (r.stock_quantity, r.reorder_level) for r in shop_tables.products.collect()}
+    low = {p: (s <= lv) if lv is not None else None for p, (s, lv) in level.items()}
+    want = {}
+    for r in sorted(batch.outcome.collect(), key=lambda r: r.seq):
+        if r.error_code is not None:
+            continue
+        now = r.is_low_stock
+        if now and not low.get(r.product_id):
+            want[r.seq] = (r.product_id, r.balance_after)
+        low[r.product_id] = now
+    assert alerts == want
