@@ -13,10 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.functions.baskets import parse_order_items
 from kassa.functions.rules import load_ruleset, resolve_rules, update_rules
-from kassa.operators import pricing, quality
-from kassa.plans import publish, reports
-from kassa.sources.tables import load_report, load_tables, normalise_codes, read_export
+from kassa.operators import deletes, intake, lifecycle, pricing, quality
+from kassa.operators import stock as stock_ops
+from kassa.plans import catalog, daily, lookups, publish, reports
+from kassa.session import scratch_path
+from kassa.sources import ledger_sink
+from kassa.sources.tables import load_report, load_tables, normalise_codes, read_export, read_feed, spread
+from kassa.streaming import jobs as stream_jobs
 
 # The moment the exports were taken: history runs to the end of 2024.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -206,9 +211,6 @@ def nightly_quality_audit(spark: SparkSession, base: str, as_of: dt.datetime = D
 
 # ------------------------------------------------------------------- stock
 
-from kassa.operators import stock as stock_ops
-from kassa.sources.tables import read_feed, spread
-
 
 def _stock_outcome(res, with_low_stock: bool = True) -> DataFrame:
     cols = ["seq", "product_id", "error_code", "balance_after"]
@@ -267,9 +269,6 @@ def ledger_running_balance(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ intake
 
-from kassa.functions.baskets import parse_order_items
-from kassa.operators import intake
-
 
 def parse_order_baskets(spark: SparkSession, base: str) -> DataFrame:
     return parse_order_items(spread(read_feed(spark, base, "order_requests")))
@@ -325,8 +324,6 @@ def assign_new_ids(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------- lifecycle
 
-from kassa.operators import lifecycle
-
 
 def _publish_lifecycle(spark: SparkSession, base: str, job: str, res, order=None) -> None:
     if not publish.output_root(spark):
@@ -381,8 +378,6 @@ def apply_line_changes_batch(spark: SparkSession, base: str) -> DataFrame:
 
 # ----------------------------------------------------------------- lookups
 
-from kassa.plans import lookups
-
 
 def find_orders_by_status(spark: SparkSession, base: str, status: str = "shipped") -> DataFrame:
     return lookups.find_orders_by_status(read_export(spark, base, "shop_orders"), status)
@@ -421,11 +416,6 @@ def stock_history(
 
 # ------------------------------------------------------ sinks and summaries
 
-from kassa.operators import deletes
-from kassa.plans import catalog
-from kassa.session import scratch_path
-from kassa.sources import ledger_sink
-
 
 def output_dir(spark: SparkSession, job: str) -> str:
     """Where a job writes its tables: ``spark.kassa.output.dir`` or a new folder
@@ -513,8 +503,6 @@ def order_subtotal_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-from kassa.streaming import jobs as stream_jobs
-
 
 def stock_ledger_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = load_tables(spark, base)
@@ -554,7 +542,6 @@ def order_intake_stream(
 
 # ------------------------------------------------------------- daily run
 
-from kassa.plans import daily
 
 FEED_NAMES = ["order_requests", "status_changes", "stock_requests", "return_requests", "cancel_requests", "line_changes"]
 
