@@ -17,9 +17,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from kassa.functions.text import norm_key
+from kassa.functions.time import instant
 
 # The fourteen rule keys the shop uses, in their canonical lower-case form.
 SHOP_RULE_KEYS = (
@@ -168,7 +169,7 @@ def update_rules(
         "rule_key",
         F.coalesce("new_value", "rule_value").cast(DecimalType(12, 4)).alias("rule_value"),
         "description",
-        F.when(changed, F.lit(as_of).cast(TimestampType())).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(changed, instant(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     rejected = (
         ch.join(norm.select("rule_key"), "rule_key", "left_anti")

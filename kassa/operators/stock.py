@@ -18,14 +18,15 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from kassa.functions.rules import RuleSet
 from kassa.functions.text import LEDGER_REASONS, norm_reason
+from kassa.functions.time import instant
 from kassa.operators.folds import INT32_MAX, StockKernel, fold_by_key
+from kassa.operators.ids import dense_rank_ids
+from kassa.plans.reports import replenishment_plan
 
 # A product with more requests than this is folded across many tasks
 # (see kassa.operators.hot_folds); others run as one ordered fold each.
 BUSY_PRODUCT_ROWS = 1_000_000
 BUSY_PRODUCT_PARTITIONS = 64
-from kassa.operators.ids import dense_rank_ids
-from kassa.plans.reports import replenishment_plan
 
 
 @dataclass
@@ -279,7 +280,7 @@ def replenish_all(products: DataFrame, rules: RuleSet, note: str, as_of: dt.date
         F.col("new_stock").alias("balance_after"),
         F.lit("REPLENISHMENT").alias("reason"),
         F.lit(note).alias("note"),
-        F.lit(as_of).cast("timestamp").alias("changed_at"),
+        instant(as_of).alias("changed_at"),
     )
     return outcome, movements, refresh_balances(products, movements)
 

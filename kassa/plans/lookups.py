@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.rules import months_before
 from kassa.functions.text import fold_case_accents, norm_status
+from kassa.functions.time import instant, wall_clock
 
 ORDER_COLUMNS = ["order_id", "customer_id", "placed_at", "status", "created_at", "updated_at"]
 
@@ -31,16 +32,16 @@ def customer_recent_orders(raw_orders: DataFrame, customer_id: int, months: int,
     start = months_before(as_of, months)
     return raw_orders.filter(
         (F.col("customer_id") == F.lit(customer_id))
-        & (F.col("placed_at") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("placed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        & (F.col("placed_at") >= wall_clock(start))
+        & (F.col("placed_at") <= wall_clock(as_of))
     ).select(*ORDER_COLUMNS)
 
 
 def orders_in_date_range(raw_orders: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Orders with ``start <= placed_at < end`` as wall-clock time."""
     return raw_orders.filter(
-        (F.col("placed_at") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("placed_at") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("placed_at") >= wall_clock(start))
+        & (F.col("placed_at") < wall_clock(end))
     ).select(*ORDER_COLUMNS)
 
 
@@ -64,8 +65,8 @@ def stock_history(ledger: DataFrame, product_ids: list[int], start: dt.datetime,
     return (
         ledger.filter(
             F.col("product_id").isin(list(product_ids))
-            & (F.col("changed_at") >= F.lit(start).cast("timestamp"))
-            & (F.col("changed_at") < F.lit(end).cast("timestamp"))
+            & (F.col("changed_at") >= instant(start))
+            & (F.col("changed_at") < instant(end))
         )
         .select(*LEDGER_COLUMNS)
         .dropDuplicates(["log_id"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.money import r2, to_money
 from kassa.functions.rules import RuleSet, months_before
+from kassa.functions.time import instant, wall_clock
 from kassa.operators.pricing import line_rate, price_orders
 from kassa.sources.schemas import RATE
 from kassa.sources.tables import ShopTables
@@ -43,7 +44,7 @@ def _live_orders(t: ShopTables, placed_from: dt.datetime | None = None) -> DataF
     orders = t.orders.filter(F.col("status") != "cancelled")
     if placed_from is not None:
         # A literal bound: pushed into the Parquet scan of the orders.
-        orders = orders.filter(F.col("placed_at") >= F.lit(placed_from).cast("timestamp_ntz"))
+        orders = orders.filter(F.col("placed_at") >= wall_clock(placed_from))
     return orders
 
 
@@ -141,8 +142,8 @@ def customer_tiers_after_rule_change(
     old_start = tier_window_start(as_of, rules)
     new_start = tier_window_start(as_of, changed)
     summary = _summary(_live_orders(t, min(old_start, new_start)), t, rules)
-    in_old = F.col("placed_at") >= F.lit(old_start).cast("timestamp_ntz")
-    in_new = F.col("placed_at") >= F.lit(new_start).cast("timestamp_ntz")
+    in_old = F.col("placed_at") >= wall_clock(old_start)
+    in_new = F.col("placed_at") >= wall_clock(new_start)
     zero = F.lit(0).cast("decimal(20,2)")
     per = summary.groupBy("customer_id").agg(
         F.sum(F.when(in_old, F.col("net_amount"))).alias("old_spend"),
@@ -347,7 +348,7 @@ def stock_as_of(products: DataFrame, ledger: DataFrame, moment: dt.datetime) ->
     before they are collapsed.
     """
     upto = (
-        ledger.filter(F.col("changed_at") <= F.lit(moment).cast("timestamp"))
+        ledger.filter(F.col("changed_at") <= instant(moment))
         .select("log_id", "product_id", "change_amount", "changed_at")
         .dropDuplicates(["log_id"])
     )
