@@ -124,3 +124,37 @@ def test_alerts_follow_batch_verdicts(spark, sf0001, shop_tables):
             want[r.seq] = (r.product_id, r.balance_after)
         low[r.product_id] = now
     assert alerts == want
+
+
+def test_intake_stream_restart_keeps_the_laws(spark, sf0001, shop_tables):
+    rules = load_ruleset(shop_tables.rules)
+    as_of = __import__("datetime").datetime(2025, 1, 1)
+    src = split_feed(spark, sf0001, "order_requests", 2)
+    base = fresh("intake-base-")
+    feed_dir = os.path.join(base, "order_requests.parquet")
+    os.makedirs(feed_dir)
+    files = sorted(
+        os.path.join(src, d, f) for d in os.listdir(src) if d.startswith("part")
+        for f in os.listdir(os.path.join(src, d)) if f.endswith(".parquet")
+    )
+    out = fresh("intake-restart-")
+    os.link(files[0], os.path.join(feed_dir, "a.parquet"))
+    sj.run_intake_stream(spark, base, shop_tables, rules, as_of, out, max_files_per_trigger=1)
+    os.link(files[1], os.path.join(feed_dir, "b.parquet"))
+    paths = sj.run_intake_stream(spark, base, shop_tables, rules, as_of, out, max_files_per_trigger=1)
+    outcome = spark.read.parquet(paths["outcome"]).collect()
+    total = read_feed(spark, sf0001, "order_requests").count()
+    assert len(outcome) == total and len({r.seq for r in outcome}) == total
+    accepted = [r.order_id for r in outcome if r.error_code is None]
+    assert len(accepted) == len(set(accepted))
+    products = spark.read.parquet(paths["products"])
+    last = products.agg(F.max("batch")).first()[0]
+    final = {r.product_id: r.stock_quantity for r in products.filter(F.col("batch") == last).collect()}
+    start = {r.product_id: r.stock_quantity for r in shop_tables.products.collect()}
+    ledger = spark.read.parquet(paths["ledger"]).filter(F.col("batch_id") != "__export__")
+    moved = {r.product_id: r.moved for r in ledger.groupBy("product_id").agg(F.sum("change_amount").alias("moved")).collect()}
+    for pid, qty in final.items():
+        assert qty == start[pid] + moved.get(pid, 0)
+        if start[pid] >= 0:
+            assert qty >= 0
+    assert ledger.select("log_id").distinct().count() == ledger.count()
