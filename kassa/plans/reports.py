@@ -136,8 +136,9 @@ def customer_tiers_after_rule_change(
     """Tiers under the current rules beside tiers under changed tier rules.
 
     Order amounts stay priced with the current rules (stored rates are
-    frozen); only the window and thresholds take the new values.  When the
-    window is unchanged one aggregation serves both sides.
+    frozen); only the window and thresholds take the new values.  The orders
+    of the wider window are summarised once and one aggregation per customer
+    computes both sides.
     """
     old_start = tier_window_start(as_of, rules)
     new_start = tier_window_start(as_of, changed)
