@@ -25,7 +25,3 @@ def to_money(c: Column) -> Column:
 
 def to_rate(c: Column) -> Column:
     return c.try_cast(RATE)
-
-
-def zero_money() -> Column:
-    return F.lit(0).cast(MONEY)

@@ -526,7 +526,11 @@ def low_stock_alerts_stream(spark: SparkSession, base: str, out_dir: str | None
 
 def order_status_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = load_tables(spark, base)
-    paths = stream_jobs.run_status_stream(spark, base, t.orders, out_dir or output_dir(spark, "status-stream"))
+    target = out_dir or output_dir(spark, "status-stream")
+    paths = stream_jobs.run_status_stream(spark, base, t.orders, target)
+    # The orders table with every accepted streamed move applied.
+    orders = stream_jobs.orders_with_streamed_status(spark, t.orders, paths["status_changes"])
+    orders.write.mode("overwrite").parquet(f"{target.rstrip('/')}/orders")
     return spark.read.parquet(paths["verdicts"]).select("seq", "order_id", "verdict", "error_code", "new_status")
 
 

@@ -128,16 +128,6 @@ def load_report(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> dict[str, str]:
-    """Write named tables as Parquet folders below ``out_dir``; returns their paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode(mode).parquet(path)
-        paths[name] = path
-    return paths
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a feed that arrives as fewer splits than the session's parallelism.
 
