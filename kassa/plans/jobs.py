@@ -36,6 +36,7 @@ def _tables(spark: SparkSession, base: str, **kw):
 
 
 def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Per export: rows read, rows kept after collapsing exact copies, copies dropped, distinct keys."""
     if publish.output_root(spark):
         t = load_tables(spark, base)
         publish.publish(
@@ -50,6 +51,7 @@ def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resolve_shop_rules(spark: SparkSession, base: str) -> DataFrame:
+    """The fourteen rule values the shop uses; fails on a missing or doubled key."""
     return resolve_rules(read_export(spark, base, "business_rules"))
 
 
@@ -68,16 +70,19 @@ def import_order_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_bulk_discount(spark: SparkSession, base: str) -> DataFrame:
+    """Each order line's rate (manual, from its quantity band, or none)."""
     t, rules = _tables(spark, base, lines_cluster=None)
     return pricing.apply_bulk_discount(t.lines, rules)
 
 
 def order_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Non-cancelled orders of known customers with units, refund and net revenue."""
     t, rules = _tables(spark, base)
     return reports.order_summary(t, rules)
 
 
 def customer_tiers(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every customer graded Gold, Silver or Bronze on net spend in the rule window."""
     t, rules = _tables(spark, base)
     return reports.customer_tiers(t, rules, as_of)
 
@@ -89,6 +94,7 @@ DEFAULT_TIER_CHANGES = [("tier_gold_min", 200)]
 def customer_tiers_after_rule_change(
     spark: SparkSession, base: str, changes=None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Old and new tier per customer when tier rules change (default: Gold at 200)."""
     t, rules = _tables(spark, base)
     changed = rules.with_changes(changes if changes is not None else DEFAULT_TIER_CHANGES)
     return reports.customer_tiers_after_rule_change(t, rules, changed, as_of)
@@ -97,6 +103,7 @@ def customer_tiers_after_rule_change(
 def update_business_rules(
     spark: SparkSession, base: str, changes=None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """The rules table after a list of changes; updated_at moves only on a real change."""
     rules = read_export(spark, base, "business_rules")
     new_rules, rejected = update_rules(spark, rules, changes if changes is not None else DEFAULT_TIER_CHANGES, as_of)
     publish.publish(spark, "update_business_rules", {"business_rules": new_rules, "rejected": rejected})
@@ -104,36 +111,43 @@ def update_business_rules(
 
 
 def order_discounts_report(spark: SparkSession, base: str) -> DataFrame:
+    """Both discounts, their sum and the effective overall rate per non-cancelled order."""
     t, rules = _tables(spark, base)
     return reports.order_discounts(t, rules)
 
 
 def order_line_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Every line with list price, bulk discount and price after bulk, each rounded on its own."""
     t, rules = _tables(spark, base, lines_cluster=None)
     return reports.order_line_detail(t, rules)
 
 
 def flag_low_stock(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's low-stock flag (stock at or below its reorder level)."""
     t = load_tables(spark, base)
     return reports.flag_low_stock(t.products)
 
 
 def low_stock_report(spark: SparkSession, base: str) -> DataFrame:
+    """Products at or below their reorder level, with shortfall and severity."""
     t = load_tables(spark, base)
     return reports.low_stock_report(t.products)
 
 
 def replenishment_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Units to restock for each low-stock product to reach the buffer target."""
     t, rules = _tables(spark, base)
     return reports.replenishment_plan(t.products, rules)
 
 
 def stock_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Stored balance against the ledger sum for every catalogue product."""
     t = load_tables(spark, base)
     return reports.stock_reconciliation(t.products, t.ledger)
 
 
 def stock_movement_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Movements, units in, units out and net per product and reason."""
     t = load_tables(spark, base)
     return reports.stock_movement_summary(t.ledger)
 
@@ -143,6 +157,7 @@ DEFAULT_STOCK_MOMENT = dt.datetime(2024, 6, 30, 23, 59, 59)
 
 
 def stock_as_of(spark: SparkSession, base: str, moment: dt.datetime = DEFAULT_STOCK_MOMENT) -> DataFrame:
+    """Each product's stock at a past moment, counting movements by their own time."""
     t = load_tables(spark, base)
     return reports.stock_as_of(t.products, read_export(spark, base, "stock_ledger"), moment)
 
@@ -155,16 +170,19 @@ def _raw(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def check_customer_product_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Customer and product rows breaking a column rule."""
     return quality.check_customer_product_rows(_raw(spark, base, "shop_customers"), _raw(spark, base, "shop_products"))
 
 
 def check_order_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Order headers and lines breaking a rule on status, amounts, quantities, rates or returns."""
     t, rules = _tables(spark, base)
     priced = pricing.price_orders(t.orders, t.lines, rules)
     return quality.check_order_rows(priced, _raw(spark, base, "order_lines"))
 
 
 def check_ledger_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger and rule rows breaking a declared rule."""
     return quality.check_ledger_rows(_raw(spark, base, "stock_ledger"), _raw(spark, base, "business_rules"))
 
 
@@ -174,11 +192,13 @@ def _raw_all(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    """Duplicated keys, emails equal up to case and accents, repeated (order, product) pairs."""
     t = load_tables(spark, base, lines_cluster=None)
     return quality.check_unique(_raw_all(spark, base), t.customers, t.lines)
 
 
 def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Rows referring to a customer, order or product that does not exist."""
     raw = _raw_all(spark, base)
     return quality.check_foreign_keys(
         raw["shop_customers"], raw["shop_products"], raw["shop_orders"], raw["order_lines"], raw["stock_ledger"]
@@ -186,10 +206,12 @@ def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_future_orders(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Orders placed after the given moment."""
     return quality.check_future_orders(read_export(spark, base, "shop_orders"), as_of)
 
 
 def nightly_quality_audit(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """All quality findings counted per table and rule, with the smallest key as a sample."""
     future = check_future_orders(spark, base, as_of).select(
         F.lit("shop_orders").alias("table_name"),
         F.col("order_id").cast("string").alias("row_key"),
@@ -224,6 +246,7 @@ def _publish_stock(spark: SparkSession, base: str, job: str, t, res) -> None:
 
 
 def record_stock_changes_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict, balance and low-stock flag of each signed stock change, in seq order."""
     t = load_tables(spark, base)
     res = stock_ops.record_stock_changes(t.products, read_feed(spark, base, "stock_requests"), t.orders)
     _publish_stock(spark, base, "record_stock_changes", t, res)
@@ -231,6 +254,7 @@ def record_stock_changes_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replenish_stock_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict and balance of each delivery (REPLENISHMENT request)."""
     t = load_tables(spark, base)
     res = stock_ops.replenish_stock(t.products, read_feed(spark, base, "stock_requests"))
     _publish_stock(spark, base, "replenish_stock", t, res)
@@ -238,6 +262,7 @@ def replenish_stock_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def adjust_stock_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict and balance of each manual correction (ADJUSTMENT request)."""
     t = load_tables(spark, base)
     res = stock_ops.adjust_stock(t.products, read_feed(spark, base, "stock_requests"))
     _publish_stock(spark, base, "adjust_stock", t, res)
@@ -247,6 +272,7 @@ def adjust_stock_batch(spark: SparkSession, base: str) -> DataFrame:
 def replenish_all_low_stock(
     spark: SparkSession, base: str, note: str = "restock to buffer", as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """One restock outcome per product of the replenishment plan."""
     t, rules = _tables(spark, base)
     outcome, movements, products = stock_ops.replenish_all(t.products, rules, note, as_of)
     if publish.output_root(spark):
@@ -256,6 +282,7 @@ def replenish_all_low_stock(
 
 
 def load_opening_stock(spark: SparkSession, base: str) -> DataFrame:
+    """An opening ledger: one INITIAL movement per product holding stock."""
     t = load_tables(spark, base)
     opening = stock_ops.load_opening_stock(t.products)
     publish.publish(spark, "load_opening_stock", {"stock_ledger": opening})
@@ -263,6 +290,7 @@ def load_opening_stock(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_running_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Each ledger row's rebuilt running balance against the stored one."""
     t = load_tables(spark, base)
     return stock_ops.ledger_running_balance(t.ledger)
 
@@ -271,10 +299,12 @@ def ledger_running_balance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_order_baskets(spark: SparkSession, base: str) -> DataFrame:
+    """Merged items per order request and product from the JSON baskets."""
     return parse_order_items(spread(read_feed(spark, base, "order_requests")))
 
 
 def validate_order_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The first validation failure of each order request, before stock is looked at."""
     t = load_tables(spark, base)
     verdicts, _items = intake.validate_order_requests(spread(read_feed(spark, base, "order_requests")), t.customers, t.products)
     return verdicts
@@ -291,6 +321,7 @@ def _valid_items(spark: SparkSession, base: str, t):
 
 
 def allocate_stock(spark: SparkSession, base: str) -> DataFrame:
+    """Which valid order requests the stock serves (serial order, all or nothing per order)."""
     t = load_tables(spark, base)
     return intake.allocate_stock(_valid_items(spark, base, t), t.products).verdicts
 
@@ -303,6 +334,7 @@ def place_orders(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS
 
 
 def place_orders_batch(spark: SparkSession, base: str) -> DataFrame:
+    """One outcome per order request: new order id and amounts, or the error code."""
     placed = place_orders(spark, base)
     if publish.output_root(spark):
         raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
@@ -319,6 +351,7 @@ def place_orders_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assign_new_ids(spark: SparkSession, base: str) -> DataFrame:
+    """The dense new ids of accepted orders, their lines and ledger rows."""
     return place_orders(spark, base).ids
 
 
@@ -339,6 +372,7 @@ def _publish_lifecycle(spark: SparkSession, base: str, job: str, res, order=None
 
 
 def apply_status_changes_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict of each requested status move, applied per order in seq order."""
     t = load_tables(spark, base)
     res = lifecycle.apply_status_changes(t.orders, read_feed(spark, base, "status_changes"))
     _publish_lifecycle(spark, base, "apply_status_changes", res)
@@ -346,6 +380,7 @@ def apply_status_changes_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cancel_orders_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Verdict of each cancellation, with the units returned to stock."""
     t = load_tables(spark, base)
     res = lifecycle.cancel_orders(t.orders, t.lines, t.products, read_feed(spark, base, "cancel_requests"), as_of)
     _publish_lifecycle(spark, base, "cancel_orders", res, ["seq", "order_detail_id"])
@@ -353,6 +388,7 @@ def cancel_orders_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEF
 
 
 def return_order_lines_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Verdict of each return, the line's new returned total and whether it closed the order."""
     t = load_tables(spark, base)
     res = lifecycle.return_order_lines(t.orders, t.lines, t.products, read_feed(spark, base, "return_requests"), as_of)
     _publish_lifecycle(spark, base, "return_order_lines", res)
@@ -360,6 +396,7 @@ def return_order_lines_batch(spark: SparkSession, base: str, as_of: dt.datetime
 
 
 def close_returned_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered orders whose lines have no units outstanding, to be marked returned."""
     t = load_tables(spark, base)
     closed = lifecycle.close_returned_orders(t.orders, t.lines)
     if publish.output_root(spark):
@@ -370,6 +407,7 @@ def close_returned_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_line_changes_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Re-priced headers of the orders touched by direct line edits."""
     t, rules = _tables(spark, base)
     res = lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules)
     _publish_lifecycle(spark, base, "apply_line_changes", res)
@@ -380,6 +418,7 @@ def apply_line_changes_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def find_orders_by_status(spark: SparkSession, base: str, status: str = "shipped") -> DataFrame:
+    """Orders in one status (trimmed, case-insensitive)."""
     return lookups.find_orders_by_status(read_export(spark, base, "shop_orders"), status)
 
 
@@ -387,6 +426,7 @@ def find_orders_by_status(spark: SparkSession, base: str, status: str = "shipped
 def customer_recent_orders(
     spark: SparkSession, base: str, customer_id: int = 1, months: int = 3, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """One customer's orders over the recent months."""
     return lookups.customer_recent_orders(read_export(spark, base, "shop_orders"), customer_id, months, as_of)
 
 
@@ -396,10 +436,12 @@ def orders_in_date_range(
     start: dt.datetime = dt.datetime(2024, 12, 1),
     end: dt.datetime = dt.datetime(2025, 1, 1),
 ) -> DataFrame:
+    """Orders placed within a wall-clock time range."""
     return lookups.orders_in_date_range(read_export(spark, base, "shop_orders"), start, end)
 
 
 def products_in_category(spark: SparkSession, base: str, category: str = "electronics") -> DataFrame:
+    """Catalogue rows of one category, ignoring case and accents."""
     t = load_tables(spark, base)
     return lookups.products_in_category(t.products, category)
 
@@ -411,6 +453,7 @@ def stock_history(
     start: dt.datetime = dt.datetime(2024, 1, 1),
     end: dt.datetime = dt.datetime(2024, 7, 1),
 ) -> DataFrame:
+    """Ledger rows of chosen products over a time range, by product and log id."""
     return lookups.stock_history(read_export(spark, base, "stock_ledger"), list(product_ids), start, end)
 
 
@@ -442,6 +485,7 @@ def append_ledger_batch(spark: SparkSession, base: str, batch_id: str = "stock-r
 
 
 def stockout_demand_report(spark: SparkSession, base: str) -> DataFrame:
+    """Demand the stock could not serve, per product that blocked orders."""
     t, rules = _tables(spark, base)
     items = _valid_items(spark, base, t)
     alloc = intake.allocate_stock(items, t.products)
@@ -449,6 +493,7 @@ def stockout_demand_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def request_rejection_summary(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accepted and rejected requests per feed and error code, with their share."""
     t, rules = _tables(spark, base)
     feed = lambda name: read_feed(spark, base, name)
     outcomes = {
@@ -505,6 +550,7 @@ def order_subtotal_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_ledger_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stock changes applied from a stream: one verdict per request with balance and flag."""
     t = load_tables(spark, base)
     paths = stream_jobs.run_stock_stream(spark, base, t, out_dir or output_dir(spark, "stock-stream"))
     return spark.read.parquet(paths["verdicts"]).select(
@@ -513,6 +559,7 @@ def stock_ledger_stream(spark: SparkSession, base: str, out_dir: str | None = No
 
 
 def low_stock_alerts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts raised when a streamed stock change takes a product to its reorder level or below."""
     t = load_tables(spark, base)
     paths = stream_jobs.run_stock_stream(spark, base, t, out_dir or output_dir(spark, "stock-stream"))
     return spark.read.parquet(paths["alerts"]).select(
@@ -525,6 +572,7 @@ def low_stock_alerts_stream(spark: SparkSession, base: str, out_dir: str | None
 
 
 def order_status_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Status moves applied from a stream: accepted, rejected or late, per request."""
     t = load_tables(spark, base)
     target = out_dir or output_dir(spark, "status-stream")
     paths = stream_jobs.run_status_stream(spark, base, t.orders, target)
@@ -537,6 +585,7 @@ def order_status_stream(spark: SparkSession, base: str, out_dir: str | None = No
 def order_intake_stream(
     spark: SparkSession, base: str, out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Orders placed from a stream of JSON requests, micro-batch after micro-batch."""
     t, rules = _tables(spark, base)
     paths = stream_jobs.run_intake_stream(spark, base, t, rules, as_of, out_dir or output_dir(spark, "intake-stream"))
     return spark.read.parquet(paths["outcome"]).select(
@@ -553,6 +602,7 @@ FEED_NAMES = ["order_requests", "status_changes", "stock_requests", "return_requ
 def daily_order_lifecycle(
     spark: SparkSession, base: str, out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """All feeds applied in order against the exports; lists the tables and reports published."""
     t, rules = _tables(spark, base)
     feeds = {name: read_feed(spark, base, name) for name in FEED_NAMES}
     return daily.run_day(spark, t, feeds, rules, as_of, out_dir or output_dir(spark, "daily"))
