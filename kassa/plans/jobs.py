@@ -118,7 +118,8 @@ def order_discounts_report(spark: SparkSession, base: str) -> DataFrame:
 
 def order_line_detail(spark: SparkSession, base: str) -> DataFrame:
     """Every line with list price, bulk discount and price after bulk, each rounded on its own."""
-    t, rules = _tables(spark, base, lines_cluster=None)
+    # Lines clustered on order_id: collapsing copies and the join to orders share one shuffle.
+    t, rules = _tables(spark, base)
     return reports.order_line_detail(t, rules)
 
 
