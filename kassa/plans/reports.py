@@ -48,8 +48,9 @@ def _live_orders(t: ShopTables, placed_from: dt.datetime | None = None) -> DataF
     return orders
 
 
-def _summary(orders: DataFrame, t: ShopTables, rules: RuleSet) -> DataFrame:
-    priced = price_orders(orders, t.lines, rules)
+def _summary(orders: DataFrame, t: ShopTables, rules: RuleSet, window: bool = False) -> DataFrame:
+    # For a time window only the window's lines are priced (see ShopTables.lines_of).
+    priced = price_orders(orders, t.lines_of(orders) if window else t.lines, rules)
     customers = t.customers.select(
         "customer_id", F.col("name").alias("customer_name"), F.col("is_active").alias("customer_is_active")
     )
@@ -100,7 +101,7 @@ def _tier(spend, rules: RuleSet):
 
 def _spend_in_window(t: ShopTables, rules: RuleSet, start: dt.datetime) -> DataFrame:
     """Net spend and order count per customer from ``start`` on (no upper bound)."""
-    summary = _summary(_live_orders(t, start), t, rules)
+    summary = _summary(_live_orders(t, start), t, rules, window=True)
     return summary.groupBy("customer_id").agg(
         F.sum("net_amount").alias("spend"),
         F.count(F.lit(1)).alias("orders"),
@@ -142,7 +143,7 @@ def customer_tiers_after_rule_change(
     """
     old_start = tier_window_start(as_of, rules)
     new_start = tier_window_start(as_of, changed)
-    summary = _summary(_live_orders(t, min(old_start, new_start)), t, rules)
+    summary = _summary(_live_orders(t, min(old_start, new_start)), t, rules, window=True)
     in_old = F.col("placed_at") >= wall_clock(old_start)
     in_new = F.col("placed_at") >= wall_clock(new_start)
     zero = F.lit(0).cast("decimal(20,2)")

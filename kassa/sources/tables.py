@@ -67,9 +67,25 @@ class ShopTables:
     lines: DataFrame
     ledger: DataFrame
     rules: DataFrame
+    raw_lines: DataFrame | None = None
 
     def with_(self, **tables: DataFrame) -> "ShopTables":
-        return replace(self, **tables)
+        # Derived tables no longer match the raw export lines.
+        extra = {} if "lines" not in tables else {"raw_lines": None}
+        return replace(self, **{**extra, **tables})
+
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """Collapsed lines of ``orders`` only.
+
+        With the raw export at hand, the lines are semi-joined with the order
+        ids *before* copies are collapsed, so a selective order filter (a
+        time window) also cuts the lines that get shuffled; AQE broadcasts
+        the id set when it is small.
+        """
+        if self.raw_lines is None:
+            return self.lines
+        kept = self.raw_lines.join(orders.select("order_id"), "order_id", "left_semi")
+        return collapse_copies(kept, "order_detail_id", "order_id")
 
 
 def load_tables(spark: SparkSession, base: str, lines_cluster: str | None = "order_id") -> ShopTables:
@@ -82,13 +98,15 @@ def load_tables(spark: SparkSession, base: str, lines_cluster: str | None = "ord
     def read(name: str) -> DataFrame:
         return normalise_codes(name, read_export(spark, base, name))
 
+    raw_lines = read("order_lines")
     return ShopTables(
         customers=collapse_copies(read("shop_customers"), "customer_id"),
         products=collapse_copies(read("shop_products"), "product_id"),
         orders=read("shop_orders"),
-        lines=collapse_copies(read("order_lines"), "order_detail_id", lines_cluster),
+        lines=collapse_copies(raw_lines, "order_detail_id", lines_cluster),
         ledger=collapse_copies(read("stock_ledger"), "log_id"),
         rules=read("business_rules"),
+        raw_lines=raw_lines,
     )
 
 
