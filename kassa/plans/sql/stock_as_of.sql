@@ -6,5 +6,5 @@ upto AS (
     GROUP BY product_id
 )
 SELECT p.product_id, CAST(coalesce(u.total, 0) AS BIGINT) AS stock_at, CAST(coalesce(u.n, 0) AS BIGINT) AS movements,
-    u.last_at AS last_change_at
+    timezone('UTC', u.last_at) AS last_change_at
 FROM (SELECT DISTINCT product_id FROM p_dist) p LEFT JOIN upto u USING (product_id)
