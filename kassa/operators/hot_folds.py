@@ -142,7 +142,12 @@ def fold_busy_products(rows: DataFrame, schema: StructType, passthrough: tuple[s
                     continue
                 dirty[p] = (idx, key)
                 break
-        folded = ranged.mapInPandas(_fold_segments(starts, schema, passthrough), schema).checkpoint(eager=True)
+        pids = sorted({key[0] for key in starts})
+        folded = (
+            ranged.filter(F.col("pid").isin(pids))
+            .mapInPandas(_fold_segments(starts, schema, passthrough), schema)
+            .checkpoint(eager=True)
+        )
         parts.append(folded)
         frontier = {}
         if dirty:
