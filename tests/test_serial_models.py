@@ -206,3 +206,61 @@ def test_running_sums_split_busy_keys(spark, inclusive):
         acc[k] = before + (v or 0)
         want[(k, seq)] = acc[k] if inclusive else before
     assert got == want
+
+
+def serial_returns(orders, lines, requests, today):
+    status = {o: s for o, (s, _d) in orders.items()}
+    back = {lid: r for lid, (_o, _q, r) in lines.items()}
+    out = {}
+    for seq, lid, qty, rdate in sorted(requests):
+        when = rdate or today
+        if qty is None or qty <= 0:
+            out[seq] = ("BAD_QUANTITY", None, False)
+            continue
+        if lid not in lines:
+            out[seq] = ("UNKNOWN_LINE", None, False)
+            continue
+        oid, q, _r = lines[lid]
+        if status.get(oid) != "delivered":
+            out[seq] = ("NOT_DELIVERED", None, False)
+        elif qty > q - back[lid]:
+            out[seq] = ("EXCEEDS_OUTSTANDING", None, False)
+        elif when < orders[oid][1]:
+            out[seq] = ("RETURN_BEFORE_ORDER", None, False)
+        else:
+            back[lid] += qty
+            closed = all(back[k] >= lq for k, (lo, lq, _x) in lines.items() if lo == oid)
+            if closed:
+                status[oid] = "returned"
+            out[seq] = (None, back[lid], closed)
+    return out
+
+
+def test_return_fold_matches_serial(spark):
+    import datetime as dt
+
+    rnd = random.Random(8)
+    orders = {o: (rnd.choice(["delivered", "delivered", "shipped", "pending"]), dt.date(2024, 1, rnd.randint(1, 28))) for o in range(1, 25)}
+    lines = {}
+    lid = 0
+    for o in orders:
+        for _ in range(rnd.randint(1, 3)):
+            lid += 1
+            q = rnd.randint(1, 5)
+            lines[lid] = (o, q, rnd.randint(0, q))
+    requests = [
+        (seq, rnd.choice(list(lines) + [999]), rnd.choice([None, 0, -1, 1, 1, 2, 3, 9]),
+         rnd.choice([None, dt.date(2023, 12, 1), dt.date(2024, 2, 1)]))
+        for seq in rnd.sample(range(1, 10000), 200)
+    ]
+    t = shop.tables(
+        spark,
+        [],
+        [shop.product(1, "1.00", 5, 0)],
+        [(o, 1, dt.datetime.combine(d, dt.time(12)), s, shop.AS_OF, shop.AS_OF) for o, (s, d) in orders.items()],
+        [shop.line(k, o, 1, q, "1.00", returned=r, return_date=dt.date(2024, 3, 1) if r else None) for k, (o, q, r) in lines.items()],
+    )
+    req = spark.createDataFrame([(s, k, q, d, None, shop.AS_OF) for s, k, q, d in requests], schemas.RETURN_REQUESTS).repartition(4)
+    res = lifecycle.return_order_lines(t.orders, t.lines, t.products, req, shop.AS_OF)
+    got = {r.seq: (r.error_code, r.returned_total, r.order_closed) for r in res.outcome.collect()}
+    assert got == serial_returns(orders, lines, requests, shop.AS_OF.date())
