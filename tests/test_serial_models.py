@@ -264,3 +264,47 @@ def test_return_fold_matches_serial(spark):
     res = lifecycle.return_order_lines(t.orders, t.lines, t.products, req, shop.AS_OF)
     got = {r.seq: (r.error_code, r.returned_total, r.order_closed) for r in res.outcome.collect()}
     assert got == serial_returns(orders, lines, requests, shop.AS_OF.date())
+
+
+def test_cancel_fold_matches_serial(spark):
+    rnd = random.Random(17)
+    statuses = ["pending", "shipped", "delivered", "cancelled", "returned"]
+    orders = {o: rnd.choice(statuses) for o in range(1, 30)}
+    lines = {}
+    lid = 0
+    for o in orders:
+        for _ in range(rnd.randint(0, 3)):
+            lid += 1
+            q = rnd.randint(1, 4)
+            lines[lid] = (o, rnd.choice([1, 2]), q, rnd.randint(0, q))
+    requests = [(seq, rnd.choice(list(orders) + [None, 404])) for seq in rnd.sample(range(1, 5000), 80)]
+    cur = dict(orders)
+    want = {}
+    for seq, oid in sorted(requests, key=lambda r: r[0]):
+        if oid not in orders:
+            want[seq] = ("UNKNOWN_ORDER", None, None)
+        elif cur[oid] in ("pending", "shipped"):
+            cur[oid] = "cancelled"
+            units = [q - r for (o, _p, q, r) in lines.values() if o == oid and q - r > 0]
+            want[seq] = (None, len(units), sum(units))
+        else:
+            want[seq] = ("NOT_CANCELLABLE", None, None)
+    t = shop.tables(
+        spark,
+        [],
+        [shop.product(1, "1.00", 5, 0), shop.product(2, "1.00", 0, 0)],
+        [shop.order(o, 1, 1, s) for o, s in orders.items()],
+        [shop.line(k, o, p, q, "1.00", returned=r, return_date=shop.AS_OF.date() if r else None) for k, (o, p, q, r) in lines.items()],
+    )
+    req = spark.createDataFrame([(s, o, None, shop.AS_OF) for s, o in requests], schemas.CANCEL_REQUESTS).repartition(3)
+    res = lifecycle.cancel_orders(t.orders, t.lines, t.products, req, shop.AS_OF)
+    got = {r.seq: (r.error_code, r.lines_restocked, r.restored_units) for r in res.outcome.collect()}
+    assert got == want
+    moved = {r.product_id: r.stock_quantity for r in res.tables["products"].collect()}
+    expect = {1: 5, 2: 0}
+    for seq, oid in requests:
+        if want[seq][0] is None:
+            for (o, p, q, r) in lines.values():
+                if o == oid and q - r > 0:
+                    expect[p] += q - r
+    assert moved == expect
