@@ -308,3 +308,97 @@ def test_cancel_fold_matches_serial(spark):
                 if o == oid and q - r > 0:
                     expect[p] += q - r
     assert moved == expect
+
+
+def _band(q):
+    from decimal import Decimal as D
+
+    return D("0.15") if q >= 25 else D("0.10") if q >= 10 else D("0.05") if q >= 5 else D("0")
+
+
+def _r2(x):
+    from decimal import ROUND_HALF_UP, Decimal as D
+
+    return x.quantize(D("0.01"), rounding=ROUND_HALF_UP)
+
+
+def _spend(after):
+    from decimal import Decimal as D
+
+    return D("0.10") if after >= 100 else D("0.05") if after >= 50 else D("0")
+
+
+def test_line_change_fold_matches_serial(spark):
+    from decimal import Decimal as D
+
+    from kassa.functions.rules import load_ruleset
+
+    rnd = random.Random(23)
+    order_ids = list(range(1, 12))
+    lines = {}
+    for lid in range(1, 30):
+        q = rnd.choice([1, 3, 5, 12, 30])
+        rate = rnd.choice([D("0"), D("0"), D("0.2")])
+        lines[lid] = [rnd.choice(order_ids), 1, q, D(rnd.choice(["2.50", "9.99", "20.00"])), rate, 0, None]
+    resolved = {k: [o, p, q, pr, r if r != 0 else _band(q), rt, rd] for k, (o, p, q, pr, r, rt, rd) in lines.items()}
+    frozen = {}
+    for o in order_ids:
+        after = sum((_r2(q * pr * (1 - r)) for (oo, _p, q, pr, r, _rt, _rd) in resolved.values() if oo == o), D("0"))
+        frozen[o] = _spend(after)
+    changes = []
+    for seq in range(1, 70):
+        op = rnd.choice(["insert", "update", "delete", " Update", "upsert"])
+        lid = rnd.choice(list(lines) + [100, 101, 102])
+        q = rnd.choice([1, 6, 11, 26])
+        rate = rnd.choice([None, D("0"), D("0.3")])
+        changes.append((seq, op, lid, rnd.choice(order_ids + [77]), 1, q, D("4.00"), rate))
+    state = {k: list(v) for k, v in resolved.items()}
+    touched = set()
+    codes = {}
+    for seq, op, lid, oid, pid, q, price, rate in changes:
+        op = op.strip(" ").lower()
+        cur = state.get(lid)
+        if op not in ("insert", "update", "delete"):
+            codes[seq] = "BAD_OP"
+        elif op == "insert":
+            if cur is not None:
+                codes[seq] = "DUPLICATE_LINE"
+            else:
+                state[lid] = [oid, pid, q, price, rate if rate else _band(q), 0, None]
+                touched.add(oid)
+                codes[seq] = None
+        elif cur is None:
+            codes[seq] = "UNKNOWN_LINE"
+        elif op == "update":
+            touched.update({cur[0], oid})
+            state[lid] = [oid, pid, q, price, rate if rate else cur[4], 0, None]
+            codes[seq] = None
+        else:
+            touched.add(cur[0])
+            del state[lid]
+            codes[seq] = None
+    want = {}
+    for o in touched:
+        mine = [v for v in state.values() if v[0] == o]
+        sub = sum((q * pr for (_o, _p, q, pr, _r, _rt, _rd) in mine), D("0"))
+        after = sum((_r2(q * pr * (1 - r)) for (_o, _p, q, pr, r, _rt, _rd) in mine), D("0"))
+        rate = frozen.get(o, D("0"))
+        want[o] = (len(mine), _r2(sub), _r2(sub - after), rate, _r2(after * rate), _r2(after * (1 - rate)))
+    t = shop.tables(
+        spark,
+        [],
+        [shop.product(1, "1.00", 5, 0)],
+        [shop.order(o, 1, 1, "pending") for o in order_ids],
+        [shop.line(k, o, p, q, str(pr), str(r)) for k, (o, p, q, pr, r, _rt, _rd) in lines.items()],
+    )
+    ch = spark.createDataFrame(
+        [(s, op, lid, oid, pid, q, price, rate, 0, None, shop.AS_OF) for s, op, lid, oid, pid, q, price, rate in changes],
+        schemas.LINE_CHANGES,
+    ).repartition(4)
+    res = lifecycle.apply_line_changes(t.orders, t.lines, ch, load_ruleset(t.rules))
+    assert {r.seq: r.error_code for r in res.tables["verdicts"].collect()} == codes
+    got = {
+        r.order_id: (r.line_count, r.subtotal_amount, r.bulk_discount_amount, r.order_discount_rate, r.order_discount_amount, r.total_amount)
+        for r in res.outcome.collect()
+    }
+    assert got == want
