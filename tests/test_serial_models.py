@@ -402,3 +402,27 @@ def test_line_change_fold_matches_serial(spark):
         for r in res.outcome.collect()
     }
     assert got == want
+
+
+def test_line_changes_keep_huge_ids_exact(spark):
+    from kassa.functions.rules import load_ruleset
+
+    big = 2**60 + 7
+    t = shop.tables(
+        spark,
+        [],
+        [shop.product(big + 1, "1.00", 5, 0)],
+        [shop.order(big, 1, 1, "pending"), shop.order(big + 2, 1, 1, "pending")],
+        [shop.line(big + 3, big, big + 1, 2, "3.00"), shop.line(big + 4, big, big + 1, 1, "3.00")],
+    )
+    ch = spark.createDataFrame(
+        [
+            (1, "update", big + 3, big + 2, big + 1, 2, shop.D("3.00"), None, 0, None, shop.AS_OF),
+            (2, "delete", big + 4, None, None, None, None, None, None, None, shop.AS_OF),
+        ],
+        schemas.LINE_CHANGES,
+    )
+    res = lifecycle.apply_line_changes(t.orders, t.lines, ch, load_ruleset(t.rules))
+    heads = {r.order_id: r.line_count for r in res.outcome.collect()}
+    assert heads == {big: 0, big + 2: 1}
+    assert {(r.order_detail_id, r.order_id, r.product_id) for r in res.tables["lines"].collect()} == {(big + 3, big + 2, big + 1)}
