@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.llm import decontamination, licences, quality_rules
+from kassa.llm import decontamination, licences, quality_rules, url_rules
+
+#: Host, path and verdict of the crawl's URL rules.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -29,3 +38,9 @@ def licence_statements(spark: SparkSession, base: str) -> DataFrame:
 def quality_filter(spark: SparkSession, base: str) -> DataFrame:
     """Which documents to keep, by rules that follow each language and source."""
     return quality_rules.quality_verdicts(read(spark, base, "documents"))
+
+
+def url_filter(spark: SparkSession, base: str) -> DataFrame:
+    """The crawl's URL rules applied to every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read(spark, base, "pages"), rules)
