@@ -7,9 +7,12 @@ its table whole and returns one DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.llm import decontamination, licences, quality_rules, url_rules
+from kassa.llm import decontamination, licences, quality_rules, url_rules, warc
+from kassa.session import scratch_path
 
 #: Host, path and verdict of the crawl's URL rules.
 URL_RULES = [
@@ -44,3 +47,10 @@ def url_filter(spark: SparkSession, base: str) -> DataFrame:
     """The crawl's URL rules applied to every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read(spark, base, "pages"), rules)
+
+
+def page_archive(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Archive every page as WARC in ``path`` (else a new folder below the checkpoint folder) and read it back."""
+    path = path or scratch_path(spark, f"warc-{uuid.uuid4().hex}")
+    warc.write_warc(read(spark, base, "pages"), path)
+    return warc.archived_pages(warc.read_warc(spark, path, payloads=False))
