@@ -7,11 +7,12 @@ its table whole and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.llm import decontamination, licences, quality_rules, url_rules, warc
+from kassa.llm import decontamination, licences, packing, quality_rules, url_rules, warc
 from kassa.session import scratch_path
 
 #: Host, path and verdict of the crawl's URL rules.
@@ -54,3 +55,13 @@ def page_archive(spark: SparkSession, base: str, path: str | None = None) -> Dat
     path = path or scratch_path(spark, f"warc-{uuid.uuid4().hex}")
     warc.write_warc(read(spark, base, "pages"), path)
     return warc.archived_pages(warc.read_warc(spark, path, payloads=False))
+
+
+def packed_sequences(spark: SparkSession, base: str, vocabulary_path: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of 1024 tokens.
+
+    The vocabulary file defaults to the 50k byte-level one in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(read(spark, base, "documents"), path)
