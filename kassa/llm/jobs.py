@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.llm import decontamination, licences, packing, quality_rules, url_rules, warc
+from kassa.llm import decontamination, language_id, licences, packing, quality_rules, url_rules, warc
 from kassa.session import scratch_path
 
 #: Host, path and verdict of the crawl's URL rules.
@@ -65,3 +65,8 @@ def packed_sequences(spark: SparkSession, base: str, vocabulary_path: str | None
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(read(spark, base, "documents"), path)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones."""
+    return language_id.identify_languages(read(spark, base, "documents"))
