@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from kassa.llm.rows import batches_of, rows_of
 from kassa.llm.templates import compile_template
 from kassa.session import ship_package
 
@@ -67,23 +68,6 @@ def read_turns(text: str) -> Iterator[tuple[str, str]]:
         at = turn.end()
 
 
-def _sorted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _batches(rows: Iterator[dict], schema: pa.Schema, chars: int) -> Iterator[pa.RecordBatch]:
-    """``rows`` in record batches of a thousand rows, or fewer that hold ``chars`` characters of text."""
-    waiting, held = [], 0
-    for row in rows:
-        waiting.append(row)
-        held += len(row.get("text") or "")
-        if held >= chars or len(waiting) == 1000:
-            yield pa.RecordBatch.from_pylist(waiting, schema)
-            waiting, held = [], 0
-    yield pa.RecordBatch.from_pylist(waiting, schema)
-
-
 def _schemas(df: DataFrame, columns: str) -> tuple[T.StructType, pa.Schema]:
     """``columns`` behind the conversation's id, for Spark and for Arrow."""
     schema = T.StructType([df.schema["conv_id"], *T.StructType.fromDDL(columns).fields])
@@ -124,7 +108,7 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE, chunk_chars
                 yield {"conv_id": conv_id, "chunk": chunk, "start": start, "text": "".join(parts), "spans": spans}
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(rows(_sorted_rows(batches)), arrow_schema, chunk_chars)
+        return batches_of(rows(rows_of(batches)), arrow_schema, chunk_chars)
 
     ordered = (
         turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -168,6 +152,6 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             }
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(rows(_sorted_rows(batches)), arrow_schema, CHUNK_CHARS)
+        return batches_of(rows(rows_of(batches)), arrow_schema)
 
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "chunk").mapInArrow(digests, schema)

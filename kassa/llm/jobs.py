@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.llm import decontamination, language_id, licences, packing, quality_rules, url_rules, warc
+from kassa.llm import decontamination, jaccard_join, language_id, licences, packing, quality_rules, url_rules, warc
 from kassa.session import scratch_path
 
 #: Host, path and verdict of the crawl's URL rules.
@@ -70,3 +70,9 @@ def packed_sequences(spark: SparkSession, base: str, vocabulary_path: str | None
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of every document, learned from the labelled ones."""
     return language_id.identify_languages(read(spark, base, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word n-grams."""
+    documents = read(spark, base, "documents")
+    return jaccard_join.near_duplicate_components(documents, words=3, percent=90, orders_shared=8)
