@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.llm import decontamination, jaccard_join, language_id, licences, packing, quality_rules, url_rules, warc
+from kassa.llm import decontamination, jaccard_join, language_id, licences, line_templates, packing, quality_rules, url_rules, warc
 from kassa.session import scratch_path
 
 #: Host, path and verdict of the crawl's URL rules.
@@ -76,3 +76,9 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word n-grams."""
     documents = read(spark, base, "documents")
     return jaccard_join.near_duplicate_components(documents, words=3, percent=90, orders_shared=8)
+
+
+def documents_without_recurring_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text without the lines that earlier documents have."""
+    documents = read(spark, base, "documents").select("doc_id", "text")
+    return line_templates.without_recurring_lines(documents)
