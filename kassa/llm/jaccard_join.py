@@ -54,12 +54,12 @@ class Shingler:
 
     def shingles(self, text: bytes | None) -> np.ndarray:
         """Sorted distinct 64-bit hashes; A-Z and a-z are the same, as is all white space."""
-        raw = np.frombuffer((text or b"").translate(_PLAIN), np.uint8)
+        raw = np.frombuffer((text or b"").translate(_PLAIN).rstrip(), np.uint8)
         word = np.concatenate(([False], raw != 32, [False]))
         starts = np.flatnonzero(word[1:-1] & ~word[:-2])
         if not len(starts):
             return np.zeros(0, np.uint64)
-        raw = raw[word[1:-1] | word[:-2][: len(raw)]]  # one blank behind each word
+        raw = raw[word[1:-1] | word[:-2]]  # one blank between words
         ends = np.flatnonzero(np.append(raw, np.uint8(32)) == 32)
         starts = np.concatenate(([0], ends[:-1] + 1))
         if len(raw) >= len(self.powers):
