@@ -126,7 +126,8 @@ def language_of(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
                     waiting, held = [], 0
             yield pa.array(found + reader.languages(waiting), _LANGUAGE)
 
-    return F.arrow_udf(languages, LANGUAGE)(text)
+    # Not deterministic to Spark, so a filter on the result does not compute it a second time.
+    return F.arrow_udf(languages, LANGUAGE).asNondeterministic()(text)
 
 
 def fit_languages(
