@@ -98,40 +98,30 @@ class StockKernel:
     Input columns: ``start_balance`` (the key's opening balance, on every
     row), ``change_amount``, ``pre_error`` (a failure decided before the
     balance is looked at) and ``post_error`` (one decided after it).  A row
-    with no error is accepted and moves the balance.  Long runs of one key
-    are settled a chunk at a time with a cumulative sum, falling back to
-    row-by-row only at a refusal.
+    with no error is accepted and moves the balance.
     """
 
-    long_run = 2048
-
     def __init__(self, passthrough: tuple[str, ...] = ()):
         self.passthrough = passthrough
         self.outputs = ("seq", "accepted", "error_code", "balance_after", *passthrough)
 
     def run(self, cols, start, end, state, out):
         bal = cols["start_balance"][start] if state is None else state
-        if end - start >= self.long_run:
-            errs, oks, afters, bal = self._vectorised(cols, start, end, bal)
-        else:
-            errs, oks, afters = [], [], []
-            pre, post, chg = cols["pre_error"], cols["post_error"], cols["change_amount"]
-            for i in range(start, end):
-                if pre[i] is not None:
-                    errs.append(pre[i]), oks.append(False), afters.append(None)
-                    continue
-                nb = bal + chg[i]
-                if nb < 0:
-                    err = "NEGATIVE_STOCK"
-                elif nb > INT32_MAX:
-                    err = "BALANCE_OVERFLOW"
-                else:
-                    err = post[i]
-                if err is None:
-                    bal = nb
-                    errs.append(None), oks.append(True), afters.append(nb)
-                else:
-                    errs.append(err), oks.append(False), afters.append(None)
+        errs, oks, afters = [], [], []
+        pre, post, chg = cols["pre_error"], cols["post_error"], cols["change_amount"]
+        for i in range(start, end):
+            nb = None
+            if pre[i] is not None:
+                err = pre[i]
+            elif bal + chg[i] < 0:
+                err = "NEGATIVE_STOCK"
+            elif bal + chg[i] > INT32_MAX:
+                err = "BALANCE_OVERFLOW"
+            else:
+                err = post[i]
+            if err is None:
+                nb = bal = bal + chg[i]
+            errs.append(err), oks.append(err is None), afters.append(nb)
         out["seq"].extend(cols["seq"][start:end])
         out["accepted"].extend(oks)
         out["error_code"].extend(errs)
@@ -140,41 +130,6 @@ class StockKernel:
             out[c].extend(cols[c][start:end])
         return bal
 
-    def _vectorised(self, cols, start, end, bal):
-        pre = cols["pre_error"][start:end]
-        post = cols["post_error"][start:end]
-        chg = np.array([0 if v is None else v for v in cols["change_amount"][start:end]], dtype=np.int64)
-        no_pre = np.array([p is None for p in pre], dtype=bool)
-        movable = no_pre & np.array([p is None for p in post], dtype=bool)
-        n = end - start
-        err: list = [None] * n
-        after = np.zeros(n, dtype=np.int64)
-        ok = np.zeros(n, dtype=bool)
-        i = 0
-        while i < n:
-            j = min(n, i + 4096)
-            eff = np.where(movable[i:j], chg[i:j], 0)
-            prefix = bal + np.cumsum(eff)
-            before = prefix - eff
-            tried = no_pre[i:j]
-            bad = tried & ((before + chg[i:j] < 0) | (before + chg[i:j] > INT32_MAX))
-            stop = int(np.argmax(bad)) if bad.any() else j - i
-            if stop:
-                ok[i:i + stop] = movable[i:i + stop]
-                after[i:i + stop] = prefix[:stop]
-                for r in range(i, i + stop):
-                    if not movable[r]:
-                        err[r] = pre[r] if pre[r] is not None else post[r]
-                bal = int(prefix[stop - 1])
-            if stop < j - i:
-                r = i + stop
-                err[r] = "NEGATIVE_STOCK" if bal + int(chg[r]) < 0 else "BALANCE_OVERFLOW"
-                i = r + 1
-            else:
-                i = j
-        afters = [int(a) if k else None for a, k in zip(after.tolist(), ok.tolist())]
-        return err, ok.tolist(), afters, bal
-
 
 class StatusKernel:
     """Order status moves; a rejected move leaves the status as it was.

@@ -49,7 +49,7 @@ def running_sums(
         busy = busy_keys(df, key, busy_rows)
     if not busy:
         return plain(df)
-    is_busy = F.col(key).isin(busy)
+    is_busy = F.coalesce(F.col(key).isin(busy), F.lit(False))
     checkpoint_dir(df.sparkSession)
     hot = (
         df.filter(is_busy)

@@ -37,16 +37,15 @@ def _tables(spark: SparkSession, base: str, **kw):
 
 def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
     """Per export: rows read, rows kept after collapsing exact copies, copies dropped, distinct keys."""
-    if publish.output_root(spark):
-        t = load_tables(spark, base)
-        publish.publish(
-            spark,
-            "load_shop_tables",
-            {
-                "shop_customers": t.customers, "shop_products": t.products, "shop_orders": t.orders,
-                "order_lines": t.lines, "stock_ledger": t.ledger, "business_rules": t.rules,
-            },
-        )
+    t = load_tables(spark, base)
+    publish.publish(
+        spark,
+        "load_shop_tables",
+        {
+            "shop_customers": t.customers, "shop_products": t.products, "shop_orders": t.orders,
+            "order_lines": t.lines, "stock_ledger": t.ledger, "business_rules": t.rules,
+        },
+    )
     return load_report(spark, base)
 
 
@@ -59,13 +58,12 @@ def import_order_history(spark: SparkSession, base: str) -> DataFrame:
     """Priced headers; with an output folder also the rated lines and the ORDER ledger rows."""
     t, rules = _tables(spark, base)
     headers = pricing.import_order_history(t.orders, t.lines, rules)
-    if publish.output_root(spark):
-        lines, movements = pricing.history_postings(t.orders, t.lines, t.products, rules)
-        raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
-        publish.publish(
-            spark, "import_order_history", {"orders": headers, "order_lines": lines}, movements, raw_ledger,
-            ["changed_at", "order_id", "order_detail_id"],
-        )
+    lines, movements = pricing.history_postings(t.orders, t.lines, t.products, rules)
+    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    publish.publish(
+        spark, "import_order_history", {"orders": headers, "order_lines": lines}, movements, raw_ledger,
+        ["changed_at", "order_id", "order_detail_id"],
+    )
     return headers
 
 
@@ -227,8 +225,7 @@ def nightly_quality_audit(spark: SparkSession, base: str, as_of: dt.datetime = D
         "check_future_orders": future,
     }
     summary = quality.quality_summary(list(checks.values()))
-    if publish.output_root(spark):
-        publish.publish(spark, "nightly_quality_audit", {**checks, "summary": summary})
+    publish.publish(spark, "nightly_quality_audit", {**checks, "summary": summary})
     return summary
 
 
@@ -241,9 +238,8 @@ def _stock_outcome(res, with_low_stock: bool = True) -> DataFrame:
 
 
 def _publish_stock(spark: SparkSession, base: str, job: str, t, res) -> None:
-    if publish.output_root(spark):
-        raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
-        publish.publish(spark, job, {"products": res.products, "rejected": res.rejected}, res.movements, raw_ledger)
+    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    publish.publish(spark, job, {"products": res.products, "rejected": res.rejected}, res.movements, raw_ledger)
 
 
 def record_stock_changes_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -276,9 +272,8 @@ def replenish_all_low_stock(
     """One restock outcome per product of the replenishment plan."""
     t, rules = _tables(spark, base)
     outcome, movements, products = stock_ops.replenish_all(t.products, rules, note, as_of)
-    if publish.output_root(spark):
-        raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
-        publish.publish(spark, "replenish_all", {"products": products, "outcome": outcome}, movements, raw_ledger, ["product_id"])
+    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    publish.publish(spark, "replenish_all", {"products": products, "outcome": outcome}, movements, raw_ledger, ["product_id"])
     return outcome
 
 
@@ -337,17 +332,16 @@ def place_orders(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS
 def place_orders_batch(spark: SparkSession, base: str) -> DataFrame:
     """One outcome per order request: new order id and amounts, or the error code."""
     placed = place_orders(spark, base)
-    if publish.output_root(spark):
-        raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
-        ledger_rows = placed.movements.drop("log_id")
-        publish.publish(
-            spark,
-            "place_orders",
-            {"orders": placed.orders, "order_lines": placed.lines, "products": placed.products, "rejected": placed.rejected},
-            ledger_rows,
-            raw_ledger,
-            ["seq", "product_id"],
-        )
+    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    ledger_rows = placed.movements.drop("log_id")
+    publish.publish(
+        spark,
+        "place_orders",
+        {"orders": placed.orders, "order_lines": placed.lines, "products": placed.products, "rejected": placed.rejected},
+        ledger_rows,
+        raw_ledger,
+        ["seq", "product_id"],
+    )
     return placed.outcome
 
 
@@ -360,8 +354,6 @@ def assign_new_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _publish_lifecycle(spark: SparkSession, base: str, job: str, res, order=None) -> None:
-    if not publish.output_root(spark):
-        return
     tables = {k: v for k, v in res.tables.items() if k not in ("movements", "verdicts")}
     tables["rejected"] = res.rejected
     movements = res.tables.get("movements")
@@ -400,10 +392,9 @@ def close_returned_orders(spark: SparkSession, base: str) -> DataFrame:
     """Delivered orders whose lines have no units outstanding, to be marked returned."""
     t = load_tables(spark, base)
     closed = lifecycle.close_returned_orders(t.orders, t.lines)
-    if publish.output_root(spark):
-        orders = t.orders.join(closed.select("order_id", F.col("new_status").alias("_new")), "order_id", "left")
-        orders = orders.withColumn("status", F.coalesce("_new", "status")).drop("_new")
-        publish.publish(spark, "close_returned_orders", {"orders": orders})
+    orders = t.orders.join(closed.select("order_id", F.col("new_status").alias("_new")), "order_id", "left")
+    orders = orders.withColumn("status", F.coalesce("_new", "status")).drop("_new")
+    publish.publish(spark, "close_returned_orders", {"orders": orders})
     return closed
 
 
@@ -475,10 +466,12 @@ def append_ledger_batch(spark: SparkSession, base: str, batch_id: str = "stock-r
     """Post the accepted stock requests to the ledger sink as one replay-safe batch."""
     t = load_tables(spark, base)
     res = stock_ops.record_stock_changes(t.products, read_feed(spark, base, "stock_requests"), t.orders)
-    numbered = stock_ops.number_movements(res.movements, t.ledger, ["seq"])
-    path = sink or output_dir(spark, "ledger")
+    path = sink or f"{publish.output_root(spark)}/append_ledger/ledger"
     # History is stored as it was written (one row per log id), never rewritten.
     ledger_sink.seed_ledger(read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"]), path)
+    # Ids go on above all other batches, so a replay gets the same ones.
+    others = ledger_sink.read_ledger(spark, path).filter(~F.col("batch_id").eqNullSafe(batch_id))
+    numbered = stock_ops.number_movements(res.movements, others, ["seq"])
     ledger_sink.append_ledger(numbered, path, batch_id)
     return ledger_sink.read_ledger(spark, path).select(
         "log_id", "product_id", "order_id", "change_amount", "balance_after", "reason", "batch_id"
@@ -563,7 +556,7 @@ def low_stock_alerts_stream(spark: SparkSession, base: str, out_dir: str | None
     """Alerts raised when a streamed stock change takes a product to its reorder level or below."""
     t = load_tables(spark, base)
     paths = stream_jobs.run_stock_stream(spark, base, t, out_dir or output_dir(spark, "stock-stream"))
-    return spark.read.parquet(paths["alerts"]).select(
+    return stream_jobs.read_alerts(spark, paths["alerts"]).select(
         "seq",
         "product_id",
         F.col("balance_after").alias("stock"),

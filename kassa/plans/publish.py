@@ -1,10 +1,11 @@
 """Writing a job's new tables.
 
-When ``spark.kassa.output.dir`` is set, a job writes each of its tables to
-``<dir>/<job>/<table>`` (overwriting, so a rerun replaces its own output)
-and appends its new ledger rows to the shared sink ``<dir>/ledger`` as the
-batch named after the job (partition overwrite, so a replay adds nothing
-twice).  Without the setting the jobs only return their result.
+A job writes each of its tables to ``<dir>/<job>/<table>`` (overwriting, so a
+rerun replaces its own output) and appends its new ledger rows to its own
+ledger, ``<dir>/<job>/ledger``, as the batch named after the job (partition
+overwrite, so a replay adds nothing twice).  ``<dir>`` is the setting
+``spark.kassa.output.dir`` or, without it, a folder below the session's
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kassa.session import scratch_path
 from kassa.sources import ledger_sink
 
 OUTPUT_CONF = "spark.kassa.output.dir"
 
 
-def output_root(spark: SparkSession) -> str | None:
-    return spark.conf.get(OUTPUT_CONF, None) or None
+def output_root(spark: SparkSession) -> str:
+    return spark.conf.get(OUTPUT_CONF, None) or scratch_path(spark, "kassa-output")
 
 
 def publish(
@@ -29,12 +31,9 @@ def publish(
     movements: DataFrame | None = None,
     ledger: DataFrame | None = None,
     order: list[str] | None = None,
-) -> str | None:
+) -> str:
     """Write ``tables`` and append ``movements`` (numbered above ``ledger``) for ``job``."""
-    root = output_root(spark)
-    if root is None:
-        return None
-    target = os.path.join(root, job)
+    target = os.path.join(output_root(spark), job)
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(target, name))
     if movements is not None and ledger is not None:
@@ -42,7 +41,7 @@ def publish(
 
         from kassa.operators.stock import number_movements
 
-        sink = os.path.join(root, "ledger")
+        sink = os.path.join(target, "ledger")
         ledger_sink.seed_ledger(ledger, sink)
         # Number above everything already in the sink except this job's own
         # batch, so a replay gets the same ids and other batches never collide.

@@ -426,3 +426,13 @@ def test_line_changes_keep_huge_ids_exact(spark):
     heads = {r.order_id: r.line_count for r in res.outcome.collect()}
     assert heads == {big: 0, big + 2: 1}
     assert {(r.order_detail_id, r.order_id, r.product_id) for r in res.tables["lines"].collect()} == {(big + 3, big + 2, big + 1)}
+
+
+def test_running_sums_keep_rows_without_a_key(spark):
+    from kassa.operators.running import running_sums
+
+    rows = [(None, 1, 1), ("a", 1, 1), ("a", 2, 1), ("a", 3, 1), (None, 2, 5)]
+    df = spark.createDataFrame(rows, "k string, seq int, v int")
+    for busy_rows in (2, 100):
+        got = running_sums(df, "k", ["seq"], {"total": F.col("v")}, busy_rows=busy_rows, partitions=3).collect()
+        assert {(r.k, r.seq): r.total for r in got} == {(None, 1): 1, (None, 2): 6, ("a", 1): 1, ("a", 2): 2, ("a", 3): 3}
