@@ -19,6 +19,7 @@ from kassa.operators import deletes, intake, lifecycle, pricing, quality
 from kassa.operators import stock as stock_ops
 from kassa.plans import catalog, daily, lookups, publish, reports
 from kassa.session import scratch_path
+from kassa.sources.schemas import LEDGER
 from kassa.sources import ledger_sink
 from kassa.sources.tables import load_report, load_tables, normalise_codes, read_export, read_feed, spread
 from kassa.streaming import jobs as stream_jobs
@@ -478,6 +479,19 @@ def append_ledger_batch(spark: SparkSession, base: str, batch_id: str = "stock-r
     )
 
 
+def ledger_snapshot_after(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger rows edited or removed in the snapshot of a day later, with the units that each version books."""
+
+    def snapshot(table: str) -> DataFrame:
+        return spark.read.schema(LEDGER).parquet(f"{base}/{table}.parquet").dropDuplicates(["log_id"])
+
+    before, after = snapshot("stock_ledger"), snapshot("stock_ledger_after")
+    was = before.select("log_id", "product_id", F.col("change_amount").alias("units_before"))
+    now = after.select("log_id", F.col("change_amount").alias("units_after"))
+    found = quality.ledger_append_only_check(before, after)
+    return found.join(was, "log_id").join(now, "log_id", "left")
+
+
 def stockout_demand_report(spark: SparkSession, base: str) -> DataFrame:
     """Demand the stock could not serve, per product that blocked orders."""
     t, rules = _tables(spark, base)
