@@ -1,12 +1,11 @@
-"""Running sums per key that stay parallel when one key is very busy.
+"""Running sums per key that stay parallel however busy one key is.
 
 ``sum(...).over(Window.partitionBy(key).orderBy(...))`` puts all rows of a
-key into one task.  For the few keys above ``busy_rows`` rows (found with one
-map-side-combined count, so the list is bounded by rows / ``busy_rows``) the
-rows are instead range-partitioned on ``(key, order)``, summed inside each
-segment, and shifted by the totals of the key's earlier segments.  The
-segment totals hold at most (busy keys) x (partitions) rows, a proven bound,
-so they are broadcast.  Other keys use the plain window.
+key into one task.  Here the rows are range-partitioned on ``(key, order)``
+instead, so a busy key spans several segments, summed inside each segment and
+shifted by the totals of the key's earlier segments.  Segments are contiguous,
+so at most one key continues into each of them: the shifts are fewer than the
+segments, a proven bound, and are broadcast.
 """
 
 from __future__ import annotations
@@ -14,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUSY_KEY_ROWS = 1_000_000
-BUSY_KEY_PARTITIONS = 64
+from kassa.session import checkpoint_dir
 
 
 def running_sums(
@@ -24,58 +22,35 @@ def running_sums(
     order: list[str],
     sums: dict[str, Column],
     inclusive: bool = True,
-    busy_rows: int | None = None,
     partitions: int | None = None,
-    busy: list | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``sums``: the running sum of that value per ``key``.
 
-    ``order`` must be unique within a key.  With ``inclusive`` the current row
-    counts; otherwise only earlier rows do (NULL sums become 0 either way).
+    ``order`` must be unique within a key; rows without a key form one group.
+    With ``inclusive`` the current row counts; otherwise only earlier rows do
+    (NULL sums become 0 either way).  ``partitions`` is the number of
+    segments; by default Spark sizes them.
     """
-    from kassa.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), key, *order)
+    # Written once: a second run of the range shuffle could cut the segments elsewhere.
+    segments = ranged.withColumn("_seg", F.spark_partition_id()).checkpoint(eager=True)
 
-    busy_rows = BUSY_KEY_ROWS if busy_rows is None else busy_rows
-    partitions = partitions or BUSY_KEY_PARTITIONS
     upper = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-
-    def plain(frame: DataFrame) -> DataFrame:
-        for name, value in sums.items():
-            frame = frame.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
-        return frame
-
-    if busy is None:
-        busy = busy_keys(df, key, busy_rows)
-    if not busy:
-        return plain(df)
-    is_busy = F.coalesce(F.col(key).isin(busy), F.lit(False))
-    checkpoint_dir(df.sparkSession)
-    hot = (
-        df.filter(is_busy)
-        .repartitionByRange(partitions, key, *order)
-        .withColumn("_seg", F.spark_partition_id())
-        .checkpoint(eager=True)
+    within = Window.partitionBy("_seg", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    earlier = Window.partitionBy("_key").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    totals = segments.groupBy(F.col("_seg").alias("_from"), F.col(key).alias("_key")).agg(
+        *[F.sum(value).alias(f"_t_{name}") for name, value in sums.items()]
     )
-    ws = Window.partitionBy("_seg", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    local = hot
-    for name, value in sums.items():
-        local = local.withColumn(name, F.coalesce(F.sum(value).over(ws), F.lit(0)))
-    totals = hot.groupBy("_seg", key).agg(
-        *[F.coalesce(F.sum(value), F.lit(0)).alias(f"_t_{name}") for name, value in sums.items()]
+    shifts = totals.select(
+        "_from",
+        "_key",
+        F.count(F.lit(1)).over(earlier).alias("_segments_before"),
+        *[F.sum(f"_t_{name}").over(earlier).alias(f"_s_{name}") for name in sums],
+    ).filter("_segments_before > 0")
+    same = (F.col("_seg") == F.col("_from")) & F.col(key).eqNullSafe(F.col("_key"))
+    summed = segments.select("*", *[F.sum(value).over(within).alias(f"_w_{name}") for name, value in sums.items()])
+    return summed.join(F.broadcast(shifts), same, "left").select(
+        *df.columns,
+        *[(F.coalesce(f"_w_{name}", F.lit(0)) + F.coalesce(f"_s_{name}", F.lit(0))).alias(name) for name in sums],
     )
-    wt = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_seg", key, *[F.coalesce(F.sum(f"_t_{name}").over(wt), F.lit(0)).alias(f"_o_{name}") for name in sums]
-    )
-    shifted = local.join(F.broadcast(offsets), ["_seg", key])
-    for name in sums:
-        shifted = shifted.withColumn(name, F.col(name) + F.col(f"_o_{name}"))
-    shifted = shifted.select(*df.columns, *sums.keys())
-    return plain(df.filter(~is_busy)).unionByName(shifted)
-
-
-def busy_keys(df: DataFrame, key: str, busy_rows: int | None = None) -> list:
-    """Keys with more than ``busy_rows`` rows (at most rows / ``busy_rows`` of them)."""
-    busy_rows = BUSY_KEY_ROWS if busy_rows is None else busy_rows
-    return [r[key] for r in df.groupBy(key).count().filter(F.col("count") > busy_rows).select(key).collect()]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,7 +48,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running iterative jobs")
         configured = tempfile.mkdtemp(prefix="kassa-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -60,6 +60,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table below the checkpoint folder, read back.
+
+    For loops that join a table with totals of itself.  A checkpoint keeps the
+    planner's size estimate, which such joins square in every round; a written
+    table starts again from its true size.
+    """
+    path = scratch_path(df.sparkSession, f"round-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

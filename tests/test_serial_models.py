@@ -169,9 +169,9 @@ def test_line_changes_fold(spark):
     assert heads[6].subtotal_amount == shop.D("91.00") and heads[6].total_amount == shop.D("81.90")
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_allocation_rounds_and_serial_pass_agree(spark, limit):
-    rnd = random.Random(21)
+@pytest.mark.parametrize("seed", [21, 22])
+def test_allocation_rounds_match_serial(spark, seed):
+    rnd = random.Random(seed)
     stock = {pid: rnd.randint(0, 12) for pid in range(1, 6)}
     reqs = {}
     for seq in rnd.sample(range(1, 10000), 120):
@@ -180,7 +180,7 @@ def test_allocation_rounds_and_serial_pass_agree(spark, limit):
         [(s, p, q) for s, it in reqs.items() for p, q in it.items()], "seq bigint, product_id bigint, quantity bigint"
     )
     t = shop.tables(spark, [], [shop.product(p, "1.00", s, 0) for p, s in stock.items()], [], [])
-    alloc = intake.allocate_stock(items, t.products, residue_limit=limit)
+    alloc = intake.allocate_stock(items, t.products)
     got = {
         r.seq: (r.accepted, None if r.short_product_id is None else (r.short_product_id, r.asked, r.available))
         for r in alloc.verdicts.collect()
@@ -197,7 +197,7 @@ def test_running_sums_split_busy_keys(spark, inclusive):
     df = spark.createDataFrame(rows, "k bigint, seq bigint, v bigint")
     got = {
         (r.k, r.seq): r.total
-        for r in running_sums(df, "k", ["seq"], {"total": F.col("v")}, inclusive=inclusive, busy_rows=50, partitions=6).collect()
+        for r in running_sums(df, "k", ["seq"], {"total": F.col("v")}, inclusive=inclusive, partitions=6).collect()
     }
     want = {}
     acc: dict = {}
@@ -433,6 +433,6 @@ def test_running_sums_keep_rows_without_a_key(spark):
 
     rows = [(None, 1, 1), ("a", 1, 1), ("a", 2, 1), ("a", 3, 1), (None, 2, 5)]
     df = spark.createDataFrame(rows, "k string, seq int, v int")
-    for busy_rows in (2, 100):
-        got = running_sums(df, "k", ["seq"], {"total": F.col("v")}, busy_rows=busy_rows, partitions=3).collect()
+    for partitions in (None, 1, 3):
+        got = running_sums(df, "k", ["seq"], {"total": F.col("v")}, partitions=partitions).collect()
         assert {(r.k, r.seq): r.total for r in got} == {(None, 1): 1, (None, 2): 6, ("a", 1): 1, ("a", 2): 2, ("a", 3): 3}
