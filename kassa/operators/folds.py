@@ -131,6 +131,37 @@ class StockKernel:
         return bal
 
 
+class AllocationKernel:
+    """Whether each order line fits the stock left at its request's turn, as far as that is known.
+
+    Input columns: ``stock`` and ``least`` (the most and the least that can be
+    left at the key's first row), ``quantity``, ``known`` (the line is known to
+    fit) and ``unsure`` (lines of the request not yet known to fit).  ``fits``
+    is true, false, or NULL when it depends on open requests.  A request unsure
+    of this line alone is served exactly when the line fits, which narrows the
+    bounds for later ones.
+    """
+
+    outputs = ("seq", "product_id", "segment", "quantity", "stock", "fits")
+
+    def run(self, cols, start, end, state, out):
+        least, most = (cols["least"][start], cols["stock"][start]) if state is None else state
+        quantity, known, unsure = cols["quantity"], cols["known"], cols["unsure"]
+        for i in range(start, end):
+            q, alone = quantity[i], unsure[i] == 1 and not known[i]
+            if q > most:
+                out["fits"].append(False)
+                continue
+            sure = q <= least
+            out["fits"].append(True if sure or known[i] else None)
+            least = max(least - q, 0)
+            if alone:
+                most = most - q if sure else max(most - q, q - 1)
+        for c in ("seq", "product_id", "segment", "quantity", "stock"):
+            out[c].extend(cols[c][start:end])
+        return least, most
+
+
 class StatusKernel:
     """Order status moves; a rejected move leaves the status as it was.
 

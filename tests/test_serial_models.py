@@ -170,7 +170,7 @@ def test_line_changes_fold(spark):
 
 
 @pytest.mark.parametrize("seed", [21, 22])
-def test_allocation_rounds_match_serial(spark, seed):
+def test_allocation_in_segments_matches_serial(spark, seed):
     rnd = random.Random(seed)
     stock = {pid: rnd.randint(0, 12) for pid in range(1, 6)}
     reqs = {}
@@ -180,7 +180,7 @@ def test_allocation_rounds_match_serial(spark, seed):
         [(s, p, q) for s, it in reqs.items() for p, q in it.items()], "seq bigint, product_id bigint, quantity bigint"
     )
     t = shop.tables(spark, [], [shop.product(p, "1.00", s, 0) for p, s in stock.items()], [], [])
-    alloc = intake.allocate_stock(items, t.products)
+    alloc = intake.allocate_stock(items, t.products, segment_requests=25)
     got = {
         r.seq: (r.accepted, None if r.short_product_id is None else (r.short_product_id, r.asked, r.available))
         for r in alloc.verdicts.collect()
