@@ -1,121 +1,170 @@
-"""Upserts of customers and products from a change feed.
-
-A change feed row carries the key and the new values.  Rows of the feed
-apply in ``seq`` order, the last change of a key winning.  ``created_at``
-is kept for existing rows; ``updated_at`` moves to the change time only when
-some value really changes (NULL equals NULL).  New keys are inserted.  Rows
-breaking a column rule are refused with that rule's name, and product stock
-is never set here: stock moves only through the ledger jobs.
+"""Additions and edits of customers and products from a change feed.
+
+A change carries the key, the row's whole new values and ``changed_at``.
+Changes apply in ``seq`` order; a refused one changes nothing.  ``created_at``
+is kept for existing rows, and ``updated_at`` moves only when some value really
+changes (NULL equals NULL).  Product stock is never set here: it moves only
+through the ledger jobs, and a new product starts with none.
+
+Whether an email is taken depends on which earlier changes were accepted, so
+:func:`_taken` repeats one pass until nothing changes: count the holders of each
+email before each change, given the verdicts so far.  A verdict depends on
+earlier changes only, so a pass that changes nothing has found the serial answer.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from kassa.functions.text import fold_case_accents
+from kassa.operators.running import running_sums
+from kassa.session import written
+from kassa.sources.schemas import TEXT_LIMITS
+
+CUSTOMER_COLUMNS = ["name", "email", "phone_number", "is_active"]
+PRODUCT_COLUMNS = ["name", "category", "price", "reorder_level"]
+
 
 @dataclass
 class UpsertResult:
+    """``outcome``: one row per change; ``table``: the rows afterwards; ``rejected``: ``seq, error_code``."""
+
     outcome: DataFrame
     table: DataFrame
+    rejected: DataFrame
 
 
-def upsert_rows(
-    existing: DataFrame,
-    changes: DataFrame,
-    key: str,
-    columns: list[str],
-    checks: list[tuple[str, Column]],
-    defaults: dict[str, Column] | None = None,
-) -> UpsertResult:
-    """Apply ``changes`` (``seq``, ``key``, ``columns``, ``changed_at``) to ``existing``.
-
-    ``checks`` are ``(rule, broken)`` pairs over the change row; the first
-    broken rule refuses it.  ``defaults`` fill columns of new rows that the
-    feed does not carry.  One outcome row per change: INSERTED, UPDATED,
-    UNCHANGED or REFUSED, with the rule and the changed column names.
-    """
-    rule = None
-    for name, broken in checks:
-        cond = F.coalesce(broken, F.lit(False))
-        rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
-    rule = rule.otherwise(F.lit(None).cast(StringType())) if rule is not None else F.lit(None).cast(StringType())
-    judged = changes.withColumn("rule", rule)
-    valid = judged.filter(F.col("rule").isNull())
-    last = valid.groupBy(key).agg(F.max_by(F.struct("seq", *columns, "changed_at"), "seq").alias("_c"))
-    old = existing.select(key, *[F.col(c).alias(f"_old_{c}") for c in columns], "created_at", "updated_at", F.lit(True).alias("_exists"))
-    extra = [c for c in existing.columns if c not in columns and c not in (key, "created_at", "updated_at")]
-    keep = existing.select(key, *extra)
-    merged = last.join(old, key, "left").join(keep, key, "left")
-    diffs = F.array_compact(
-        F.array(*[F.when(~F.col(f"_old_{c}").eqNullSafe(F.col(f"_c.{c}")), F.lit(c)) for c in columns])
-    )
-    action = (
-        F.when(F.col("_exists").isNull(), F.lit("INSERTED"))
-        .when(F.size(diffs) > 0, F.lit("UPDATED"))
-        .otherwise(F.lit("UNCHANGED"))
+def _any(conditions: list[Column]) -> Column:
+    return F.coalesce(F.array_contains(F.array(*conditions), True), F.lit(False))
+
+
+def _first_error(table: str, required: list[str], others: list[tuple[str, Column]]) -> Column:
+    """NULL_VALUE, TOO_LONG or the first of ``others`` that holds, else NULL."""
+    limits = TEXT_LIMITS[table]
+    code = F.when(_any([F.col(c).isNull() for c in required]), "NULL_VALUE").when(
+        _any([F.char_length(c) > size for c, size in limits.items()]), "TOO_LONG"
     )
-    merged = merged.withColumn("_action", action).withColumn("_diffs", diffs)
-    defaults = defaults or {}
-    new_rows = merged.select(
+    for name, broken in others:
+        code = code.when(broken, name)
+    return code
+
+
+def _apply(existing: DataFrame, judged: DataFrame, key: str, columns: list[str]) -> UpsertResult:
+    """Apply the changes without ``error_code``; columns a change does not carry start as 0."""
+    carried = [c for c in existing.columns if c not in (key, *columns, "created_at", "updated_at")]
+    values = F.struct(*columns).alias("_new")
+    start = existing.select(key, F.lit(None).cast("bigint").alias("seq"), values, *carried, "created_at", "updated_at")
+    accepted = judged.filter(F.col("error_code").isNull()).select(
         key,
-        *[F.col(f"_c.{c}").alias(c) for c in columns],
-        *[F.coalesce(F.col(c), defaults.get(c, F.lit(None))).alias(c) for c in extra],
-        F.coalesce(F.col("created_at"), F.col("_c.changed_at")).alias("created_at"),
-        F.when(F.col("_action") == "UNCHANGED", F.col("updated_at")).otherwise(F.col("_c.changed_at")).alias("updated_at"),
+        "seq",
+        values,
+        *[F.lit(0).cast(existing.schema[c].dataType).alias(c) for c in carried],
+        F.col("changed_at").alias("created_at"),
+        F.col("changed_at").alias("updated_at"),
     )
-    table = existing.join(last.select(key), key, "left_anti").unionByName(new_rows.select(*existing.columns))
-    last_seq = merged.select(F.col("_c.seq").alias("seq"), key, "_action", "_diffs")
-    applied = valid.select("seq", key).join(last_seq, ["seq", key], "left")
-    outcome = (
-        applied.select(
-            "seq",
-            F.col(key).alias("row_key"),
-            F.coalesce(F.col("_action"), F.lit("SUPERSEDED")).alias("action"),
-            F.lit(None).cast(StringType()).alias("rule"),
-            F.coalesce(F.col("_diffs"), F.array().cast("array<string>")).alias("changed_columns"),
+    history = Window.partitionBy(key).orderBy("seq")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = (
+        start.unionByName(accepted)
+        .withColumn("_old", F.lag("_new").over(history))
+        .withColumn("_last", F.lead("_new").over(history).isNull())
+        .withColumn(
+            "outcome",
+            F.when(F.col("_old").isNull(), "INSERTED").when(F.col("_old") == F.col("_new"), "UNCHANGED").otherwise("UPDATED"),
         )
-        .unionByName(
-            judged.filter(F.col("rule").isNotNull()).select(
-                "seq",
-                F.col(key).alias("row_key"),
-                F.lit("REFUSED").alias("action"),
-                "rule",
-                F.array().cast("array<string>").alias("changed_columns"),
-            )
+        .withColumn("updated_at", F.last(F.when(F.col("outcome") != "UNCHANGED", F.col("updated_at")), True).over(so_far))
+        .select(
+            key,
+            "seq",
+            "outcome",
+            "_last",
+            "_new.*",
+            *[F.first(c).over(so_far).alias(c) for c in [*carried, "created_at"]],
+            "updated_at",
         )
     )
-    return UpsertResult(outcome, table)
+    refused = judged.filter(F.col("error_code").isNotNull()).select("seq", key, F.lit("REJECTED").alias("outcome"), "error_code")
+    outcome = (
+        states.filter(F.col("seq").isNotNull())
+        .drop("_last")
+        .withColumn("error_code", F.lit(None).cast(StringType()))
+        .unionByName(refused, allowMissingColumns=True)
+    )
+    return UpsertResult(outcome, states.filter("_last").select(*existing.columns), refused.select("seq", "error_code"))
+
+
+def _taken(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """``seq`` of the changes whose email another customer holds at that point."""
+    claims = customers.select("customer_id", F.lit(None).cast("bigint").alias("seq"), "email").unionByName(
+        changes.select("customer_id", "seq", "email")
+    )
+    # Emails that differ only in case or accents share the smallest spelling.
+    spellings = claims.select("email").distinct().select(
+        "email", F.min("email").over(Window.partitionBy(fold_case_accents("email"))).alias("address")
+    )
+    claims = claims.join(spellings, "email").select("customer_id", "seq", "address", F.lit(False).alias("taken"))
+    # Only customers with an address that somebody else claims too can matter.
+    shared = claims.groupBy("address").agg(
+        F.min("customer_id").alias("_a"), F.max("customer_id").alias("_b"), F.count("seq").alias("_changes")
+    ).filter("_a <> _b AND _changes > 0")
+    involved = claims.join(shared, "address", "left_semi").select("customer_id").distinct()
+    claims = written(claims.join(involved, "customer_id", "left_semi"))
+
+    earlier = Window.partitionBy("customer_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    while True:
+        held = F.last(F.when(~F.col("taken"), F.col("address")), True).over(earlier)
+        moves = claims.withColumn("_held", held).withColumn("_own", F.col("address").eqNullSafe(F.col("_held")))
+        arrivals = moves.select("*", F.when(F.col("taken") | F.col("_own"), 0).otherwise(1).alias("_change"))
+        leavings = arrivals.filter("_change = 1 AND _held IS NOT NULL").select(
+            "customer_id", "seq", F.col("_held").alias("address"), F.lit(-1).alias("_change")
+        )
+        holders = running_sums(
+            arrivals.unionByName(leavings, allowMissingColumns=True),
+            "address",
+            ["seq", "customer_id"],
+            {"_holders": F.col("_change")},
+            inclusive=False,
+        ).filter("_own IS NOT NULL")
+        taken = F.col("seq").isNotNull() & (F.col("_holders") > F.col("_own").cast("int"))
+        claims = written(
+            holders.select("customer_id", "seq", "address", taken.alias("taken"), (taken != F.col("taken")).alias("_moved"))
+        )
+        if claims.filter("_moved").isEmpty():
+            return claims.filter("taken").select("seq")
+        claims = claims.drop("_moved")
 
 
 def upsert_customers(customers: DataFrame, changes: DataFrame) -> UpsertResult:
-    """Customer changes: name, email, phone and active flag."""
-    columns = ["name", "email", "phone_number", "is_active"]
-    checks = [
-        ("not_null_customer_id", F.col("customer_id").isNull()),
-        ("not_null_name", F.col("name").isNull()),
-        ("not_null_email", F.col("email").isNull()),
-        ("chk_customers_email_shape", ~F.col("email").like("%_@_%._%")),
-        ("too_long_name", F.char_length("name") > 100),
-        ("too_long_email", F.char_length("email") > 255),
-        ("too_long_phone_number", F.char_length("phone_number") > 20),
-    ]
-    return upsert_rows(customers, changes, "customer_id", columns, checks)
+    """Apply customer changes: name, email, phone number and active flag.
+
+    Error codes, the first one winning: NULL_VALUE, TOO_LONG, BAD_EMAIL and
+    EMAIL_TAKEN (another customer has the email by then, up to case and accents).
+    """
+    code = _first_error(
+        "shop_customers",
+        ["customer_id", "name", "email", "is_active"],
+        [("BAD_EMAIL", ~F.col("email").like("%_@_%._%"))],
+    )
+    judged = changes.withColumn("error_code", code)
+    taken = _taken(customers, judged.filter(F.col("error_code").isNull())).withColumn("_taken", F.lit("EMAIL_TAKEN"))
+    judged = judged.join(taken, "seq", "left").withColumn("error_code", F.coalesce("error_code", "_taken"))
+    return _apply(customers, judged, "customer_id", CUSTOMER_COLUMNS)
 
 
 def upsert_products(products: DataFrame, changes: DataFrame) -> UpsertResult:
-    """Product changes: name, category, price and reorder level; never stock."""
-    columns = ["name", "category", "price", "reorder_level"]
-    checks = [
-        ("not_null_product_id", F.col("product_id").isNull()),
-        ("not_null_name", F.col("name").isNull()),
-        ("not_null_price", F.col("price").isNull()),
-        ("chk_products_price_non_negative", F.col("price") < 0),
-        ("chk_products_reorder_non_negative", F.col("reorder_level") < 0),
-        ("too_long_name", F.char_length("name") > 150),
-        ("too_long_category", F.char_length("category") > 50),
-    ]
-    return upsert_rows(products, changes, "product_id", columns, checks, defaults={"stock_quantity": F.lit(0)})
+    """Apply product changes: name, category, price and reorder level, never stock.
+
+    Error codes, the first one winning: NULL_VALUE, TOO_LONG and NEGATIVE_VALUE.
+    """
+    code = _first_error(
+        "shop_products",
+        ["product_id", "name", "price", "reorder_level"],
+        [("NEGATIVE_VALUE", (F.col("price") < 0) | (F.col("reorder_level") < 0))],
+    )
+    result = _apply(products, changes.withColumn("error_code", code), "product_id", PRODUCT_COLUMNS)
+    low = F.col("stock_quantity") <= F.col("reorder_level")
+    return UpsertResult(result.outcome.withColumn("is_low_stock", low), result.table, result.rejected)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.baskets import parse_order_items
 from kassa.functions.rules import load_ruleset, resolve_rules, update_rules
-from kassa.operators import deletes, intake, lifecycle, pricing, quality
+from kassa.operators import deletes, intake, lifecycle, pricing, quality, upserts
 from kassa.operators import stock as stock_ops
 from kassa.plans import catalog, daily, lookups, publish, reports
 from kassa.session import scratch_path
@@ -407,6 +407,27 @@ def apply_line_changes_batch(spark: SparkSession, base: str) -> DataFrame:
     return res.outcome
 
 
+# ------------------------------------------------------------ master data
+
+
+def customer_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each addition or edit of a customer, applied in seq order."""
+    t = load_tables(spark, base)
+    res = upserts.upsert_customers(t.customers, read_feed(spark, base, "customer_changes"))
+    publish.publish(spark, "customer_change_feed", {"customers": res.table, "rejected": res.rejected})
+    return res.outcome.select("seq", "customer_id", "outcome", "error_code", "created_at", "updated_at")
+
+
+def product_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each addition or edit of a product; stock never moves."""
+    t = load_tables(spark, base)
+    res = upserts.upsert_products(t.products, read_feed(spark, base, "product_changes"))
+    publish.publish(spark, "product_change_feed", {"products": res.table, "rejected": res.rejected})
+    return res.outcome.select(
+        "seq", "product_id", "outcome", "error_code", "stock_quantity", "is_low_stock", "created_at", "updated_at"
+    )
+
+
 # ----------------------------------------------------------------- lookups
 
 

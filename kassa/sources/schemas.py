@@ -143,6 +143,26 @@ LINE_CHANGES = _schema(
     ("changed_at", TimestampType()),
 )
 
+CUSTOMER_CHANGES = _schema(
+    ("seq", LongType()),
+    ("customer_id", LongType()),
+    ("name", StringType()),
+    ("email", StringType()),
+    ("phone_number", StringType()),
+    ("is_active", BooleanType()),
+    ("changed_at", TimestampType()),
+)
+
+PRODUCT_CHANGES = _schema(
+    ("seq", LongType()),
+    ("product_id", LongType()),
+    ("name", StringType()),
+    ("category", StringType()),
+    ("price", MONEY),
+    ("reorder_level", IntegerType()),
+    ("changed_at", TimestampType()),
+)
+
 # Export name -> (schema, key column).  The key is the first column.
 EXPORTS: dict[str, StructType] = {
     "shop_customers": CUSTOMERS,
@@ -160,6 +180,8 @@ FEEDS: dict[str, StructType] = {
     "return_requests": RETURN_REQUESTS,
     "cancel_requests": CANCEL_REQUESTS,
     "line_changes": LINE_CHANGES,
+    "customer_changes": CUSTOMER_CHANGES,
+    "product_changes": PRODUCT_CHANGES,
 }
 
 # Declared text lengths (characters) checked by the data-quality jobs.
