@@ -65,14 +65,20 @@ def apply_bulk_discount(lines: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def _kept_rate(df: DataFrame, rate: Column) -> Column:
+    """The row's ``stored_rate`` where it has one, else ``rate``."""
+    return F.coalesce("stored_rate", rate) if "stored_rate" in df.columns else rate
+
+
 def priced_lines(lines: DataFrame, rules: RuleSet, rate_col: str | None = None) -> DataFrame:
     """Lines plus ``line_rate``, ``line_list``, ``line_after_bulk`` and ``line_back``.
 
     ``rate_col`` names an already resolved rate column; by default the rate
-    is resolved from ``discount_rate`` and the bands.
+    is resolved from ``discount_rate`` and the bands.  A line that carries a
+    ``stored_rate`` keeps it, 0 included.
     """
     q, p = F.col("quantity"), F.col("unit_price")
-    rate = F.col(rate_col) if rate_col else line_rate(q, F.col("discount_rate"), rules)
+    rate = F.col(rate_col) if rate_col else _kept_rate(lines, line_rate(q, F.col("discount_rate"), rules))
     return (
         lines.withColumn("line_rate", rate)
         .withColumn("line_list", q * p)
@@ -121,14 +127,15 @@ def price_orders(orders: DataFrame, lines: DataFrame, rules: RuleSet, keep: list
     One row per order in ``orders``.  Besides the header amounts the result
     keeps the line statistics (``number_of_lines``, ``units_ordered``,
     ``units_returned``, ``after_bulk``, ``back``) that the reports need, so
-    the lines are aggregated once per plan.
+    the lines are aggregated once per plan.  An order that carries a
+    ``stored_rate`` keeps it, whatever its lines add up to now.
     """
     totals = order_line_totals(priced_lines(lines, rules))
     zero = F.lit(0)
     joined = orders.join(totals, "order_id", "left")
     after = F.coalesce(F.col("after_bulk"), zero.cast("decimal(38,2)"))
     sub = F.coalesce(F.col("subtotal_raw"), zero.cast("decimal(38,2)"))
-    rate = spend_rate(after, rules)
+    rate = _kept_rate(orders, spend_rate(after, rules))
     base = keep if keep is not None else orders.columns
     return joined.select(
         *base,
@@ -159,6 +166,12 @@ def import_order_history(orders: DataFrame, lines: DataFrame, rules: RuleSet) ->
     return price_orders(orders, lines, rules).select(*ORDER_HISTORY_COLUMNS)
 
 
+def with_stored_rates(orders: DataFrame, lines: DataFrame, rules: RuleSet) -> DataFrame:
+    """``orders`` with the rate they are given now as ``stored_rate``, for later edits to leave alone."""
+    rated = price_orders(orders.select("order_id"), lines, rules)
+    return orders.join(rated.select("order_id", F.col("order_discount_rate").alias("stored_rate")), "order_id")
+
+
 def history_postings(orders: DataFrame, lines: DataFrame, products: DataFrame, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
     """Lines with their resolved rate, and one ORDER ledger row per line at the order time.
 

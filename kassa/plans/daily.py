@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from kassa.functions.rules import RuleSet
 from kassa.operators import intake, lifecycle
 from kassa.operators import stock as stock_ops
+from kassa.operators.pricing import with_stored_rates
 from kassa.plans import reports
 from kassa.sources.schemas import LEDGER
 from kassa.sources.tables import ShopTables
@@ -55,6 +56,12 @@ def _add_ledger(ledger: DataFrame, movements: DataFrame, order: list[str]) -> Da
     return ledger.unionByName(numbered.select(*LEDGER_COLUMNS))
 
 
+def after_edits(t: ShopTables, edits: lifecycle.LifecycleResult, rules: RuleSet) -> ShopTables:
+    """The shop with the edited lines; orders and lines keep the rates they had or were given."""
+    lines = edits.tables["lines"].withColumn("stored_rate", F.col("discount_rate"))
+    return t.with_(orders=with_stored_rates(t.orders, t.lines, rules), lines=lines)
+
+
 def _products(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
@@ -80,7 +87,7 @@ def run_day(
 
     # 1. line edits
     edits = lifecycle.apply_line_changes(t.orders, t.lines, feeds["line_changes"], rules)
-    t = save("1_line_edits", t.with_(lines=edits.tables["lines"]))
+    t = save("1_line_edits", after_edits(t, edits, rules))
 
     # 2. new orders
     placed = intake.place_orders(feeds["order_requests"], t.customers, t.products, t.orders, t.lines, t.ledger, rules, as_of)

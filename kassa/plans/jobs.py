@@ -407,6 +407,16 @@ def apply_line_changes_batch(spark: SparkSession, base: str) -> DataFrame:
     return res.outcome
 
 
+def restate_revenue_after_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Net revenue per month before and after direct line edits, order rates kept."""
+    t, rules = _tables(spark, base)
+    edits = lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules)
+    edited = daily.after_edits(t, edits, rules)
+    headers = pricing.price_orders(edited.orders, edited.lines, rules).select(*pricing.ORDER_HISTORY_COLUMNS)
+    publish.publish(spark, "restate_revenue_after_edits", {"orders": headers})
+    return reports.restated_revenue(t, edited, edits.outcome, rules)
+
+
 # ------------------------------------------------------------ master data
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.money import r2, to_money
@@ -87,6 +87,32 @@ def order_summary(t: ShopTables, rules: RuleSet) -> DataFrame:
     return _summary(_live_orders(t), t, rules).select(*SUMMARY_COLUMNS)
 
 
+def restated_revenue(before: ShopTables, after: ShopTables, edited: DataFrame, rules: RuleSet) -> DataFrame:
+    """Net revenue per calendar month in two states of the shop that hold the same orders.
+
+    ``edited``: the ``order_id`` of the orders that differ.
+    """
+    old = order_summary(before, rules).select("order_id", F.trunc("order_date", "month").alias("month"), "net_amount")
+    new = order_summary(after, rules).select("order_id", F.col("net_amount").alias("_new"))
+    touched = edited.select("order_id", F.lit(1).alias("_edited"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(20,2)")
+
+    return (
+        old.join(new, "order_id")
+        .join(touched, "order_id", "left")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("_edited").alias("edited_orders"),
+            total("net_amount").alias("net_before"),
+            total("_new").alias("net_after"),
+        )
+        .withColumn("difference", (F.col("net_after") - F.col("net_before")).cast("decimal(20,2)"))
+    )
+
+
 def tier_window_start(as_of: dt.datetime, rules: RuleSet) -> dt.datetime:
     return months_before(as_of, rules.tier_window_months)
 

@@ -53,6 +53,11 @@ def test_daily_run_moves_stock_only_through_the_ledger(spark, sf0001):
     after_products = spark.read.parquet(f"{out}/6_stock_changes/products")
     after_ledger = spark.read.parquet(f"{out}/6_stock_changes/ledger")
     assert after_ledger.select("log_id").distinct().count() == after_ledger.count()
+    # Edited orders keep the amounts that the edits gave them.
+    edited = {r.order_id: r.total_amount for r in jobs.apply_line_changes_batch(spark, sf0001).collect()}
+    charged = {r.order_id: r.charged_amount for r in spark.read.parquet(f"{out}/reports/order_summary").collect()}
+    both = edited.keys() & charged.keys()
+    assert both and {i: edited[i] for i in both} == {i: charged[i] for i in both}
     old_ids = before.ledger.select("log_id")
     new_rows = after_ledger.join(old_ids, "log_id", "left_anti")
     moved = new_rows.groupBy("product_id").agg(F.sum("change_amount").alias("moved"))
@@ -66,3 +71,14 @@ def test_daily_run_moves_stock_only_through_the_ledger(spark, sf0001):
     assert new_rows.filter(F.col("balance_after") < 0).count() == 0 or before.products.filter(
         F.col("stock_quantity") < 0
     ).count() > 0
+
+
+def test_restated_revenue_follows_the_edits(spark, sf0001):
+    months = jobs.restate_revenue_after_edits(spark, sf0001).collect()
+    before = {r.order_id: r for r in jobs.order_summary(spark, sf0001).collect()}
+    edited = {r.order_id for r in jobs.apply_line_changes_batch(spark, sf0001).collect()} & before.keys()
+    assert sum(r.orders for r in months) == len(before)
+    assert sum(r.edited_orders for r in months) == len(edited) > 0
+    assert sum(r.net_before for r in months) == sum(r.net_amount for r in before.values() if r.net_amount is not None)
+    assert all(r.difference == r.net_after - r.net_before for r in months)
+    assert any(r.difference for r in months) and all(r.edited_orders for r in months if r.difference)
