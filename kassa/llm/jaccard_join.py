@@ -151,7 +151,8 @@ def exact_links(docs: DataFrame, candidates: DataFrame, words: int, percent: int
     A group whose texts exceed ``block_bytes`` is dealt into blocks, and every
     two blocks meet in one task, so the texts in a task stay bounded.
     """
-    members = candidates.select("node", "root").union(candidates.select("root", "root").distinct())
+    # Written first: Spark then knows how few they are and need not shuffle every text to find theirs.
+    members = stored(candidates.select("node", "root").union(candidates.select("root", "root").distinct()))
     texts = stored(
         docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
             members, F.col("doc_id") == F.col("node")
