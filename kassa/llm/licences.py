@@ -1,11 +1,11 @@
 """Finding licence statements in text with a positional index of rare words.
 
-Each template of a known licence notice is indexed by its rarest words, where
-rarity is counted over the whole corpus.  A file looks up the indexed words it
-holds, rarest first; every posting says where the template would have to start,
-and only starts on which the template's rare words agree are kept.  There the
-template's key phrase must stand word for word, and the share of the template's
-words found in place is the score.
+Each template of a known licence notice is indexed by the rarest word of its key
+phrase, where rarity is counted over the whole corpus.  A file looks up the
+indexed words it holds; every posting says where the key phrase would have to
+start, and there it must stand word for word.  The other words of the notice may
+be missing or differ: the share of the notice's words found around the key
+phrase is the score.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Opening words of public licence notices: label, notice, key phrase that must stand in it.
+#: Opening words of public licence notices: label, notice, and the key phrase of it that names the licence.
 TEMPLATES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license version 2"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "source and binary forms"),
@@ -41,7 +41,6 @@ TEMPLATES = [
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla public license"),
 ]
 
-RARE_WORDS = 3
 SLACK = 2
 
 _LABELLED = pa.struct(
@@ -66,11 +65,11 @@ def _words(text: str) -> list[bytes]:
 
 
 def word_rarity(docs: DataFrame, templates: list[tuple[str, str, str]]) -> dict[bytes, float]:
-    """Inverse document frequency, over all ``docs``, of every word in the templates.
+    """Inverse document frequency, over all ``docs``, of every word in the templates' key phrases.
 
-    The result has one entry per template word, whatever the corpus' size.
+    The result has one entry per such word, whatever the corpus' size.
     """
-    vocabulary = {w for _, notice, _ in templates for w in _words(notice)}
+    vocabulary = {w for _, _, key in templates for w in _words(key)}
 
     def known(texts: pa.Array) -> pa.Array:
         found = [[w.decode() for w in vocabulary.intersection(letter_words(t or b""))] for t in texts.to_pylist()]
@@ -94,46 +93,27 @@ def phrase_places(joined: bytes, phrase: bytes) -> list[int]:
 
 
 class LicenceIndex:
-    """Templates by rare word and position."""
+    """Templates by the rarest word of their key phrase."""
 
     def __init__(self, templates: list[tuple[str, str, str]], phrases: dict[str, str], rarity: dict[bytes, float]):
         self.phrases = [(b" %b " % b" ".join(_words(p)), label) for p, label in phrases.items()]
-        self.templates = [(label, _words(notice), b" %b " % b" ".join(_words(key))) for label, notice, key in templates]
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        self.needed: list[int] = []
-        for number, (_, notice, _) in enumerate(self.templates):
-            rare = sorted(set(notice), key=lambda w: (-rarity[w], w))[:RARE_WORDS]
-            self.needed.append(len(rare))
-            for place, word in enumerate(notice):
-                if word in rare:
-                    self.postings[word].append((number, place))
-        self.rarity = {w: rarity[w] for w in self.postings}
+        self.templates = [(label, _words(notice), _words(key)) for label, notice, key in templates]
+        self.postings: dict[bytes, list[tuple[int, int, int]]] = defaultdict(list)
+        for number, (_, notice, key) in enumerate(self.templates):
+            place = max(range(len(key)), key=lambda i: (rarity[key[i]], -i))
+            before = next((i for i in range(len(notice)) if notice[i : i + len(key)] == key), 0)
+            self.postings[key[place]].append((number, place, before))
 
     def starts(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """Template numbers with the word numbers where all their rare words agree on a start."""
-        present = sorted(self.rarity.keys() & set(words), key=lambda w: (-self.rarity[w], w))
-        postings: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for word in present:
-            for number, place in self.postings[word]:
-                postings[number][word].append(place)
-        complete = {n: by for n, by in postings.items() if len(by) == self.needed[n]}
-        if not complete:
-            return
-        wanted = {w for by in complete.values() for w in by}
-        places: dict[bytes, list[int]] = defaultdict(list)
-        for i, word in enumerate(words):
-            if word in wanted:
-                places[word].append(i)
-        for number, by in complete.items():
-            agreed: set[int] | None = None
-            for word, inside in by.items():
-                found = {i - place for i in places[word] for place in inside}
-                near = {s + d for s in found for d in range(-SLACK, SLACK + 1)}
-                agreed = found if agreed is None else agreed & near
-                if not agreed:
-                    break
-            for start in sorted(agreed or ()):
-                yield number, start
+        """Template numbers with the word numbers where the notice would start, for every key phrase in ``words``."""
+        for word in self.postings.keys() & set(words):
+            at = -1
+            for _ in range(words.count(word)):
+                at = words.index(word, at + 1)
+                for number, place, before in self.postings[word]:
+                    key, first = self.templates[number][2], at - place
+                    if first >= 0 and words[first : first + len(key)] == key:
+                        yield number, first - before
 
     def label(self, text: bytes | None) -> dict:
         words = letter_words(text or b"")
@@ -143,12 +123,10 @@ class LicenceIndex:
         every = [p for found in places.values() for p in found]
         labels, score = set(base), 1.0 if base else 0.0
         for number, start in self.starts(words):
-            label, notice, key = self.templates[number]
-            window = words[max(0, start - SLACK) : max(0, start + len(notice) + SLACK)]
-            if key in b" %b " % b" ".join(window):
-                labels.add(label)
-                inside = set(window)
-                score = max(score, sum(w in inside for w in notice) / len(notice))
+            label, notice, _ = self.templates[number]
+            inside = set(words[max(0, start - SLACK) : start + len(notice) + SLACK])
+            labels.add(label)
+            score = max(score, sum(w in inside for w in notice) / len(notice))
         return {
             "n_words": len(words),
             "n_base": len(every),
@@ -170,7 +148,7 @@ def licence_labels(
     ``n_base`` counts the places of the fixed ``phrases``, ``first_word`` and
     ``last_word`` are the smallest and largest word number of such a place
     (null without any) and ``base_labels`` their labels.  ``labels`` adds those
-    of the ``templates`` found; both are distinct, sorted and joined by commas.
+    of the ``templates`` whose key phrase stands in the text; both are distinct, sorted and joined by commas.
     ``score`` is the best share of a notice found in place, 1 for a fixed phrase.
 
     Null and empty texts have no words and no labels; repeated rows give a row

@@ -89,6 +89,22 @@ def test_licence_phrases_and_notices(spark):
     assert licences.licence_labels(no_documents(spark)).count() == 0
 
 
+def test_reworded_licence_notices(spark):
+    wanted = {
+        "This project is licensed under the MIT License": "mit",
+        "CC BY-NC 3.0": "cc-by,cc-by-nc",
+        "CC BY-SA 3.0": "cc-by,cc-by-sa",
+        "Apache License (Version 2)": "apache-2.0",
+        "see the Mozilla Public License": "mpl-2.0",
+        "we permit licensed summit license": "",
+    }
+    # The many other texts make the words around the key phrases rare or common.
+    texts = [*wanted, *["under the license of 3 and 0"] * 20, "released 4"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["labels"] for r in licences.licence_labels(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(wanted)} == wanted
+
+
 def quality_model(text):
     text = text or ""
     own = PLAIN.findall(text)
