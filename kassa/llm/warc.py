@@ -154,6 +154,10 @@ class WarcParser:
         self.buffer += data
         while True:
             if self.fields is None:
+                # A file's last payload may end in a line end, which Spark then reads as a row of its own:
+                # the separator added to that row is one more than the file has.
+                if self.buffer == END.encode():
+                    self.buffer.clear()
                 end = self.buffer.find(END.encode())
                 if end < 0:
                     return

@@ -67,6 +67,16 @@ def test_archives_read_back(spark, tmp_path):
     assert warc.read_warc(spark, f"{path}-empty").count() == 0
 
 
+@pytest.mark.parametrize("segment_bytes", [4, warc.SEGMENT_BYTES])
+def test_archives_that_end_in_a_line_end(spark, tmp_path, segment_bytes):
+    # Made-up pages, each alone in its archive file.
+    for i, html in enumerate(["<p>x</p>\r\n", "\r\n", "x\r\n\r\n\r\n", "x\r\n\r\n"]):
+        path = str(tmp_path / f"archive-{i}")
+        warc.write_warc(spark.createDataFrame([(i, "http://h/", html)], "page_id bigint, url string, html string"), path, segment_bytes=segment_bytes)
+        chunks = warc.read_warc(spark, path).orderBy("chunk").collect()
+        assert b"".join(r["payload"] for r in chunks) == html.encode()
+
+
 def vocabulary(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
