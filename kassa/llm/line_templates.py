@@ -103,8 +103,7 @@ def without_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, **optio
 
     All columns stay; ``n_lines`` (lines with a word), ``n_dropped`` and
     ``emptied`` are added and replace columns of these names.  ``emptied`` says
-    that lines were dropped and none of ``min_words`` words is left, as in a
-    copy of another document.
+    that lines were dropped and no word is left, as in a copy of another document.
 
     The document with the smallest ``doc_id`` keeps a recurring line, and repeats
     within one document are not touched.  Lines of fewer than ``min_words``
@@ -129,10 +128,6 @@ def without_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, **optio
         joined.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(worded).cast("bigint"))
         .withColumn("n_dropped", F.greatest(F.coalesce(F.size("_lines"), F.lit(0)), F.lit(0)).cast("bigint"))
         .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-        .withColumn(
-            "emptied",
-            (F.col("n_dropped") > 0)
-            & ~F.exists(F.split("text", "\n"), lambda line: F.size(split_plain(line)) >= min_words),
-        )
+        .withColumn("emptied", (F.col("n_dropped") > 0) & ~F.col("text").rlike(NOT_WHITE))
         .drop("_of", "_text", "_lines")
     )

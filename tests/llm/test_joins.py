@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import corpus_pipeline
 from kassa.llm import jaccard_join, jobs, line_templates, url_rules
 from kassa.llm.components import connected_components
 from tests.llm.odd_rows import PROSE, no_documents, odd_documents
@@ -95,12 +96,21 @@ def test_recurring_lines_stay_in_the_first_document(spark):
         5: "Yes.",
         9: "",
     }
-    assert {i for i, r in got.items() if r["emptied"]} == {3, 5, 9}
+    assert {i for i, r in got.items() if r["emptied"]} == {3, 9}
     assert (got[2]["n_lines"], got[2]["n_dropped"], got[7]["n_lines"]) == (3, 2, 0)
     assert line_templates.without_recurring_lines(odd_documents(spark)).count() == 11
     assert line_templates.without_recurring_lines(no_documents(spark)).count() == 0
 
 
+def test_documents_of_short_lines_outlive_a_shared_footer(spark):
+    footer = "Subscribe to our weekly letter for more stories like this one"
+    verse = "So much depends\nupon\n\na red wheel\nbarrow"
+    texts = {1: f"{PROSE}\n{footer}", 2: f"{verse}\n{footer}", 3: f" \n{footer}"}
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], "doc_id bigint, text string, n_chars bigint")
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.drop_recurring_lines(spark, docs, "").collect()}
+    assert got == {1: (texts[1], len(texts[1])), 2: (verse, len(verse))}
+
+
 def judge_model(url, rules):
     if url is None or "://" not in url:
         return "", "", None, "allow"
