@@ -4,7 +4,9 @@ As in a log parser's tree of fixed depth, a line's place is given by its number
 of words and its leading words, with numbers taken as variable.  Lines in one
 leaf that agree with the leaf's most frequent line in most positions are that
 line with some fields filled in differently.  A template that occurs in several
-documents is kept in the first of them and dropped from the others.
+documents is kept in the first of them and dropped from the others.  Lines of a
+few words recur by chance and say little about their fields, so they are compared
+as they stand and have to occur in more documents.
 Everything here is Spark expressions; no Python runs on the executors.
 """
 
@@ -14,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.llm.scratch import stored
-from kassa.llm.words import NOT_WHITE, let, split_plain
+from kassa.llm.words import NOT_WHITE, WHITE, let, split_plain
 
 LEADING_WORDS = 4
 MIN_WORDS = 5
 SIMILARITY = 0.7
+#: A line of fewer than MIN_WORDS words is boilerplate when at least this many documents have it.
+SHORT_LINE_DOCUMENTS = 20
 FIELD = "<*>"
 
 
@@ -28,20 +32,27 @@ def template_words(line: Column) -> Column:
 
 
 def parsed_lines(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """Leaf and template of every line of at least ``min_words`` words."""
+    """Leaf and template of every line with a word.
 
-    def parsed(words: Column) -> Column:
+    Lines of fewer than ``min_words`` words have no leaf; their template is the line itself.
+    """
+
+    def parsed(line: Column, words: Column) -> Column:
+        long = F.size(words) >= min_words
         return F.struct(
             F.size(words).alias("words"),
-            F.xxhash64(F.size(words), F.slice(words, 1, leading)).alias("leaf"),
-            F.xxhash64(words).alias("template"),
+            F.when(long, F.xxhash64(F.size(words), F.slice(words, 1, leading))).alias("leaf"),
+            F.when(long, F.xxhash64(words)).otherwise(F.xxhash64(F.btrim(line, F.lit(WHITE)))).alias("template"),
         )
 
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
     return (
-        lines.select("doc_id", "text_id", "n", let(template_words(F.col("line")), parsed).alias("p"))
+        lines.select(
+            "doc_id", "text_id", "n", let(template_words(F.col("line")), lambda words: parsed(F.col("line"), words)).alias("p")
+        )
         .select("doc_id", "text_id", "n", "p.*")
-        .filter(F.col("words") >= min_words)
+        .filter("words > 0")
+        .drop("words")
     )
 
 
@@ -73,13 +84,32 @@ def filled_templates(docs: DataFrame, templates: DataFrame, similarity: float) -
     )
 
 
+def recurring_short_lines(lines: DataFrame, documents: int) -> DataFrame:
+    """Short lines that at least ``documents`` documents have: ``template`` and ``keeper``, the first of these."""
+    return (
+        lines.filter("leaf IS NULL")
+        .select("template", "doc_id")
+        .distinct()
+        .groupBy("template")
+        .agg(F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("documents"))
+        .filter(F.col("documents") >= documents)
+        .select(F.lit(True).alias("short"), "template", "keeper")
+    )
+
+
 def recurring_lines(
-    docs: DataFrame, leading: int = LEADING_WORDS, min_words: int = MIN_WORDS, similarity: float = SIMILARITY
+    docs: DataFrame,
+    leading: int = LEADING_WORDS,
+    min_words: int = MIN_WORDS,
+    similarity: float = SIMILARITY,
+    short_line_documents: int = SHORT_LINE_DOCUMENTS,
 ) -> DataFrame:
     """Numbers (from 0) of the lines to drop: ``doc_id``, ``text_id`` (a hash of the text) and ``lines``."""
     lines = stored(parsed_lines(docs, leading, min_words))
     templates = stored(
-        lines.groupBy("leaf", "template").agg(
+        lines.filter("leaf IS NOT NULL")
+        .groupBy("leaf", "template")
+        .agg(
             F.count(F.lit(1)).alias("lines"),
             F.min(F.struct("doc_id", "text_id", "n")).alias("first"),
             F.min("doc_id").alias("low"),
@@ -89,9 +119,11 @@ def recurring_lines(
     filled = filled_templates(docs, templates, similarity)
     general = templates.join(filled, "template", "left").withColumn("general", F.coalesce("general", "template"))
     recurring = general.groupBy("general").agg(F.min("low").alias("keeper"), F.max("high").alias("high")).filter("keeper < high")
-    dropped = stored(general.join(recurring, "general").select("template", "keeper"))
+    long = general.join(recurring, "general").select(F.lit(False).alias("short"), "template", "keeper")
+    dropped = stored(long.unionByName(recurring_short_lines(lines, max(2, short_line_documents))))
     return (
-        lines.join(dropped, "template")
+        lines.withColumn("short", F.col("leaf").isNull())
+        .join(dropped, ["short", "template"])
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "text_id")
         .agg(F.collect_set("n").alias("lines"))
@@ -106,9 +138,10 @@ def without_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, **optio
     that lines were dropped and no word is left, as in a copy of another document.
 
     The document with the smallest ``doc_id`` keeps a recurring line, and repeats
-    within one document are not touched.  Lines of fewer than ``min_words``
-    words are never dropped.  Null and empty texts stay as they are.  Rows that
-    repeat a ``doc_id`` count as one document.
+    within one document are not touched.  A line of fewer than ``min_words``
+    words is dropped only where the same line stands in ``short_line_documents``
+    documents or more.  Null and empty texts stay as they are.  Rows that repeat
+    a ``doc_id`` count as one document.
     """
     found = recurring_lines(docs, min_words=min_words, **options).select(
         F.col("doc_id").alias("_of"), F.col("text_id").alias("_text"), F.col("lines").alias("_lines")

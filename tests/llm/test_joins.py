@@ -102,6 +102,16 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert line_templates.without_recurring_lines(no_documents(spark)).count() == 0
 
 
+def test_short_lines_that_many_documents_have(spark):
+    own = [f"{i} is the only number in this text" if i % 2 else f"Chapter {i}" for i in range(30)]
+    texts = [f"{line}\n All rights reserved.\r" + "\nYes." * (i < 19) for i, line in enumerate(own)]
+    docs = spark.createDataFrame([*enumerate(texts), (18, f"{texts[18]}\nYes.")], "doc_id bigint, text string")
+    got = line_templates.without_recurring_lines(docs).collect()
+    assert {r["doc_id"] for r in got if "reserved" in r["text"]} == {0}
+    assert sum("Yes." in r["text"] for r in got) == 20
+    assert sum("Chapter" in r["text"] for r in got) == 16
+
+
 def test_documents_of_short_lines_outlive_a_shared_footer(spark):
     footer = "Subscribe to our weekly letter for more stories like this one"
     verse = "So much depends\nupon\n\na red wheel\nbarrow"
