@@ -3,7 +3,8 @@
 As in a log parser's tree of fixed depth, a line's place is given by its number
 of words and its leading words, with numbers taken as variable.  Lines in one
 leaf that agree with the leaf's most frequent line in most positions are that
-line with some fields filled in differently.  A template that occurs in several
+line with some fields filled in differently; the lines left over are compared
+with the most frequent one among them, and so on.  A template that occurs in several
 documents is kept in the first of them and dropped from the others.  Lines of a
 few words recur by chance and say little about their fields, so they are compared
 as they stand and have to occur in more documents.
@@ -24,6 +25,8 @@ SIMILARITY = 0.7
 #: A line of fewer than MIN_WORDS words is boilerplate when at least this many documents have it.
 SHORT_LINE_DOCUMENTS = 20
 FIELD = "<*>"
+#: General templates looked for in a leaf at a time.
+MODELS = 32
 
 
 def template_words(line: Column) -> Column:
@@ -56,33 +59,60 @@ def parsed_lines(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
     )
 
 
-def filled_templates(docs: DataFrame, templates: DataFrame, similarity: float) -> DataFrame:
-    """Templates that are their leaf's most frequent one with other fields: ``template`` and ``general``.
+def filled_templates(docs: DataFrame, templates: DataFrame, similarity: float, models: int = MODELS) -> DataFrame:
+    """Templates that are a more frequent one of their leaf with other fields: ``template`` and ``general``.
 
     Only leaves with several templates are looked at; the words of each template
-    are read again from one document that has it.
+    are read again from one document that has it.  Each pass finds up to
+    ``models`` general templates a leaf, and passes go on until every template is
+    general or belongs to one that is.
     """
-    leaves = templates.groupBy("leaf").agg(
-        F.count(F.lit(1)).alias("kinds"), F.max(F.struct("lines", "template")).alias("most")
-    )
-    mixed = templates.join(leaves.filter("kinds > 1").select("leaf", "most.template").withColumnRenamed("template", "general"), "leaf")
-    worded = stored(
-        mixed.select("leaf", "template", "general", "first.*")
+    mixed = templates.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("leaf")
+    rest = stored(
+        templates.join(mixed, "leaf")
+        .select("leaf", "template", "lines", "first.*")
         .join(docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text"), ["doc_id", "text_id"])
-        .select(
-            "leaf", "template", "general", template_words(F.get(F.split("text", "\n"), F.col("n"))).alias("words")
-        )
+        .select("leaf", "template", "lines", template_words(F.get(F.split("text", "\n"), F.col("n"))).alias("words"))
         .dropDuplicates(["leaf", "template"])
     )
-    general = worded.filter("template = general").select("leaf", F.col("words").alias("model"))
-    same = F.size(F.filter(F.zip_with("words", "model", lambda a, b: a == b), lambda equal: equal))
-    return (
-        worded.filter("template != general")
-        .join(general, "leaf")
-        .filter(same >= similarity * F.size("words"))
-        .select("template", "general")
+    found = rest.select("template", F.col("template").alias("general")).limit(0)
+    while not rest.isEmpty():
+        matched = stored(
+            rest.join(general_templates(rest, similarity, models), "leaf").withColumn(
+                "general",
+                F.get(F.filter("models", lambda m: alike(F.col("words"), m["words"], similarity)), F.lit(0))["template"],
+            )
+        )
+        found = found.unionByName(matched.filter("general != template").select("template", "general"))
+        rest = matched.filter("general IS NULL").select(*rest.columns)
+    return found
+
+
+def alike(words: Column, model: Column, similarity: float) -> Column:
+    """Whether two lines of equally many words agree in most positions."""
+    same = F.filter(F.zip_with(words, model, lambda a, b: a == b), lambda equal: equal)
+    return F.size(same) >= similarity * F.size(words)
+
+
+def general_templates(templates: DataFrame, similarity: float, models: int) -> DataFrame:
+    """The most frequent templates of each leaf, of which no two are alike: ``leaf`` and ``models``.
+
+    A leaf's templates are dealt into ``models`` parts by hash and the most
+    frequent of each part stand for it, so a full leaf needs no sorting.
+    """
+    most = (
+        templates.groupBy("leaf", F.pmod("template", F.lit(models)).alias("part"))
+        .agg(F.max(F.struct("lines", "template", "words")).alias("most"))
+        .groupBy("leaf")
+        .agg(F.sort_array(F.collect_list("most"), asc=False).alias("most"))
     )
 
+    def added(chosen: Column, one: Column) -> Column:
+        known = F.exists(chosen, lambda m: alike(one["words"], m["words"], similarity))
+        return F.when(known, chosen).otherwise(F.concat(chosen, F.array(one)))
+
+    return most.select("leaf", F.aggregate("most", F.filter("most", lambda m: F.lit(False)), added).alias("models"))
+
 
 def recurring_short_lines(lines: DataFrame, documents: int) -> DataFrame:
     """Short lines that at least ``documents`` documents have: ``template`` and ``keeper``, the first of these."""
@@ -103,6 +133,7 @@ def recurring_lines(
     min_words: int = MIN_WORDS,
     similarity: float = SIMILARITY,
     short_line_documents: int = SHORT_LINE_DOCUMENTS,
+    models: int = MODELS,
 ) -> DataFrame:
     """Numbers (from 0) of the lines to drop: ``doc_id``, ``text_id`` (a hash of the text) and ``lines``."""
     lines = stored(parsed_lines(docs, leading, min_words))
@@ -116,7 +147,7 @@ def recurring_lines(
             F.max("doc_id").alias("high"),
         )
     )
-    filled = filled_templates(docs, templates, similarity)
+    filled = filled_templates(docs, templates, similarity, models)
     general = templates.join(filled, "template", "left").withColumn("general", F.coalesce("general", "template"))
     recurring = general.groupBy("general").agg(F.min("low").alias("keeper"), F.max("high").alias("high")).filter("keeper < high")
     long = general.join(recurring, "general").select(F.lit(False).alias("short"), "template", "keeper")

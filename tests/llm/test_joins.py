@@ -102,6 +102,15 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert line_templates.without_recurring_lines(no_documents(spark)).count() == 0
 
 
+def test_a_leaf_holds_several_templates(spark):
+    forms = ["in from the office in town", "out after one long quiet day", "some work on that old machine"]
+    lines = [f"the new user has logged {form} {name}" for form in forms for name in ("ann", "bob", "cem", "dee")]
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id bigint, text string")
+    for models in (1, 32):
+        templates = line_templates.recurring_lines(docs, models=models)
+        assert {r["doc_id"] for r in templates.collect()} == set(range(12)) - {0, 4, 8}
+
+
 def test_short_lines_that_many_documents_have(spark):
     own = [f"{i} is the only number in this text" if i % 2 else f"Chapter {i}" for i in range(30)]
     texts = [f"{line}\n All rights reserved.\r" + "\nYes." * (i < 19) for i, line in enumerate(own)]
