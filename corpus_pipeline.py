@@ -36,9 +36,23 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = jaccard_join.near_duplicate_components(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the first document of each group of near duplicates.
+
+    Of rows that repeat a ``doc_id``, the one with the smallest text is kept
+    and compared.  Rows without a ``doc_id`` are compared with nothing and all stay.
+    """
+    repeated = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    one_each = stored(
+        docs.join(repeated, "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.min(F.struct("text", *others)).alias("row"))
+        .select("doc_id", "row.*")
+        .select(*docs.columns)
+    )
+    single = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(one_each)
+    groups = jaccard_join.near_duplicate_components(single.filter("doc_id IS NOT NULL"))
+    return single.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
