@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.llm import decontamination, jaccard_join, language_id, licences, line_templates, packing, quality_rules, url_rules, warc
+from kassa.llm import decontamination, jaccard_join, language_id, licences, line_templates, packing, quality_rules, simhash, url_rules, warc
 from kassa.session import scratch_path
 
 #: Host, path and verdict of the crawl's URL rules.
@@ -82,3 +82,8 @@ def documents_without_recurring_lines(spark: SparkSession, base: str) -> DataFra
     """Every document's text without the lines that earlier documents have."""
     documents = read(spark, base, "documents").select("doc_id", "text")
     return line_templates.without_recurring_lines(documents)
+
+
+def similar_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits at most."""
+    return simhash.similar_fingerprints(read(spark, base, "documents"))

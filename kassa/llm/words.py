@@ -8,6 +8,8 @@ so a word never changes its length in bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,3 +49,13 @@ def split_plain(text: Column) -> Column:
     """The plain words of ``text`` as an array, in their own case (null text: none)."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
+def stretches(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """``text`` in stretches of about ``size`` bytes, cut at blanks, so that long texts need little memory."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
