@@ -108,7 +108,7 @@ def test_crowded_cells_keep_all_links(spark, monkeypatch):
     table = spark.createDataFrame([(p,) for p in prints], "print bigint")
     links = [(a, b) for a, b in itertools.combinations(prints, 2) if ((a ^ b) & ((1 << 64) - 1)).bit_count() <= 3]
     expected = components_model(links)
-    for cell in (8, simhash.CELL):
+    for cell in (30, simhash.CELL):
         assert components_model([tuple(r) for r in simhash.close_links(table, cell=cell).collect()]) == expected
     # A walk that holds few node pairs at a time finds the same.
     monkeypatch.setattr(simhash, "FRONTIER", 50)
