@@ -2,8 +2,7 @@
 
 A job reads the tables it needs with explicit schemas, resolves the
 business rules once, and returns its result as a lazy DataFrame.  Jobs that
-write tables return their per-request outcome and, when
-``spark.kassa.output.dir`` is set, also write their new tables there.
+change the shop also write their new tables (see :mod:`kassa.plans.publish`).
 """
 
 from __future__ import annotations
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 
 from kassa.functions.baskets import parse_order_items
 from kassa.functions.rules import load_ruleset, resolve_rules, update_rules
-from kassa.operators import deletes, intake, lifecycle, pricing, quality, upserts
+from kassa.operators import cleaning, deletes, intake, lifecycle, merging, pricing, quality, restock, stockouts, upserts
 from kassa.operators import stock as stock_ops
 from kassa.plans import catalog, daily, lookups, publish, reports
-from kassa.session import scratch_path
+from kassa.session import scratch_path, written
 from kassa.sources import ledger_sink
 from kassa.sources.schemas import LEDGER
 from kassa.sources.tables import load_report, load_tables, normalise_codes, read_export, read_feed, spread
@@ -230,6 +229,15 @@ def nightly_quality_audit(spark: SparkSession, base: str, as_of: dt.datetime = D
     return summary
 
 
+def publish_clean_shop(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Load what satisfies all constraints; list every other row with the stage and the rules it fails."""
+    judged = cleaning.judge_shop(load_tables(spark, base), as_of)
+    clean = {name: cleaning.published(rows) for name, rows in judged.items()}
+    apart = {f"quarantine_{name}": rows.filter("stage IS NOT NULL") for name, rows in judged.items()}
+    publish.publish(spark, "publish_clean_shop", clean | apart)
+    return cleaning.quarantine_report(judged)
+
+
 # ------------------------------------------------------------------- stock
 
 
@@ -292,6 +300,14 @@ def ledger_running_balance(spark: SparkSession, base: str) -> DataFrame:
     return stock_ops.ledger_running_balance(t.ledger)
 
 
+def stockout_periods(spark: SparkSession, base: str) -> DataFrame:
+    """When each product was out of stock, how deep, and how much was asked for meanwhile."""
+    t = load_tables(spark, base)
+    requests = read_feed(spark, base, "order_requests")
+    asked = parse_order_items(spread(requests)).join(requests.select("seq", "received_at"), "seq")
+    return stockouts.stockout_periods(t.ledger, asked)
+
+
 # ------------------------------------------------------------------ intake
 
 
@@ -346,6 +362,19 @@ def place_orders_batch(spark: SparkSession, base: str) -> DataFrame:
     return placed.outcome
 
 
+def restock_and_retry_orders(
+    spark: SparkSession, base: str, note: str = "restock to buffer", as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Place the order requests, restock what ran low, retry the refused; one outcome per valid request."""
+    t, rules = _tables(spark, base)
+    done = restock.restock_and_retry(read_feed(spark, base, "order_requests"), t, rules, note, as_of)
+    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    refused = done.outcome.filter(F.col("outcome").isin("INSUFFICIENT_STOCK", "AMOUNT_OVERFLOW"))
+    tables = {"orders": done.orders, "order_lines": done.lines, "products": done.products, "refused": refused}
+    publish.publish(spark, "restock_and_retry_orders", tables, done.movements, raw_ledger, ["turn", "seq", "product_id"])
+    return done.outcome
+
+
 def assign_new_ids(spark: SparkSession, base: str) -> DataFrame:
     """The dense new ids of accepted orders, their lines and ledger rows."""
     return place_orders(spark, base).ids
@@ -438,6 +467,15 @@ def product_change_feed(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def merge_duplicate_customers(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts that share an email, the customer each becomes part of, and that customer's tier."""
+    t, rules = _tables(spark, base)
+    accounts = written(merging.duplicate_accounts(t.customers))
+    merged = merging.merge_accounts(t, accounts)
+    publish.publish(spark, "merge_duplicate_customers", {"customers": merged.customers, "orders": merged.orders})
+    return reports.merged_customers(t, rules, accounts, as_of)
+
+
 # ----------------------------------------------------------------- lookups
 
 

@@ -17,6 +17,7 @@ from kassa.functions.money import r2, to_money
 from kassa.functions.rules import RuleSet, months_before
 from kassa.functions.time import instant, wall_clock
 from kassa.operators.pricing import line_rate, price_orders
+from kassa.session import written
 from kassa.sources.schemas import RATE
 from kassa.sources.tables import ShopTables
 
@@ -157,6 +158,28 @@ def customer_tiers(t: ShopTables, rules: RuleSet, as_of: dt.datetime) -> DataFra
     )
 
 
+def merged_customers(t: ShopTables, rules: RuleSet, accounts: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Tier of each account before a merge, and spend and tier of the customer it becomes part of.
+
+    ``accounts``: ``customer_id`` and ``survivor_id``.  An order's net amount does not
+    depend on its customer, so the merged spend is the sum over the accounts.
+    """
+    graded = customer_tiers(t, rules, as_of).select("customer_id", "net_spend_in_window", "customer_tier")
+    orders = t.orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    each = written(accounts.join(graded, "customer_id").join(orders, "customer_id", "left"))
+    spend = F.sum("net_spend_in_window").cast("decimal(20,2)")
+    merged = each.groupBy("survivor_id").agg(spend.alias("merged_net_spend"))
+    moved = F.when(F.col("customer_id") == F.col("survivor_id"), 0).otherwise(F.coalesce("_orders", F.lit(0)))
+    return each.join(merged, "survivor_id").select(
+        "customer_id",
+        "survivor_id",
+        moved.cast("bigint").alias("orders_moved"),
+        F.col("customer_tier").alias("old_tier"),
+        "merged_net_spend",
+        _tier(F.col("merged_net_spend"), rules).alias("merged_tier"),
+    )
+
+
 def customer_tiers_after_rule_change(
     t: ShopTables, rules: RuleSet, changed: RuleSet, as_of: dt.datetime
 ) -> DataFrame:
