@@ -16,7 +16,7 @@ from kassa.functions.baskets import parse_order_items
 from kassa.functions.rules import load_ruleset, resolve_rules, update_rules
 from kassa.operators import cleaning, deletes, intake, lifecycle, merging, pricing, quality, restock, stockouts, upserts
 from kassa.operators import stock as stock_ops
-from kassa.plans import catalog, daily, lookups, publish, reports
+from kassa.plans import catalog, daily, lookups, publish, reports, tier_refresh
 from kassa.session import scratch_path, written
 from kassa.sources import ledger_sink
 from kassa.sources.schemas import LEDGER
@@ -446,6 +446,20 @@ def restate_revenue_after_edits(spark: SparkSession, base: str) -> DataFrame:
     return reports.restated_revenue(t, edited, edits.outcome, rules)
 
 
+def refresh_customer_tiers(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customers whose spend or tier moves with a day's new, edited and expired orders."""
+    t, rules = _tables(spark, base)
+    next_day = as_of + dt.timedelta(days=1)
+    since = reports.tier_window_start(next_day, rules)
+    edits = lifecycle.apply_line_changes(t.orders, t.lines, read_feed(spark, base, "line_changes"), rules)
+    placed = place_orders(spark, base, as_of)
+    new = reports.order_nets(t.with_(orders=written(placed.orders), lines=written(placed.lines)), rules, since)
+    changed = tier_refresh.edited_orders(t, edits, rules, since).unionByName(new)
+    state, moved = tier_refresh.refresh(tier_refresh.first_state(t, rules, as_of), changed, rules, next_day)
+    publish.publish(spark, "refresh_customer_tiers", {"tiers": state.customers, "window_orders": state.orders})
+    return moved
+
+
 # ------------------------------------------------------------ master data
 
 

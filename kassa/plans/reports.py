@@ -118,7 +118,8 @@ def tier_window_start(as_of: dt.datetime, rules: RuleSet) -> dt.datetime:
     return months_before(as_of, rules.tier_window_months)
 
 
-def _tier(spend, rules: RuleSet):
+def tier_of(spend: Column, rules: RuleSet) -> Column:
+    """Gold, Silver or Bronze for a net spend."""
     return (
         F.when(spend >= rules.lit("tier_gold_min"), F.lit("Gold"))
         .when(spend >= rules.lit("tier_silver_min"), F.lit("Silver"))
@@ -126,10 +127,15 @@ def _tier(spend, rules: RuleSet):
     )
 
 
+def order_nets(t: ShopTables, rules: RuleSet, start: dt.datetime) -> DataFrame:
+    """``order_id``, ``customer_id``, ``placed_at`` and ``net_amount`` of the live orders from ``start`` on."""
+    summary = _summary(_live_orders(t, start), t, rules, window=True)
+    return summary.select("order_id", "customer_id", "placed_at", "net_amount")
+
+
 def _spend_in_window(t: ShopTables, rules: RuleSet, start: dt.datetime) -> DataFrame:
     """Net spend and order count per customer from ``start`` on (no upper bound)."""
-    summary = _summary(_live_orders(t, start), t, rules, window=True)
-    return summary.groupBy("customer_id").agg(
+    return order_nets(t, rules, start).groupBy("customer_id").agg(
         F.sum("net_amount").alias("spend"),
         F.count(F.lit(1)).alias("orders"),
     )
@@ -153,7 +159,7 @@ def customer_tiers(t: ShopTables, rules: RuleSet, as_of: dt.datetime) -> DataFra
             "is_active",
             net.alias("net_spend_in_window"),
             F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders_in_window"),
-            _tier(net, rules).alias("customer_tier"),
+            tier_of(net, rules).alias("customer_tier"),
         )
     )
 
@@ -176,7 +182,7 @@ def merged_customers(t: ShopTables, rules: RuleSet, accounts: DataFrame, as_of:
         moved.cast("bigint").alias("orders_moved"),
         F.col("customer_tier").alias("old_tier"),
         "merged_net_spend",
-        _tier(F.col("merged_net_spend"), rules).alias("merged_tier"),
+        tier_of(F.col("merged_net_spend"), rules).alias("merged_tier"),
     )
 
 
@@ -205,8 +211,8 @@ def customer_tiers_after_rule_change(
     joined = t.customers.select("customer_id").join(per, "customer_id", "left")
     old_net = F.coalesce("old_spend", zero).cast("decimal(20,2)")
     new_net = F.coalesce("new_spend", zero).cast("decimal(20,2)")
-    old_tier = _tier(old_net, rules)
-    new_tier = _tier(new_net, changed)
+    old_tier = tier_of(old_net, rules)
+    new_tier = tier_of(new_net, changed)
     return joined.select(
         "customer_id",
         old_net.alias("old_net_spend"),
