@@ -32,6 +32,8 @@ PERCENT = 80
 ORDERS_SHARED = 6
 MISSED = 1e-9
 BLOCK_BYTES = 64 << 20
+#: Size of the bitmap of candidates that is sent to all tasks: at most a million 64-bit words.
+BITMAP_BITS = 1 << 26
 
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -145,19 +147,37 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             label[np.isin(label, joined)] = joined[0]
 
 
+def texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` (node, root) with their texts.
+
+    Documents first have to hit a bitmap of the members' hashed ids, so that few
+    other texts are shuffled.  The bitmap has a fixed size: with very many members it
+    only lets more texts through.
+    """
+
+    def place(node: Column) -> tuple[Column, Column]:
+        bit = F.xxhash64(node).bitwiseAND(F.lit(BITMAP_BITS - 1))
+        return F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(F.lit(63)).cast("int"))
+
+    word, bit = place(F.col("node"))
+    bitmap = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word, bit = place(F.col("doc_id"))
+    likely = (
+        docs.select("doc_id", F.col("text").cast("binary").alias("text"), word.alias("word"), bit.alias("bit"))
+        .join(F.broadcast(bitmap), "word")
+        .filter(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    )
+    return likely.join(members, F.col("doc_id") == F.col("node")).select("root", "node", "text")
+
+
 def exact_links(docs: DataFrame, candidates: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the documents of each candidate group as all their links would.
 
     A group whose texts exceed ``block_bytes`` is dealt into blocks, and every
     two blocks meet in one task, so the texts in a task stay bounded.
     """
-    # Written first: Spark then knows how few they are and need not shuffle every text to find theirs.
     members = stored(candidates.select("node", "root").union(candidates.select("root", "root").distinct()))
-    texts = stored(
-        docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
-            members, F.col("doc_id") == F.col("node")
-        ).select("root", "node", "text")
-    )
+    texts = stored(texts_of(docs, members))
     blocks = texts.groupBy("root").agg(F.ceil(F.sum(F.octet_length("text")) / block_bytes).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))).cast("int")
     dealt = (
