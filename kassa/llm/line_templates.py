@@ -161,7 +161,7 @@ def recurring_lines(
     )
 
 
-def without_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, **options) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, most: float = 1, **options) -> DataFrame:
     """``docs`` with lines that earlier documents have taken out of ``text``.
 
     All columns stay; ``n_lines`` (lines with a word), ``n_dropped`` and
@@ -171,7 +171,9 @@ def without_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, **optio
     The document with the smallest ``doc_id`` keeps a recurring line, and repeats
     within one document are not touched.  A line of fewer than ``min_words``
     words is dropped only where the same line stands in ``short_line_documents``
-    documents or more.  Null and empty texts stay as they are.  Rows that repeat
+    documents or more.  A text that would lose more than the share ``most`` of its
+    characters, but not all words, is left whole: it is rather a near copy of
+    another one than a text with boilerplate.  Null and empty texts stay as they are.  Rows that repeat
     a ``doc_id`` count as one document.
     """
     found = recurring_lines(docs, min_words=min_words, **options).select(
@@ -190,8 +192,10 @@ def without_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, **optio
     worded = F.size(F.filter(every, lambda line: line.rlike(NOT_WHITE)))
     return (
         joined.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(worded).cast("bigint"))
-        .withColumn("n_dropped", F.greatest(F.coalesce(F.size("_lines"), F.lit(0)), F.lit(0)).cast("bigint"))
-        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+        .withColumn("_left", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+        .withColumn("_whole", (F.length("_left") < (1 - most) * F.length("text")) & F.col("_left").rlike(NOT_WHITE))
+        .withColumn("n_dropped", F.when(F.col("_lines").isNull() | F.col("_whole"), 0).otherwise(F.size("_lines")).cast("bigint"))
+        .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(F.col("_left")))
         .withColumn("emptied", (F.col("n_dropped") > 0) & ~F.col("text").rlike(NOT_WHITE))
-        .drop("_of", "_text", "_lines")
+        .drop("_of", "_text", "_lines", "_left", "_whole")
     )
