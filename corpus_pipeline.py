@@ -18,6 +18,9 @@ from kassa.llm.scratch import stored
 #: A document belongs to a language that makes up at least this share of its words.
 MIN_LANGUAGE_SHARE = 1 / 3
 
+#: A text that would lose more than this to line deduplication is left to the search for near duplicates.
+MOST_RECURRING = 0.8
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents in no known language, and name the language where it is missing."""
@@ -30,8 +33,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take out lines that earlier documents have, and documents of which nothing else is left."""
-    left = line_templates.without_recurring_lines(docs).filter(~F.coalesce("emptied", F.lit(False)))
+    """Take out lines that earlier documents have, and documents of which nothing else is left.
+
+    Near copies of other documents stay whole: the next stage finds them by their full
+    text, where only scraps would be left of them.
+    """
+    left = line_templates.without_recurring_lines(docs, most=MOST_RECURRING).filter(~F.coalesce("emptied", F.lit(False)))
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
