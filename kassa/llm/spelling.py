@@ -39,7 +39,7 @@ GROUPS = 8
 COUNTED = 1 << 19
 NODE_WORDS = 1 << 16
 #: Pairs so few that they are compared at once.
-FEW_PAIRS = 32
+FEW_PAIRS = 16
 
 
 def letter_runs(text: str) -> Iterator[list[bytes]]:
@@ -53,15 +53,16 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
     ship_package(docs.sparkSession)
 
     def handed_on(counts: Counter) -> pa.RecordBatch:
-        words = [w.decode("latin-1") for w in counts]
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        found = [(w.decode("latin-1"), n) for w, n in counts.items() if len(w) >= min_letters]
+        columns = [pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
                 for runs in letter_runs(text.as_py() or ""):
-                    counts.update(w for w in runs if len(w) >= min_letters)
+                    counts.update(runs)
                 if len(counts) >= COUNTED:
                     yield handed_on(counts)
                     counts = Counter()
@@ -119,16 +120,27 @@ def near_pairs(
                 if one_edit_apart(visitor[0], word[0]):
                     yield visitor, word
         return
-    below, there = defaultdict(list), defaultdict(list)
-    for side, nodes in ((visitors, below), (words, there)):
-        for entry in side:
-            nodes[entry[0].count(letters[0])].append(entry)
+    below, there = by_count(visitors, letters[0]), by_count(words, letters[0])
     for count, own in below.items():
         for change, more, less in ((0, surplus, deficit), (1, surplus - 1, deficit), (-1, surplus, deficit - 1)):
-            if min(more, less) >= 0 and count + change in there:
+            if more >= 0 and less >= 0 and count + change in there:
                 yield from near_pairs(own, there[count + change], letters[1:], more, less)
 
 
+def by_count(words: list[tuple], letter: str) -> dict[int, list[tuple]]:
+    """The words with each number of ``letter``."""
+    counts = defaultdict(list)
+    for entry in words:
+        counts[entry[0].count(letter)].append(entry)
+    return counts
+
+
+def splitting_letters(words: list[tuple]) -> list[str]:
+    """The letters of ``words``, those first that about half of the words have: they split them best."""
+    having = Counter(letter for word, _ in words for letter in set(word))
+    return sorted(having, key=lambda letter: (abs(2 * having[letter] - len(words)), letter))
+
+
 def near_words(words: DataFrame, node_words: int = NODE_WORDS) -> DataFrame:
     """Every word of ``words`` (word, n) with each word one edit away (``near``, ``near_n``)."""
     ship_package(words.sparkSession)
@@ -163,7 +175,7 @@ def near_words(words: DataFrame, node_words: int = NODE_WORDS) -> DataFrame:
                 if role < 0:
                     own += entries[start:end]
                 elif own:
-                    letters = letters or sorted(set("".join(w for w, _ in own)))
+                    letters = letters or splitting_letters(own)
                     for visitor, word in near_pairs(entries[start:end], own, letters):
                         yield *visitor, *word
                         if role:
