@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.llm.language_crf import LanguageModel, posteriors, train
+from kassa.llm.scratch import stored
 from kassa.llm.words import let, split_plain
 from kassa.session import ship_package
 
@@ -21,6 +22,7 @@ CHAIN_WORDS = 128
 BATCH_WORDS = 200_000
 KNOWN_WORDS = 500_000
 
+#: Runs of letters, apart from a few signs like fractions and raised digits.
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 LANGUAGE = "struct<lang_pred:string,score:double,shares:map<string,double>>"
@@ -31,18 +33,24 @@ _LANGUAGE = pa.struct(
 
 def text_words(text: str | None) -> list[str]:
     """Lower-cased runs of letters."""
-    return _LETTERS.findall(text.lower()) if text else []
+    words = _LETTERS.findall(text.lower()) if text else []
+    if not words or "".join(words).isalpha():
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def labelled_sample(labelled: DataFrame, per_language: int, words: int) -> list[tuple[str, list[bytes]]]:
     """Up to ``per_language`` passages of ``words`` words for each language.
 
-    Documents and the place in each are picked by hash.  Ids are ranked first,
-    so no text moves but that of the documents picked.
+    Documents and the place in each are picked by hash.  Ids are ranked first and
+    the few picked go to all tasks, so no text moves but the passages.  Rows that
+    repeat an id give one passage; rows without an id give none.
     """
     picked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
+    chosen = stored(
         labelled.select("doc_id", "lang")
+        .filter("doc_id IS NOT NULL")
+        .distinct()
         .withColumn("n", F.row_number().over(picked))
         .filter(F.col("n") <= per_language)
         .select("doc_id", "lang")
@@ -52,8 +60,11 @@ def labelled_sample(labelled: DataFrame, per_language: int, words: int) -> list[
         places = F.greatest(F.size(all_words) - words, F.lit(0)) + 1
         return F.slice(all_words, F.pmod(F.xxhash64("doc_id"), places).cast("int") + 1, words)
 
-    rows = labelled.join(chosen, ["doc_id", "lang"], "left_semi").select(
-        "doc_id", "lang", F.array_join(let(split_plain(F.col("text")), passage), " ").alias("passage")
+    rows = (
+        labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
+        .select("doc_id", "lang", F.array_join(let(split_plain(F.col("text")), passage), " ").alias("passage"))
+        .groupBy("doc_id", "lang")
+        .agg(F.min("passage").alias("passage"))
     )
     found = sorted(tuple(r) for r in rows.collect())
     return [(language, [w.encode() for w in text_words(text)]) for _, language, text in found]

@@ -19,7 +19,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WORDS = 3
 SPREADS = 6.0
-MIN_GROUP = 200
+#: A source of this many documents is judged half by its own range and half by that of its language.
+EVEN_GROUP = 200
 
 #: Signals compared with their group: expression over the counts, and the least spread that counts as usual.
 SIGNALS = {
@@ -81,12 +82,13 @@ def signals(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "lang", "source", "m.*", "n_symbols", "n_dup_lines")
 
 
-def group_limits(measured: DataFrame, spreads: float, min_group: int) -> DataFrame:
+def group_limits(measured: DataFrame, spreads: float, even_group: int) -> DataFrame:
     """Usual range of each signal per language and source: one row per group.
 
     The range reaches ``spreads`` times the distance between the quartiles
-    beyond them.  Groups of fewer than ``min_group`` documents use the merged
-    sketch of their language.
+    beyond them.  The quartiles are those of the group and of its whole language,
+    weighted ``n`` to ``even_group`` for a group of ``n`` documents, so a growing
+    source moves from its language's range to its own without a jump.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"),
@@ -95,16 +97,19 @@ def group_limits(measured: DataFrame, spreads: float, min_group: int) -> DataFra
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in SIGNALS])
     merged = merged.withColumnRenamed("lang", "of")
     chosen = sketches.join(merged, F.col("lang").eqNullSafe(F.col("of")))
-    bounds = []
+    own, bounds = F.col("n") / (F.col("n") + even_group), []
     for name, (_, least) in SIGNALS.items():
-        sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (
+            own * F.kll_sketch_get_quantile_double(name, F.lit(q))
+            + (1 - own) * F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(q))
+            for q in (0.25, 0.75)
+        )
         reach = F.greatest(high - low, F.lit(least)) * spreads
         bounds += [(low - reach).alias(f"low_{name}"), (high + reach).alias(f"high_{name}")]
     return chosen.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *bounds)
 
 
-def quality_verdicts(docs: DataFrame, spreads: float = SPREADS, min_group: int = MIN_GROUP) -> DataFrame:
+def quality_verdicts(docs: DataFrame, spreads: float = SPREADS, even_group: int = EVEN_GROUP) -> DataFrame:
     """Counts and verdict of each document (doc_id, text, lang, source): one row per input row.
 
     ``base_failed`` marks documents of fewer than 50 words and those with more
@@ -123,7 +128,7 @@ def quality_verdicts(docs: DataFrame, spreads: float = SPREADS, min_group: int =
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         )
     )
-    limits = group_limits(measured.filter(~F.col("base_failed")), spreads, min_group)
+    limits = group_limits(measured.filter(~F.col("base_failed")), spreads, even_group)
     judged = measured.join(
         limits,
         F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")),

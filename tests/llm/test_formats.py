@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from kassa.llm import chat, jobs, packing, tokens, warc
+from kassa.llm import chat, jobs, language_id, packing, tokens, warc
 from kassa.llm.language_crf import posteriors
 from kassa.llm.templates import TemplateError, compile_template, fold, parse
 from tests.llm.odd_rows import no_documents, odd_documents
@@ -84,8 +85,9 @@ def vocabulary(name):
 def test_both_vocabulary_files_give_the_same_ids(spark, sf0001):
     fast, slow = (tokens.encoder(tokens.read_vocabulary(vocabulary(f"byte_bpe_50k.{x}"))) for x in ("tiktoken", "json"))
     texts = [r["text"] for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
-    for text in [*texts, "", "  a  \n\n b's ", "<|endoftext|>", "\x00\u3000x\r\n", "don't 123 ١٢ é́ 漢字"]:
-        assert fast(text).tolist() == slow(text).tolist()
+    plain = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    for text in [*texts, "", "  a  \n\n b's ", "a <|endoftext|>\nb<|endoftext", "\x00\u3000x\r\n", "don't 123 ١٢ é́ 漢字"]:
+        assert fast(text).tolist() == slow(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_sequences_hold_every_token_once(spark, sf0001):
@@ -136,8 +138,6 @@ def test_word_labels_match_all_label_sequences():
 
 
 def test_languages_of_held_out_documents(spark, sf001):
-    from kassa.llm import language_id
-
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = jobs.document_languages(spark, sf001).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     right, n = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
@@ -146,3 +146,16 @@ def test_languages_of_held_out_documents(spark, sf001):
     odd = {r["doc_id"]: r for r in language_id.identify_languages(odd_documents(spark)).collect()}
     assert {i for i, r in odd.items() if r["lang_pred"] == "und"} >= {1, 2, 3, 4}
     assert language_id.identify_languages(no_documents(spark)).count() == 0
+
+
+def test_only_letters_make_words():
+    assert language_id.text_words("½ ② ² 10 _") == []
+    assert language_id.text_words("Fünf m² und ½Liter 漢字") == ["fünf", "m", "und", "liter", "漢字"]
+    assert language_id.text_words(None) == []
+
+
+def test_repeated_ids_teach_once(spark):
+    rows = [(1, "one two three", "en")] * 50 + [(2, "un deux trois", "fr"), (2, "vier", "fr"), (None, "nothing", "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    sample = language_id.labelled_sample(docs, 5, 10)
+    assert sample == [("en", [b"one", b"two", b"three"]), ("fr", [b"un", b"deux", b"trois"])]

@@ -134,3 +134,16 @@ def test_limits_follow_the_corpus(spark, sf001):
     judged = verdicts.filter("NOT base_failed").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     wrong = judged.filter("kept != (quality = 1)").count()
     assert wrong <= 0.02 * judged.count()
+
+
+def test_limits_move_from_language_to_source(spark):
+    """Made-up measurements: a source of long words in a language of short ones."""
+    short, long = (5, "web"), (9, "law")
+    columns = "doc_id bigint, word_chars bigint, n_words bigint, n_symbols bigint, n_repeat_words bigint, lang string, source string"
+    highs = []
+    for size in (1, 199, 200, 201, 5000):
+        rows = [(i, 100 * n, 100, 0, 0, "en", source) for n, source in [short] * 20_000 + [long] * size for i in [0]]
+        limits = quality_rules.group_limits(spark.createDataFrame(rows, columns), spreads=6, even_group=200)
+        highs.append(limits.filter("of_source = 'law'").first()["high_word_length"])
+    # Usual length, 5 for the language and 9 for the source, plus six times the least spread of 0.5.
+    assert highs == pytest.approx([5 + 4 * n / (n + 200) + 3 for n in (1, 199, 200, 201, 5000)])
