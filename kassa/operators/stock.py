@@ -4,7 +4,7 @@ Every job takes a table of requests (each with a unique ``seq``) and gives
 the same outcome as applying them one at a time in ``seq`` order.  Checks
 that do not depend on the balance are plain column expressions evaluated
 before the fold; only requests that could move stock enter the ordered fold
-per product (:mod:`kassa.operators.folds`).
+per product (:mod:`kassa.operators.product_folds`).
 """
 
 from __future__ import annotations
@@ -19,14 +19,11 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from kassa.functions.rules import RuleSet
 from kassa.functions.text import LEDGER_REASONS, norm_reason
 from kassa.functions.time import instant
-from kassa.operators.folds import INT32_MAX, StockKernel, fold_by_key
+from kassa.operators.folds import INT32_MAX
 from kassa.operators.ids import dense_rank_ids
+from kassa.operators.product_folds import fold_products
 from kassa.plans.reports import replenishment_plan
-
-# A product with more requests than this is folded across many tasks
-# (see kassa.operators.hot_folds); others run as one ordered fold each.
-BUSY_PRODUCT_ROWS = 1_000_000
-BUSY_PRODUCT_PARTITIONS = 64
+from kassa.session import written
 
 
 @dataclass
@@ -73,8 +70,7 @@ def apply_stock_changes(
     post_checks: list[tuple[str, Column]],
     reason: Column,
     order_id: Column,
-    busy_rows: int | None = None,
-    busy_partitions: int | None = None,
+    partitions: int | None = None,
 ) -> StockResult:
     """Shared core of the stock jobs.
 
@@ -82,6 +78,7 @@ def apply_stock_changes(
     ``pre_checks`` run before the balance check (in order; the first failure
     wins), ``post_checks`` after it.  ``_known_product`` may be used in the
     checks.  The starting balance of a product is its ``stock_quantity``.
+    Verdicts and movements are stored, since every result reads them.
     """
     stock = products.select(
         "product_id",
@@ -107,7 +104,7 @@ def apply_stock_changes(
     todo = req.filter(F.col("pre_error").isNull()).select(
         "seq", "product_id", "reorder_level", "start_balance", "change_amount", "pre_error", "post_error"
     )
-    folded = fold_stock(todo, busy_rows, busy_partitions)
+    folded = fold_products(todo, FOLD_SCHEMA, ("product_id", "reorder_level"), partitions)
     verdicts = early.unionByName(folded)
     outcome = verdicts.select(
         "seq",
@@ -117,15 +114,17 @@ def apply_stock_changes(
         (F.col("balance_after") <= F.col("reorder_level")).alias("is_low_stock"),
     )
     accepted = verdicts.filter("accepted").select("seq", "balance_after")
-    movements = accepted.join(req, "seq").select(
-        "seq",
-        "product_id",
-        F.col("_order_id").cast(LongType()).alias("order_id"),
-        "change_amount",
-        F.col("balance_after").cast(IntegerType()).alias("balance_after"),
-        F.col("_reason").alias("reason"),
-        "note",
-        F.col("requested_at").alias("changed_at"),
+    movements = written(
+        accepted.join(req, "seq").select(
+            "seq",
+            "product_id",
+            F.col("_order_id").cast(LongType()).alias("order_id"),
+            "change_amount",
+            F.col("balance_after").cast(IntegerType()).alias("balance_after"),
+            F.col("_reason").alias("reason"),
+            "note",
+            F.col("requested_at").alias("changed_at"),
+        )
     )
     new_products = refresh_balances(products, movements)
     rejected = verdicts.filter(~F.col("accepted")).select(
@@ -134,29 +133,6 @@ def apply_stock_changes(
     return StockResult(outcome, movements, new_products, rejected)
 
 
-def fold_stock(todo: DataFrame, busy_rows: int | None = None, busy_partitions: int | None = None) -> DataFrame:
-    """Fold stock requests per product; products above ``busy_rows`` requests are split.
-
-    The busy products are found with one aggregation (map-side combined);
-    their number is at most total rows / ``busy_rows``, so the list is small.
-    """
-    from kassa.operators.hot_folds import fold_busy_products
-
-    busy_rows = BUSY_PRODUCT_ROWS if busy_rows is None else busy_rows
-    busy_partitions = busy_partitions or BUSY_PRODUCT_PARTITIONS
-    kernel = StockKernel(passthrough=("product_id", "reorder_level"))
-    busy = [
-        r["product_id"]
-        for r in todo.groupBy("product_id").count().filter(F.col("count") > busy_rows).select("product_id").collect()
-    ]
-    if not busy:
-        return fold_by_key(todo, "product_id", ["seq"], kernel, FOLD_SCHEMA)
-    is_busy = F.col("product_id").isin(busy)
-    regular = fold_by_key(todo.filter(~is_busy), "product_id", ["seq"], kernel, FOLD_SCHEMA)
-    split = fold_busy_products(todo.filter(is_busy), FOLD_SCHEMA, ("product_id", "reorder_level"), busy_partitions)
-    return regular.unionByName(split)
-
-
 def refresh_balances(products: DataFrame, movements: DataFrame) -> DataFrame:
     """Products with ``stock_quantity`` moved by the accepted movements and ``is_low_stock``.
 
@@ -176,7 +152,7 @@ def _note_too_long() -> Column:
 
 
 def record_stock_changes(
-    products: DataFrame, requests: DataFrame, orders: DataFrame, busy_rows: int | None = None, busy_partitions: int | None = None
+    products: DataFrame, requests: DataFrame, orders: DataFrame, partitions: int | None = None
 ) -> StockResult:
     """Signed stock changes of any reason, refused when they would go below zero.
 
@@ -201,8 +177,7 @@ def record_stock_changes(
         ],
         reason=reason,
         order_id=F.col("order_id"),
-        busy_rows=busy_rows,
-        busy_partitions=busy_partitions,
+        partitions=partitions,
     )
 
 

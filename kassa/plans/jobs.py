@@ -1,7 +1,7 @@
 """Job entry points: each takes a session and the folder holding the exports.
 
 A job reads the tables it needs with explicit schemas, resolves the
-business rules once, and returns its result as a lazy DataFrame.  Jobs that
+business rules once, and returns its result as a DataFrame.  Jobs that
 change the shop also write their new tables (see :mod:`kassa.plans.publish`).
 """
 
@@ -16,6 +16,7 @@ from kassa.functions.baskets import parse_order_items
 from kassa.functions.rules import load_ruleset, resolve_rules, update_rules
 from kassa.operators import cleaning, deletes, intake, lifecycle, merging, pricing, quality, restock, stockouts, upserts
 from kassa.operators import stock as stock_ops
+from kassa.operators.ids import dense_rank_ids
 from kassa.plans import catalog, daily, lookups, publish, reports, tier_refresh
 from kassa.session import scratch_path, written
 from kassa.sources import ledger_sink
@@ -59,7 +60,7 @@ def import_order_history(spark: SparkSession, base: str) -> DataFrame:
     t, rules = _tables(spark, base)
     headers = pricing.import_order_history(t.orders, t.lines, rules)
     lines, movements = pricing.history_postings(t.orders, t.lines, t.products, rules)
-    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    raw_ledger = read_export(spark, base, "stock_ledger")
     publish.publish(
         spark, "import_order_history", {"orders": headers, "order_lines": lines}, movements, raw_ledger,
         ["changed_at", "order_id", "order_detail_id"],
@@ -247,7 +248,7 @@ def _stock_outcome(res, with_low_stock: bool = True) -> DataFrame:
 
 
 def _publish_stock(spark: SparkSession, base: str, job: str, t, res) -> None:
-    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    raw_ledger = read_export(spark, base, "stock_ledger")
     publish.publish(spark, job, {"products": res.products, "rejected": res.rejected}, res.movements, raw_ledger)
 
 
@@ -281,7 +282,7 @@ def replenish_all_low_stock(
     """One restock outcome per product of the replenishment plan."""
     t, rules = _tables(spark, base)
     outcome, movements, products = stock_ops.replenish_all(t.products, rules, note, as_of)
-    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    raw_ledger = read_export(spark, base, "stock_ledger")
     publish.publish(spark, "replenish_all", {"products": products, "outcome": outcome}, movements, raw_ledger, ["product_id"])
     return outcome
 
@@ -349,7 +350,7 @@ def place_orders(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS
 def place_orders_batch(spark: SparkSession, base: str) -> DataFrame:
     """One outcome per order request: new order id and amounts, or the error code."""
     placed = place_orders(spark, base)
-    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    raw_ledger = read_export(spark, base, "stock_ledger")
     ledger_rows = placed.movements.drop("log_id")
     publish.publish(
         spark,
@@ -368,7 +369,7 @@ def restock_and_retry_orders(
     """Place the order requests, restock what ran low, retry the refused; one outcome per valid request."""
     t, rules = _tables(spark, base)
     done = restock.restock_and_retry(read_feed(spark, base, "order_requests"), t, rules, note, as_of)
-    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"])
+    raw_ledger = read_export(spark, base, "stock_ledger")
     refused = done.outcome.filter(F.col("outcome").isin("INSUFFICIENT_STOCK", "AMOUNT_OVERFLOW"))
     tables = {"orders": done.orders, "order_lines": done.lines, "products": done.products, "refused": refused}
     publish.publish(spark, "restock_and_retry_orders", tables, done.movements, raw_ledger, ["turn", "seq", "product_id"])
@@ -387,7 +388,7 @@ def _publish_lifecycle(spark: SparkSession, base: str, job: str, res, order=None
     tables = {k: v for k, v in res.tables.items() if k not in ("movements", "verdicts")}
     tables["rejected"] = res.rejected
     movements = res.tables.get("movements")
-    raw_ledger = read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"]) if movements is not None else None
+    raw_ledger = read_export(spark, base, "stock_ledger") if movements is not None else None
     cols = ["product_id", "order_id", "change_amount", "reason", "note", "changed_at", "seq"]
     extra = ["order_detail_id"] if movements is not None and "order_detail_id" in movements.columns else []
     moved = movements.select(*cols, *extra, "balance_after") if movements is not None else None
@@ -551,13 +552,11 @@ def append_ledger_batch(spark: SparkSession, base: str, batch_id: str = "stock-r
     t = load_tables(spark, base)
     res = stock_ops.record_stock_changes(t.products, read_feed(spark, base, "stock_requests"), t.orders)
     path = sink or f"{publish.output_root(spark)}/append_ledger/ledger"
-    # History is stored as it was written (one row per log id), never rewritten.
-    ledger_sink.seed_ledger(read_export(spark, base, "stock_ledger").dropDuplicates(["log_id"]), path)
-    # Ids go on above all other batches, so a replay gets the same ones.
-    others = ledger_sink.read_ledger(spark, path).filter(~F.col("batch_id").eqNullSafe(batch_id))
-    numbered = stock_ops.number_movements(res.movements, others, ["seq"])
-    ledger_sink.append_ledger(numbered, path, batch_id)
-    return ledger_sink.read_ledger(spark, path).select(
+    exported = read_export(spark, base, "stock_ledger")
+    ledger_sink.create_ledger(spark, path)
+    last = ledger_sink.last_log_id(exported, path, batch_id)
+    ledger_sink.append_ledger(dense_rank_ids(res.movements, ["seq"], "log_id", last), path, batch_id)
+    return ledger_sink.read_ledger(exported, path).select(
         "log_id", "product_id", "order_id", "change_amount", "balance_after", "reason", "batch_id"
     )
 

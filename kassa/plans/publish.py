@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kassa.operators.ids import dense_rank_ids
 from kassa.session import scratch_path
 from kassa.sources import ledger_sink
 
@@ -37,17 +38,8 @@ def publish(
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(target, name))
     if movements is not None and ledger is not None:
-        from pyspark.sql import functions as F
-
-        from kassa.operators.stock import number_movements
-
         sink = os.path.join(target, "ledger")
-        ledger_sink.seed_ledger(ledger, sink)
-        # Number above everything already in the sink except this job's own
-        # batch, so a replay gets the same ids and other batches never collide.
-        others = ledger_sink.read_ledger(spark, sink).filter(
-            F.col("batch_id").isNull() | (F.col("batch_id") != F.lit(job))
-        )
-        numbered = number_movements(movements, others, order or ["seq"])
-        ledger_sink.append_ledger(numbered, sink, job)
+        ledger_sink.create_ledger(spark, sink)
+        last = ledger_sink.last_log_id(ledger, sink, job)
+        ledger_sink.append_ledger(dense_rank_ids(movements, order or ["seq"], "log_id", last), sink, job)
     return target

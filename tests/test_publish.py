@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kassa.plans import jobs
 from kassa.plans.publish import OUTPUT_CONF, output_root
+from kassa.sources import ledger_sink
 
 
 @pytest.fixture()
@@ -21,11 +22,11 @@ def test_stock_job_writes_and_replays(spark, sf0001, out_dir):
     first = jobs.record_stock_changes_batch(spark, sf0001).collect()
     jobs.record_stock_changes_batch(spark, sf0001).collect()
     accepted = sum(1 for r in first if r.error_code is None)
-    sink = spark.read.parquet(f"{out_dir}/record_stock_changes/ledger")
-    assert sink.filter(F.col("batch_id") == "record_stock_changes").count() == accepted
-    exported = spark.read.parquet(f"{sf0001}/stock_ledger.parquet").select("log_id").distinct().count()
-    assert sink.filter(F.col("batch_id") == "__export__").count() == exported
-    assert sink.select("log_id").distinct().count() == sink.count()
+    exported = spark.read.parquet(f"{sf0001}/stock_ledger.parquet")
+    ledger = ledger_sink.read_ledger(exported, f"{out_dir}/record_stock_changes/ledger")
+    assert ledger.filter(F.col("batch_id") == "record_stock_changes").count() == accepted
+    assert ledger.filter("batch_id IS NULL").count() == exported.select("log_id").distinct().count()
+    assert ledger.select("log_id").distinct().count() == ledger.count()
     products = spark.read.parquet(f"{out_dir}/record_stock_changes/products")
     assert products.filter(F.col("stock_quantity") < 0).count() <= spark.read.parquet(
         f"{sf0001}/shop_products.parquet"
@@ -46,10 +47,13 @@ def test_lifecycle_jobs_write(spark, sf0001, out_dir):
     jobs.cancel_orders_batch(spark, sf0001).collect()
     jobs.return_order_lines_batch(spark, sf0001).collect()
     jobs.place_orders_batch(spark, sf0001).collect()
+    exported = spark.read.parquet(f"{sf0001}/stock_ledger.parquet")
     for job in ("cancel_orders", "return_order_lines", "place_orders"):
-        sink = spark.read.parquet(f"{out_dir}/{job}/ledger")
-        assert {r.batch_id for r in sink.select("batch_id").distinct().collect()} == {"__export__", job}
-        assert sink.select("log_id").distinct().count() == sink.count()
+        ledger = ledger_sink.read_ledger(exported, f"{out_dir}/{job}/ledger")
+        assert {r.batch_id for r in ledger.select("batch_id").distinct().collect()} == {None, job}
+        assert ledger.select("log_id").distinct().count() == ledger.count()
+        # Only the job's own rows are stored: the history is not copied.
+        assert {r.batch_id for r in spark.read.parquet(f"{out_dir}/{job}/ledger").collect()} == {job}
     rejected = spark.read.parquet(f"{out_dir}/place_orders/rejected").filter("error_code = 'INSUFFICIENT_STOCK'")
     assert rejected.filter("error_detail IS NULL OR error_detail NOT LIKE 'product %: asked %, available %'").isEmpty()
     assert spark.read.parquet(f"{out_dir}/place_orders/orders").count() > 0

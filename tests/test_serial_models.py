@@ -35,8 +35,8 @@ def serial_stock(start, rows):
     return out, bal
 
 
-@pytest.mark.parametrize("seed,busy_rows", [(1, None), (2, None), (3, 40), (4, 0)])
-def test_stock_fold_matches_serial(spark, seed, busy_rows):
+@pytest.mark.parametrize("seed,partitions", [(1, None), (2, 1), (3, 7), (4, 40)])
+def test_stock_fold_matches_serial(spark, seed, partitions):
     rnd = random.Random(seed)
     start = {pid: rnd.randint(0, 30) for pid in range(1, 8)}
     rows = []
@@ -48,7 +48,7 @@ def test_stock_fold_matches_serial(spark, seed, busy_rows):
     req = spark.createDataFrame(
         [(s, p, "ORDER", c, None, None, shop.AS_OF) for s, p, c in rows], schemas.STOCK_REQUESTS
     ).repartition(7)
-    res = stock_ops.record_stock_changes(t.products, req, t.orders, busy_rows=busy_rows, busy_partitions=7)
+    res = stock_ops.record_stock_changes(t.products, req, t.orders, partitions=partitions)
     got = {r.seq: (r.error_code, r.balance_after) for r in res.outcome.collect()}
     want, final = serial_stock(start, rows)
     assert got == want

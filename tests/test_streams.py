@@ -50,7 +50,7 @@ def test_stock_stream_equals_batch(spark, sf0001, shop_tables):
     }
     assert streamed == want
     ledger = spark.read.parquet(paths["ledger"])
-    assert ledger.filter(F.col("batch_id") != "__export__").count() == sum(1 for v in want.values() if v[0] == "ACCEPTED")
+    assert ledger.count() == sum(1 for v in want.values() if v[0] == "ACCEPTED")
 
 
 def test_stock_stream_restart_loses_and_repeats_nothing(spark, sf0001, shop_tables):
@@ -151,7 +151,7 @@ def test_intake_stream_restart_keeps_the_laws(spark, sf0001, shop_tables):
     last = products.agg(F.max("batch")).first()[0]
     final = {r.product_id: r.stock_quantity for r in products.filter(F.col("batch") == last).collect()}
     start = {r.product_id: r.stock_quantity for r in shop_tables.products.collect()}
-    ledger = spark.read.parquet(paths["ledger"]).filter(F.col("batch_id") != "__export__")
+    ledger = spark.read.parquet(paths["ledger"])
     moved = {r.product_id: r.moved for r in ledger.groupBy("product_id").agg(F.sum("change_amount").alias("moved")).collect()}
     for pid, qty in final.items():
         assert qty == start[pid] + moved.get(pid, 0)
