@@ -135,6 +135,18 @@ def by_count(words: list[tuple], letter: str) -> dict[int, list[tuple]]:
     return counts
 
 
+def at_occupied_nodes(batch: pa.RecordBatch, key: tuple[int, int] | None) -> pa.RecordBatch:
+    """The rows of ``batch`` (node, part, distance, ...) where there are words to meet.
+
+    A node's own words (distance -1) come first.  ``key`` is the last occupied node and part of earlier batches.
+    """
+    places = np.stack([batch.column(0), batch.column(1)])
+    starts = np.flatnonzero(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0)))
+    occupied = np.asarray(batch.column(2))[starts] < 0
+    occupied[0] |= key == tuple(places[:, 0].tolist())
+    return batch.filter(pa.array(np.repeat(occupied, np.diff(np.append(starts, len(batch))))))
+
+
 def splitting_letters(words: list[tuple]) -> list[str]:
     """The letters of ``words``, those first that about half of the words have: they split them best."""
     having = Counter(letter for word, _ in words for letter in set(word))
@@ -163,7 +175,10 @@ def near_words(words: DataFrame, node_words: int = NODE_WORDS) -> DataFrame:
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         key, own, letters = None, [], []
-        for batch in filter(len, batches):
+        for everyone in filter(len, batches):
+            batch = at_occupied_nodes(everyone, key)
+            if not len(batch):
+                continue
             # Rows of one node and part: first its own words (-1), then visitors from it (0) and from elsewhere (1).
             places = np.stack([batch.column(0), batch.column(1), np.sign(batch.column(2))])
             starts = np.flatnonzero(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0)))
@@ -174,12 +189,12 @@ def near_words(words: DataFrame, node_words: int = NODE_WORDS) -> DataFrame:
                     key, own, letters = (node, part), [], []
                 if role < 0:
                     own += entries[start:end]
-                elif own:
-                    letters = letters or splitting_letters(own)
-                    for visitor, word in near_pairs(entries[start:end], own, letters):
-                        yield *visitor, *word
-                        if role:
-                            yield *word, *visitor
+                    continue
+                letters = letters or splitting_letters(own)
+                for visitor, word in near_pairs(entries[start:end], own, letters):
+                    yield *visitor, *word
+                    if role:
+                        yield *word, *visitor
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = met(batches)

@@ -165,3 +165,15 @@ def test_crowded_nodes_are_dealt_out(spark):
 
 def test_shingles_of_both_near_duplicate_methods_agree():
     assert len(shingles(PROSE, 3)) == sum(map(len, simhash.shingle_hashes(PROSE.encode(), 3)))
+
+
+def test_visitors_of_empty_nodes_are_left_out():
+    def left(rows, key=None):
+        batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["node", "part", "distance"])
+        return [tuple(r.values()) for r in spelling.at_occupied_nodes(batch, key).to_pylist()]
+
+    rows = [(1, 0, 0), (1, 0, 16), (2, 0, -1), (2, 0, 0), (2, 1, 0), (3, 0, -1)]
+    assert left(rows) == [(2, 0, -1), (2, 0, 0), (3, 0, -1)]
+    # A node that the batch before began with its own words goes on.
+    assert left(rows, (1, 0)) == [*rows[:4], rows[5]]
+    assert left(rows[:2], (1, 1)) == []
