@@ -8,6 +8,7 @@ change the shop also write their new tables (see :mod:`kassa.plans.publish`).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from kassa.functions.rules import load_ruleset, resolve_rules, update_rules
 from kassa.operators import cleaning, deletes, intake, lifecycle, merging, pricing, quality, restock, stockouts, upserts
 from kassa.operators import stock as stock_ops
 from kassa.operators.ids import dense_rank_ids
-from kassa.plans import catalog, daily, lookups, publish, reports, tier_refresh
+from kassa.operators.ledger_digests import changed_blocks
+from kassa.plans import catalog, daily, lookups, month_close, publish, reports, sales, tier_refresh
 from kassa.session import scratch_path, written
 from kassa.sources import ledger_sink
 from kassa.sources.schemas import LEDGER
@@ -162,6 +164,53 @@ def stock_as_of(spark: SparkSession, base: str, moment: dt.datetime = DEFAULT_ST
     return reports.stock_as_of(t.products, read_export(spark, base, "stock_ledger"), moment)
 
 
+def monthly_stock_balances(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Opening, closing and lowest stock per product and closed month, stored by month.
+
+    The stored table answers later questions about past stock (see
+    :func:`kassa.plans.month_close.stock_from_balances`).
+    """
+    balances = month_close.monthly_balances(read_export(spark, base, "stock_ledger"), as_of)
+    target = os.path.join(publish.output_root(spark), "monthly_stock_balances", "balances")
+    balances.write.mode("overwrite").partitionBy("month").parquet(target)
+    return spark.read.schema(balances.schema).parquet(target).select(*month_close.BALANCE_COLUMNS)
+
+
+def order_stock_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose stock movements disagree with their lines."""
+    return reports.order_stock_reconciliation(
+        _raw(spark, base, "shop_orders"), read_export(spark, base, "order_lines"), read_export(spark, base, "stock_ledger")
+    )
+
+
+# ------------------------------------------------------------------- sales
+
+
+def category_sales_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, units and net revenue per month and product category."""
+    t, rules = _tables(spark, base)
+    return sales.category_sales_by_month(t, rules)
+
+
+# The rules as they are, a higher first bulk rate, and a first band that starts earlier.
+DEFAULT_SCENARIOS = [
+    ("current", []),
+    ("bulk_t1_rate=0.07", [("bulk_t1_rate", 0.07)]),
+    ("bulk_t1_min_units=2", [("bulk_t1_min_units", 2)]),
+]
+
+
+def discount_scenarios(spark: SparkSession, base: str, scenarios=None) -> DataFrame:
+    """What past orders would have been charged under other discount rules, month by month."""
+    t, rules = _tables(spark, base)
+    return sales.discount_scenarios(t, rules, DEFAULT_SCENARIOS if scenarios is None else scenarios)
+
+
+def bought_together(spark: SparkSession, base: str, partners: int = 5) -> DataFrame:
+    """The products most often bought in one order with each product."""
+    return sales.bought_together(load_tables(spark, base), partners)
+
+
 # ----------------------------------------------------------------- quality
 
 
@@ -561,13 +610,20 @@ def append_ledger_batch(spark: SparkSession, base: str, batch_id: str = "stock-r
     )
 
 
-def ledger_snapshot_after(spark: SparkSession, base: str) -> DataFrame:
-    """Ledger rows edited or removed in the snapshot of a day later, with the units that each version books."""
+def _ledger_snapshot(spark: SparkSession, base: str, table: str) -> DataFrame:
+    return spark.read.schema(LEDGER).parquet(f"{base}/{table}.parquet")
+
+
+def ledger_changed_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Ranges of ledger ids in which the snapshot of a day later edits or lacks old rows."""
+    return changed_blocks(_ledger_snapshot(spark, base, "stock_ledger"), _ledger_snapshot(spark, base, "stock_ledger_after"))
 
-    def snapshot(table: str) -> DataFrame:
-        return spark.read.schema(LEDGER).parquet(f"{base}/{table}.parquet").dropDuplicates(["log_id"])
 
-    before, after = snapshot("stock_ledger"), snapshot("stock_ledger_after")
+def ledger_snapshot_after(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger rows edited or removed in the snapshot of a day later, with the units that each version books."""
+    before, after = (
+        _ledger_snapshot(spark, base, table).dropDuplicates(["log_id"]) for table in ("stock_ledger", "stock_ledger_after")
+    )
     was = before.select("log_id", "product_id", F.col("change_amount").alias("units_before"))
     now = after.select("log_id", F.col("change_amount").alias("units_after"))
     found = quality.ledger_append_only_check(before, after)

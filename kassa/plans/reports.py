@@ -19,7 +19,7 @@ from kassa.functions.time import instant, wall_clock
 from kassa.operators.pricing import line_rate, price_orders
 from kassa.session import written
 from kassa.sources.schemas import RATE
-from kassa.sources.tables import ShopTables
+from kassa.sources.tables import ShopTables, collapse_copies
 
 SUMMARY_COLUMNS = [
     "order_id",
@@ -385,6 +385,50 @@ def stock_reconciliation(products: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def order_stock_reconciliation(orders: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Orders and products whose ledger movements do not add up to the order's lines.
+
+    ``lines`` and ``ledger`` may hold rows delivered twice.  A line expects its units less
+    those returned to have left the stock, nothing when the order is cancelled.
+    ``finding``: NOT_BOOKED (no movement names the pair), NO_LINE or WRONG_UNITS.
+    Everything is clustered by order, so copies, sums and the status share one shuffle a side.
+    """
+    pair = ["order_id", "product_id"]
+    wanted = collapse_copies(lines, "order_detail_id", "order_id").select(
+        *pair, (F.col("quantity") - F.col("returned_quantity")).alias("units"), F.lit(None).cast("bigint").alias("booked")
+    )
+    moved = collapse_copies(ledger.filter("order_id IS NOT NULL"), "log_id", "order_id").select(
+        *pair, F.lit(None).cast("bigint").alias("units"), (-F.col("change_amount")).cast("bigint").alias("booked")
+    )
+    sums = (
+        wanted.withColumn("_line", F.lit(1))
+        .unionByName(moved.withColumn("_line", F.lit(0)))
+        .groupBy(*pair)
+        .agg(
+            F.coalesce(F.sum("units"), F.lit(0)).alias("_units"),
+            F.coalesce(F.sum("booked"), F.lit(0)).alias("booked_units"),
+            F.max("_line").alias("_lines"),
+            F.min("_line").alias("_only_lines"),
+        )
+    )
+    expected = F.when(F.col("status") == "cancelled", 0).otherwise(F.col("_units")).cast("bigint")
+    return (
+        sums.join(orders.select("order_id", "status"), "order_id", "left")
+        .withColumn("expected_units", expected)
+        .filter("expected_units != booked_units")
+        .select(
+            *pair,
+            F.when(F.col("_only_lines") == 1, F.lit("NOT_BOOKED"))
+            .when(F.col("_lines") == 0, F.lit("NO_LINE"))
+            .otherwise(F.lit("WRONG_UNITS"))
+            .alias("finding"),
+            "status",
+            "expected_units",
+            "booked_units",
+        )
+    )
+
+
 def stock_movement_summary(ledger: DataFrame) -> DataFrame:
     """Movement count, units in, units out and net per product and reason."""
     c = F.col("change_amount")

@@ -12,6 +12,7 @@ import duckdb
 SHOP_TABLES = [
     "shop_customers", "shop_products", "shop_orders", "order_lines", "stock_ledger", "business_rules",
     "order_requests", "status_changes", "stock_requests", "return_requests", "cancel_requests", "line_changes",
+    "stock_ledger_after",
 ]
 
 
