@@ -105,6 +105,22 @@ def test_reworded_licence_notices(spark):
     assert {text: got[i] for i, text in enumerate(wanted)} == wanted
 
 
+def test_licence_labels_match_a_plain_search(spark, sf0001):
+    """Every licence whose key phrase stands in the text, and no other; the notices are put together for the test."""
+    notices = [(1_000_000 + n, f"{PROSE} {notice.upper()}. {PROSE}") for n, (_, notice, _) in enumerate(licences.TEMPLATES)]
+    # Phrases that repeat a word, stand at the very start or are cut off at the end.
+    notices += [(2_000_000, "cc by cc by nc by nc sa cc by"), (2_000_001, "mit mit license license"), (2_000_002, "license mit")]
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    docs = documents.unionByName(spark.createDataFrame(notices, "doc_id bigint, text string"))
+    keys = [(label, f" {' '.join(words(key))} ") for label, _, key in licences.TEMPLATES]
+    keys += [(label, f" {phrase} ") for phrase, label in licences.PHRASES.items()]
+    texts = {r["doc_id"]: f" {' '.join(words(r['text']))} " for r in docs.collect()}
+    got = {r["doc_id"]: r["labels"] for r in licences.licence_labels(docs).collect()}
+    assert got == {i: ",".join(sorted({label for label, key in keys if key in text})) for i, text in texts.items()}
+    for number, (label, _, _) in enumerate(licences.TEMPLATES):
+        assert label in got[1_000_000 + number].split(",")
+
+
 def quality_model(text):
     text = text or ""
     own = PLAIN.findall(text)
