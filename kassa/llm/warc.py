@@ -2,9 +2,10 @@
 
 A payload travels as rows of a record identifier and a chunk number.  Long
 payloads become WARC segments (a ``response`` record and ``continuation``
-records), so neither side ever holds more than one segment, and digests are
-carried along from chunk to chunk.  Archives are written and read with Spark's
-own file formats, in any store that Spark reaches.
+records).  The writer cuts them out of the page's row one at a time with Spark
+expressions; the reader holds one segment and carries the digest from chunk to chunk.
+Archives are written and read with Spark's own file formats, in any store that
+Spark reaches.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.session import ship_package
@@ -50,9 +51,28 @@ def _digest(sha1) -> str:
     return base64.b32encode(sha1.digest()).decode()
 
 
-def _uuid(record_id: int | None, chunk: int) -> str:
-    name = hashlib.sha1(f"{record_id}/{chunk}".encode()).hexdigest()
-    return f"<urn:uuid:{name[:8]}-{name[8:12]}-5{name[13:16]}-8{name[17:20]}-{name[20:32]}>"
+def base32_digest(payload: Column) -> Column:
+    """Upper-case base32 SHA-1 of a binary column."""
+    digits = F.sha1(payload)
+    # Five hex digits are four base32 digits; conv() writes these as 0-9 and A-V.
+    groups = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+    return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
+def record_uuid(record_id: Column, chunk: Column) -> Column:
+    """The same identifier for the same page and segment, whenever it is asked for."""
+    name = F.sha1(F.concat_ws("/", F.coalesce(record_id.cast("string"), F.lit("none")), chunk.cast("string")))
+    parts = [(1, 8, "<urn:uuid:"), (9, 4, "-"), (14, 3, "-5"), (18, 3, "-8"), (21, 12, "-")]
+    return F.concat(*[c for at, size, before in parts for c in (F.lit(before), F.substring(name, at, size))], F.lit(">"))
+
+
+def one_line(uri: Column) -> Column:
+    """``uri`` with control characters and separators escaped, which would break a header."""
+    breaking = r"[\p{C}\p{Zl}\p{Zp}]"
+    escaped = F.transform(
+        F.split(uri, ""), lambda c: F.when(c.rlike(breaking), F.regexp_replace(F.hex(c), "(..)", "%$1")).otherwise(c)
+    )
+    return F.when(uri.rlike(breaking), F.array_join(escaped, "")).otherwise(uri)
 
 
 def revisits(pages: DataFrame, min_bytes: int = 0, salts: int = SALTS) -> DataFrame:
@@ -76,69 +96,60 @@ def revisits(pages: DataFrame, min_bytes: int = 0, salts: int = SALTS) -> DataFr
     return salted.join(shared, ["digest", "salt"], "left").select("page_id", "url", "payload", refers.alias("refers_to"))
 
 
-def _header(fields: list[tuple[str, object]]) -> bytes:
-    lines = ["WARC/1.1", *(f"{k}: {v}" for k, v in fields if v is not None)]
-    return "\r\n".join(lines).encode() + END.encode()
-
+def segments(pages: DataFrame, size: int) -> DataFrame:
+    """One row per WARC record: ``chunk`` from 0 of ``chunks``, and the ``size`` bytes of payload in it.
 
-def records(record_id: int | None, uri: str | None, payload: bytes, refers_to: int | None, size: int) -> Iterator[bytes]:
-    """The WARC records of one page: one, or a segment for every ``size`` bytes of payload."""
-    digest = f"sha1:{_digest(hashlib.sha1(payload))}"
-    first = [
-        ("WARC-Record-ID", _uuid(record_id, 0)),
-        ("WARC-Date", _DATE),
-        ("WARC-Target-URI", None if uri is None else "".join(c if c.isprintable() else f"%{ord(c):02X}" for c in uri)),
-        ("WARC-Payload-Digest", digest),
-        ("Page-ID", record_id),
-    ]
-    if refers_to is not None:
-        yield _header(
-            [
-                ("WARC-Type", "revisit"),
-                *first,
-                ("WARC-Profile", _PROFILE),
-                ("WARC-Refers-To", _uuid(refers_to, 0)),
-                ("Refers-To-Page", refers_to),
-                ("Payload-Length", len(payload)),
-                ("Content-Length", 0),
-            ]
-        )
-        return
-    pieces = [payload[i : i + size] for i in range(0, len(payload), size)] or [b""]
-    for n, piece in enumerate(pieces):
-        parts = len(pieces) > 1
-        segment = [("WARC-Segment-Number", n + 1 if parts else None)]
-        if n == 0:
-            head = [("WARC-Type", "response"), *first, ("Content-Type", "application/http;msgtype=response")]
-            piece = _HTTP + piece
-        else:
-            head = [
-                ("WARC-Type", "continuation"),
-                ("WARC-Record-ID", _uuid(record_id, n)),
-                ("WARC-Date", _DATE),
-                ("WARC-Segment-Origin-ID", _uuid(record_id, 0)),
-                ("WARC-Segment-Total-Length", len(_HTTP) + len(payload) if n == len(pieces) - 1 else None),
-            ]
-        yield _header([*head, *segment, ("Content-Length", len(piece))]) + piece
+    ``pages``: page_id, url, payload and refers_to.  A revisit is one record without bytes.
+    """
+    length = F.octet_length("payload").cast("bigint")
+    pieces = F.when(F.col("refers_to").isNotNull(), 1).otherwise(F.greatest(F.ceil(length / size), F.lit(1)))
+    measured = pages.select(
+        "page_id", one_line(F.col("url")).alias("uri"), "refers_to", "payload", length.alias("payload_bytes"),
+        base32_digest(F.col("payload")).alias("payload_digest"), pieces.cast("int").alias("chunks"),
+    )
+    numbered = measured.select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+    piece = F.when(F.col("refers_to").isNull(), F.substr("payload", F.col("chunk") * size + 1, F.lit(size)))
+    return numbered.withColumn("piece", F.coalesce(piece, F.lit(b""))).drop("payload")
+
+
+def warc_record() -> Column:
+    """Header and content of the record in a row of :func:`segments`."""
+    page, chunk = F.col("page_id"), F.col("chunk")
+    revisit, first, several = F.col("refers_to").isNotNull(), chunk == 0, F.col("chunks") > 1
+    answer = first & ~revisit
+    http = F.when(answer, F.lit(_HTTP.decode())).otherwise("")
+    kind = F.when(revisit, "revisit").when(first, "response").otherwise("continuation")
+    fields = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": record_uuid(page, chunk),
+        "WARC-Date": F.lit(_DATE),
+        "WARC-Target-URI": F.when(first, F.col("uri")),
+        "WARC-Payload-Digest": F.when(first, F.concat(F.lit("sha1:"), "payload_digest")),
+        "Page-ID": F.when(first, page),
+        "WARC-Profile": F.when(revisit, F.lit(_PROFILE)),
+        "WARC-Refers-To": F.when(revisit, record_uuid(F.col("refers_to"), F.lit(0))),
+        "Refers-To-Page": F.col("refers_to"),
+        "Payload-Length": F.when(revisit, F.col("payload_bytes")),
+        "Content-Type": F.when(answer, F.lit("application/http;msgtype=response")),
+        "WARC-Segment-Origin-ID": F.when(~first, record_uuid(page, F.lit(0))),
+        "WARC-Segment-Number": F.when(several, chunk + 1),
+        "WARC-Segment-Total-Length": F.when(several & (chunk == F.col("chunks") - 1), F.col("payload_bytes") + len(_HTTP)),
+        "Content-Length": F.octet_length("piece") + F.octet_length(http),
+    }
+    # Fields without a value are null and left out.
+    lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
+    return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(END), http, F.col("piece").cast("string"))
 
 
 def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write each page (page_id, url, html) to the gzipped archives in folder ``path``.
 
     Null html is an empty payload.  Repeated rows give a record each; those of
-    the page that others refer to are all full records.
+    the page that others refer to are all full records.  Other columns are not read.
     """
-    ship_package(pages.sparkSession)
-
-    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                for record in records(row["page_id"], row["url"], row["payload"], row["refers_to"], segment_bytes):
-                    yield pa.record_batch([pa.array([record], pa.binary())], ["value"])
-
-    rows = revisits(pages, min_revisit_bytes).mapInArrow(written, "value binary")
+    records = segments(revisits(pages, min_revisit_bytes), segment_bytes).select(warc_record().alias("value"))
     # The separator that the text format writes after each row is the one that ends a WARC record.
-    rows.select(F.col("value").cast("string")).write.option("lineSep", END).option("compression", "gzip").text(path)
+    records.write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 class WarcParser:

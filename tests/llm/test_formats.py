@@ -1,5 +1,7 @@
 """Round trips through archives, templates and sequences, and held-out accuracy."""
 
+import base64
+import hashlib
 import os
 import zlib
 
@@ -62,12 +64,25 @@ def test_archives_read_back(spark, tmp_path):
     refers = {i: r["refers_to"] for i, r in records.items() if r["record_type"] == "revisit"}
     assert refers == {4: 5, 6: 7}
     for i, h in enumerate(html):
-        assert records[i]["payload_bytes"] == len((h or "").encode())
+        payload = (h or "").encode()
+        assert records[i]["payload_bytes"] == len(payload)
+        assert records[i]["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert i in refers or parts[i] == (h or "").encode()
     warc.write_warc(pages.limit(0), f"{path}-empty")
     assert warc.read_warc(spark, f"{path}-empty").count() == 0
 
 
+def test_archives_of_odd_pages(spark, tmp_path):
+    # Made-up pages: addresses that would break a header, nulls, repeated rows and an extra column.
+    rows = [(1, "http://h/a\r\nPage-ID: 7\u2028\x00é", "x", 0), (None, None, "y", 0), (3, "u", "z", 0), (3, "u", "z", 1)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, payload int")
+    path = str(tmp_path / "odd")
+    warc.write_warc(pages, path)
+    got = sorted(((r["record_id"] or 0, r["uri"], r["payload"]) for r in warc.read_warc(spark, path).collect()), key=str)
+    address = "http://h/a%0D%0APage-ID: 7%E2%80%A8%00é"
+    assert got == [(0, None, b"y"), (1, address, b"x"), (3, "u", b"z"), (3, "u", b"z")]
+
+
 @pytest.mark.parametrize("segment_bytes", [4, warc.SEGMENT_BYTES])
 def test_archives_that_end_in_a_line_end(spark, tmp_path, segment_bytes):
     # Made-up pages, each alone in its archive file.
