@@ -172,7 +172,8 @@ def monthly_stock_balances(spark: SparkSession, base: str, as_of: dt.datetime =
     """
     balances = month_close.monthly_balances(read_export(spark, base, "stock_ledger"), as_of)
     target = os.path.join(publish.output_root(spark), "monthly_stock_balances", "balances")
-    balances.write.mode("overwrite").partitionBy("month").parquet(target)
+    # Few files a month, however many tasks computed them.
+    balances.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(target)
     return spark.read.schema(balances.schema).parquet(target).select(*month_close.BALANCE_COLUMNS)
 
 
