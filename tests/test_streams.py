@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from kassa.operators import intake, lifecycle
 from kassa.operators import stock as stock_ops
 from kassa.sources.tables import load_tables, read_feed
 from kassa.streaming import jobs as sj
+from kassa.streaming.state import status_state_fn
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +160,35 @@ def test_intake_stream_restart_keeps_the_laws(spark, sf0001, shop_tables):
         if start[pid] >= 0:
             assert qty >= 0
     assert ledger.select("log_id").distinct().count() == ledger.count()
+
+
+class KeptState:
+    """The stored state of one group between two micro-batches."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_folds_the_orders_of_a_group_each_from_its_own_status():
+    def verdicts(rows):
+        columns = ["seq", "order_id", "to_status", "start_status", "known"]
+        (out,) = status_state_fn((0,), iter([pd.DataFrame(rows, columns=columns)]), state)
+        return {r.seq: (r.order_id, r.verdict, r.error_code, r.new_status) for r in out.itertuples()}
+
+    state = KeptState()
+    assert verdicts(
+        [(4, 2, "returned", "shipped", True), (1, 1, "shipped", "pending", True), (2, 2, "delivered", "shipped", True), (3, 9, "shipped", None, False)]
+    ) == {
+        1: (1, "ACCEPTED", None, "shipped"),
+        2: (2, "ACCEPTED", None, "delivered"),
+        3: (9, "REJECTED", "UNKNOWN_ORDER", None),
+        4: (2, "ACCEPTED", None, "returned"),
+    }
+    # Order 1 goes on from shipped; seq 3 is late for order 2 but not for order 1.
+    assert verdicts([(3, 2, "shipped", "shipped", True), (5, 1, "pending", "pending", True), (6, 1, "delivered", "pending", True)]) == {
+        3: (2, "LATE", None, None),
+        5: (1, "REJECTED", "ILLEGAL_TRANSITION", "shipped"),
+        6: (1, "ACCEPTED", None, "delivered"),
+    }
