@@ -12,7 +12,7 @@ from kassa.operators import intake, lifecycle
 from kassa.operators import stock as stock_ops
 from kassa.sources.tables import load_tables, read_feed
 from kassa.streaming import jobs as sj
-from kassa.streaming.state import status_state_fn
+from kassa.streaming.state import status_state_fn, stock_state_fn
 
 
 @pytest.fixture(scope="module")
@@ -192,3 +192,28 @@ def test_one_call_folds_the_orders_of_a_group_each_from_its_own_status():
         5: (1, "REJECTED", "ILLEGAL_TRANSITION", "shipped"),
         6: (1, "ACCEPTED", None, "delivered"),
     }
+
+
+def test_one_call_folds_the_products_of_a_group_each_from_its_own_balance():
+    def verdicts(rows):
+        columns = ["seq", "product_id", "change_amount", "start_balance", "reorder_level", "pre_error", "post_error"]
+        pdf = pd.DataFrame(rows, columns=columns).assign(reason="ORDER", order_id=None, note=None, changed_at=None)
+        (out,) = stock_state_fn((0,), iter([pdf]), state)
+        return {r.seq: (r.product_id, r.verdict, None if pd.isna(r.balance_after) else r.balance_after, r.alert) for r in out.itertuples()}
+
+    state = KeptState()
+    assert verdicts(
+        [(1, 1, -5, 10, 5, None, None), (2, 2, -9, 10, 5, None, None), (3, 1, -6, 10, 5, None, None), (4, 7, 1, None, None, "UNKNOWN_PRODUCT", None)]
+    ) == {
+        1: (1, "ACCEPTED", 5, True),
+        2: (2, "ACCEPTED", 1, True),
+        3: (1, "REJECTED", None, False),
+        4: (7, "REJECTED", None, False),
+    }
+    # Both stay low: no second alert before a product has been above its level again.
+    assert verdicts([(2, 1, 9, 10, 5, None, None), (5, 1, -1, 10, 5, None, None), (6, 2, 9, 10, 5, None, None), (7, 2, -8, 10, 5, None, None)]) == {
+        2: (1, "LATE", None, False),
+        5: (1, "ACCEPTED", 4, False),
+        6: (2, "ACCEPTED", 10, False),
+        7: (2, "ACCEPTED", 2, True),
+    }
