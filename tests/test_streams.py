@@ -217,3 +217,10 @@ def test_one_call_folds_the_products_of_a_group_each_from_its_own_balance():
         6: (2, "ACCEPTED", 10, False),
         7: (2, "ACCEPTED", 2, True),
     }
+
+
+def test_many_small_files_are_one_micro_batch(spark, sf0001, shop_tables):
+    base = fresh("small-files-")
+    read_feed(spark, sf0001, "status_changes").repartition(20).write.parquet(os.path.join(base, "status_changes.parquet"))
+    paths = sj.run_status_stream(spark, base, shop_tables.orders, fresh("small-files-out-"))
+    assert spark.read.parquet(paths["verdicts"]).select("batch").distinct().count() == 1
