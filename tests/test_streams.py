@@ -55,6 +55,24 @@ def test_stock_stream_equals_batch(spark, sf0001, shop_tables):
     assert ledger.count() == sum(1 for v in want.values() if v[0] == "ACCEPTED")
 
 
+def test_stock_changes_without_an_order_are_spread_over_tasks(spark):
+    requests = spark.range(1, 1001).select(F.col("id").alias("seq"), F.when(F.col("id") <= 3, F.col("id")).alias("order_id"))
+    orders = spark.createDataFrame([(0,), (1,), (2,)], "order_id long")
+    # As in a stream: no adaptive plans, and too many orders for a broadcast.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = stock_ops.with_known_orders(requests, orders).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 1000 and {r.seq for r in rows if r._known_order} == {1, 2}
+    per_task = [sum(r.task == task for r in rows if r.order_id is None) for task in {r.task for r in rows}]
+    assert len(per_task) > 1 and max(per_task) < 500
+
+
 def test_stock_stream_restart_loses_and_repeats_nothing(spark, sf0001, shop_tables):
     src = split_feed(spark, sf0001, "stock_requests", 3)
     base = fresh("stream-base-")
