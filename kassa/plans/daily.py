@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,23 @@ from kassa.sources.tables import ShopTables
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 
 
+def store_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each table to its own folder below ``folder``, all at the same time; returns the paths.
+
+    One after another, the last tasks of each table would leave most cores idle.
+    """
+    paths = {name: os.path.join(folder, name) for name in tables}
+    with ThreadPoolExecutor(len(tables)) as pool:
+        # Wrapped once per table: each thread needs its own copy of the caller's job properties.
+        writes = [
+            pool.submit(inheritable_thread_target(df.sparkSession)(df.write.mode("overwrite").parquet), paths[name])
+            for name, df in tables.items()
+        ]
+    for write in writes:
+        write.result()
+    return paths
+
+
 def _checkpoint_tables(spark: SparkSession, t: ShopTables, path: str) -> ShopTables:
     frames = {
         "customers": t.customers,
@@ -43,12 +62,7 @@ def _checkpoint_tables(spark: SparkSession, t: ShopTables, path: str) -> ShopTab
         "lines": t.lines,
         "ledger": t.ledger,
     }
-    out = {}
-    for name, df in frames.items():
-        target = os.path.join(path, name)
-        df.write.mode("overwrite").parquet(target)
-        out[name] = spark.read.parquet(target)
-    return t.with_(**out)
+    return t.with_(**{name: spark.read.parquet(target) for name, target in store_tables(frames, path).items()})
 
 
 def _add_ledger(ledger: DataFrame, movements: DataFrame, order: list[str]) -> DataFrame:
@@ -146,9 +160,7 @@ def run_day(
         "replenishment_plan": reports.replenishment_plan(t.products, rules),
         "stock_reconciliation": reports.stock_reconciliation(t.products, t.ledger),
     }
-    for name, df in report_frames.items():
-        path = os.path.join(out_dir, "reports", name)
-        df.write.mode("overwrite").parquet(path)
+    for name, path in store_tables(report_frames, os.path.join(out_dir, "reports")).items():
         published.append(("reports", name, path))
 
     rows = None

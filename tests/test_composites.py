@@ -1,11 +1,14 @@
 """Laws of the composite jobs on the smallest export folder."""
 
+import os
 import tempfile
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from kassa.plans import jobs
+from kassa.plans.daily import store_tables
 from kassa.sources.tables import load_tables, read_feed
 from tests.test_serial_models import serial_allocation
 
@@ -73,6 +76,24 @@ def test_daily_run_moves_stock_only_through_the_ledger(spark, sf0001):
     ).count() > 0
 
 
+def test_tables_of_a_step_are_stored_at_the_same_time(spark):
+    meeting = tempfile.mkdtemp(prefix="kassa-meeting-")
+
+    def table(own, other):
+        def wait(batches):
+            open(os.path.join(meeting, own), "w").close()
+            until = time.time() + 60
+            while not os.path.exists(os.path.join(meeting, other)):
+                assert time.time() < until, f"{other} was not written beside {own}"
+                time.sleep(0.05)
+            yield from batches
+
+        return spark.range(0, 3, 1, 1).mapInPandas(wait, "id long")
+
+    paths = store_tables({"a": table("a", "b"), "b": table("b", "a")}, tempfile.mkdtemp(prefix="kassa-stored-"))
+    assert {name: spark.read.parquet(path).count() for name, path in paths.items()} == {"a": 3, "b": 3}
+
+
 def test_restated_revenue_follows_the_edits(spark, sf0001):
     months = jobs.restate_revenue_after_edits(spark, sf0001).collect()
     before = {r.order_id: r for r in jobs.order_summary(spark, sf0001).collect()}
